@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 MAX_UPLIFT = 0.05
 
 
-def seeded_unit(seed: int | str, key: Column) -> Column:
-    """u = first 8 hex digits of md5(seed || '|' || key) / 2^32 (null key as '')."""
-    digest = F.md5(F.concat(F.lit(f"{seed}|"), F.coalesce(key, F.lit(""))))
+def seeded_unit(seed: int | str | Column, key: Column) -> Column:
+    """u = first 8 hex digits of md5(seed || '|' || key) / 2^32 (null key as '').
+
+    ``seed`` is used as its decimal text; it may be a column (one seed per row).
+    """
+    seed_text = seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))
+    digest = F.md5(F.concat(seed_text, F.lit("|"), F.coalesce(key, F.lit(""))))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long").cast("double") / F.lit(float(2**32))
 
 

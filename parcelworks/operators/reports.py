@@ -19,19 +19,25 @@ from parcelworks.model import GROUP_KEY, INSIGHT_COLUMNS, UPDATED_VALUATION_COLU
 AsOf = str | _dt.datetime | Column | None
 
 
-def neighborhood_insights(trends: DataFrame, as_of: AsOf = None) -> DataFrame:
+def neighborhood_insights(trends: DataFrame, as_of: AsOf = None, run_key: str | None = None) -> DataFrame:
     """Per borough and report month: highest mean income and mean density.
 
-    ``report_month`` is the first instant of the month of the run clock.
+    ``report_month`` is the first instant of the month of the run clock. When
+    ``run_key`` names a column of ``trends``, groups are also split by it, so
+    several runs' reports can be computed in one pass (``as_of`` may then be a
+    per-row clock column).
     """
     stamped = trends.withColumn("report_month", month_start(clock(as_of)))
-    return stamped.groupBy(GROUP_KEY, "report_month").agg(
+    keys = [GROUP_KEY, "report_month"] + ([run_key] if run_key else [])
+    return stamped.groupBy(*keys).agg(
         round2(F.max("avg_median_income_eur")).alias("max_median_income_eur"),
         exact_mean(F.col("avg_population_density_per_sqm")).alias("avg_population_density_per_sqm"),
     ).select(*INSIGHT_COLUMNS)
 
 
-def valuation_update(valuations: DataFrame, as_of: AsOf = None, seed: int | str | None = None) -> DataFrame:
+def valuation_update(
+    valuations: DataFrame, as_of: AsOf = None, seed: int | str | Column | None = None
+) -> DataFrame:
     """Valuation rows with an uplifted price and the run time.
 
     ``adjusted_sale_price_eur`` is the mean sale price times (1 + 0.05 u),
@@ -55,3 +61,20 @@ def run_report_months(runs: DataFrame, task: str = "insight_report") -> DataFram
 def successful_runs(runs: DataFrame, task: str) -> DataFrame:
     """Runs of ``task`` that succeeded."""
     return runs.filter((F.col("task") == task) & (F.col("status") == "succeeded"))
+
+
+def with_runs(rows: DataFrame, runs: list[tuple[int, str]]) -> DataFrame:
+    """``rows`` repeated once per run, with the run's id (``_run_id``) and clock (``_run_clock``).
+
+    ``runs`` is a run schedule (a handful of runs per day), not data: it does
+    not grow with the tables, and the result is by definition one copy of the
+    rows per run.
+    """
+    schedule = F.array(
+        *[
+            F.struct(F.lit(run_id).cast("long").alias("id"), F.lit(at).cast("timestamp_ntz").alias("clock"))
+            for run_id, at in runs
+        ]
+    )
+    exploded = rows.withColumn("_run", F.explode(schedule))
+    return exploded.withColumn("_run_id", F.col("_run.id")).withColumn("_run_clock", F.col("_run.clock")).drop("_run")

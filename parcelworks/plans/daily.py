@@ -9,7 +9,6 @@ idempotent by design: two runs in one month leave each borough twice.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,6 @@ from parcelworks.model import INSIGHT_HISTORY, TRENDS, VALUATION_HISTORY, VALUAT
 from parcelworks.operators import reports
 from parcelworks.sources.tables import append_table
 
-# Runs replayed per history append; keeps each appended plan small.
-REPLAY_CHUNK = 64
-
-
 def _require(**names: str) -> None:
     for kind, value in names.items():
         if not value or not str(value).strip():
@@ -89,33 +84,36 @@ def daily_reports(
     return reduce(DataFrame.unionByName, counts)
 
 
-def _replay(
-    runs: DataFrame,
-    task: str,
-    report_for: Callable[[_dt.datetime, int], DataFrame],
-    history: str,
-) -> None:
-    """Append ``report_for(started_at, run_id)`` for each successful run, in start order.
+def _schedule(runs: DataFrame, task: str) -> list[list[tuple[int, str]]]:
+    """Successful runs of ``task`` in start order, grouped by calendar month.
 
     The run log is scheduling metadata (a few runs a day, independent of data
-    volume), so its successful runs are listed on the driver; each run's report
-    is its own small plan over the gold table, and runs are appended in chunks.
+    volume), so its successful runs are listed on the driver.
     """
-    schedule = (
-        reports.successful_runs(runs, task).select("run_id", "started_at").orderBy("started_at", "run_id").collect()
-    )
-    for start in range(0, len(schedule), REPLAY_CHUNK):
-        chunk = [report_for(r["started_at"], r["run_id"]) for r in schedule[start : start + REPLAY_CHUNK]]
-        append_table(reduce(DataFrame.unionByName, chunk), history)
+    rows = reports.successful_runs(runs, task).select("run_id", "started_at").orderBy("started_at", "run_id").collect()
+    months: dict[tuple[int, int], list[tuple[int, str]]] = {}
+    for r in rows:
+        at = r["started_at"]
+        months.setdefault((at.year, at.month), []).append((r["run_id"], at.isoformat(sep=" ")))
+    return list(months.values())
 
 
 def replay_insight_reports(spark: SparkSession, trends_table: str, runs: DataFrame, history: str) -> None:
-    """Append one insight report per successful insight run, each with the run's own clock."""
+    """Append one insight report per successful insight run, each with the run's own clock.
+
+    All runs of a calendar month are computed in one pass and appended together.
+    """
     trends = spark.table(trends_table)
-    _replay(runs, "insight_report", lambda at, _run: reports.neighborhood_insights(trends, at), history)
+    for month in _schedule(runs, "insight_report"):
+        per_run = reports.with_runs(trends, month)
+        report = reports.neighborhood_insights(per_run, F.col("_run_clock"), run_key="_run_id")
+        append_table(report, history)
 
 
 def replay_valuation_updates(spark: SparkSession, valuations_table: str, runs: DataFrame, history: str) -> None:
     """Append one seeded valuation update per successful valuation run (seed = run id, clock = start)."""
     valuations = spark.table(valuations_table)
-    _replay(runs, "valuation_update", lambda at, run: reports.valuation_update(valuations, at, seed=run), history)
+    for month in _schedule(runs, "valuation_update"):
+        per_run = reports.with_runs(valuations, month)
+        report = reports.valuation_update(per_run, F.col("_run_clock"), seed=F.col("_run_id"))
+        append_table(report, history)

@@ -19,22 +19,29 @@ from parcelworks.sources.tables import TABLE_FORMAT, create_table
 
 
 @contextlib.contextmanager
-def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
-    """Start streams with ``n`` shuffle partitions, the state partitioning they keep for life.
-
-    The count is fixed in a stream's checkpoint at its first run; later runs
-    ignore the setting. ``None`` keeps the session's value.
-    """
-    if n is None:
+def session_conf(spark: SparkSession, key: str, value: str | None) -> Iterator[None]:
+    """Set a session setting for the duration of the block (``None`` leaves it alone)."""
+    if value is None:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def shuffle_partitions(spark: SparkSession, n: int | None) -> contextlib.AbstractContextManager[None]:
+    """Start streams with ``n`` shuffle partitions, the state partitioning they keep for life.
+
+    The count is fixed in a stream's checkpoint at its first run; later runs
+    ignore the setting. ``None`` keeps the session's value.
+    """
+    return session_conf(spark, "spark.sql.shuffle.partitions", None if n is None else str(n))
 
 
 def start_to_table(
