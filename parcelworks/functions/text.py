@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's vectorised helpers to Python workers by value, so
 # executors need no installed copy of the package.
@@ -22,7 +23,7 @@ def _fold(s: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_batch(texts: pd.Series) -> pd.Series:
     return texts.map(_fold, na_action="ignore")
 

@@ -27,7 +27,6 @@ from parcelworks.model import (
 from parcelworks.operators import curate, quality
 
 AsOf = str | _dt.datetime | Column | None
-_ONE = F.lit(1)
 
 
 def _history_length(hist: Column) -> Column:
@@ -55,7 +54,7 @@ def unsold_properties(docs: DataFrame) -> DataFrame:
 def _differs(c: str) -> Column:
     """True when column ``c`` takes two or more values in the group (null is a value, NaN equals NaN)."""
     col = F.col(c)
-    both_null_and_not = (F.count(col) > 0) & (F.count(col) < F.count(_ONE))
+    both_null_and_not = (F.count(col) > 0) & (F.count(col) < F.count(F.lit(1)))
     return F.coalesce(F.min(col) != F.max(col), F.lit(False)) | both_null_and_not
 
 
@@ -63,7 +62,7 @@ def dimension_versions(dims: DataFrame) -> DataFrame:
     """Properties with several dimension versions and the attributes that differ between them."""
     others = sorted(c for c in PROPERTY_COLUMNS if c != "property_id")
     per_id = dims.groupBy("property_id").agg(
-        F.count(_ONE).alias("versions"), *[_differs(c).alias(f"_d_{c}") for c in others]
+        F.count(F.lit(1)).alias("versions"), *[_differs(c).alias(f"_d_{c}") for c in others]
     )
     names = F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in others])
     return per_id.filter(F.col("versions") >= 2).select("property_id", "versions", F.array_compact(names).alias("differing_columns"))
@@ -72,11 +71,11 @@ def dimension_versions(dims: DataFrame) -> DataFrame:
 def redelivered_documents(docs: DataFrame) -> DataFrame:
     """Documents delivered more than once unchanged: copies, files, first and last landing."""
     per_file = docs.groupBy(*DOCUMENT_COLUMNS, SOURCE_FILE).agg(
-        F.count(_ONE).alias("copies"), F.min(LANDED_AT).alias("first"), F.max(LANDED_AT).alias("last")
+        F.count(F.lit(1)).alias("copies"), F.min(LANDED_AT).alias("first"), F.max(LANDED_AT).alias("last")
     )
     per_doc = per_file.groupBy(*DOCUMENT_COLUMNS).agg(
         F.sum("copies").alias("copies"),
-        F.count(_ONE).alias("files"),
+        F.count(F.lit(1)).alias("files"),
         F.min("first").alias("first_landed_at"),
         F.max("last").alias("last_landed_at"),
     )
@@ -91,7 +90,7 @@ def changed_redeliveries(docs: DataFrame) -> DataFrame:
         F.min(LANDED_AT).alias("first"), F.max(LANDED_AT).alias("last")
     )
     per_id = per_doc.groupBy("property_id").agg(
-        F.count(_ONE).alias("versions"),
+        F.count(F.lit(1)).alias("versions"),
         F.min("first").alias("first_landed_at"),
         F.max("last").alias("last_landed_at"),
     )
@@ -103,7 +102,7 @@ def invalid_date_strings(docs: DataFrame, as_of: AsOf = None) -> DataFrame:
     flat = curate.flatten_properties(docs, date_text="transaction_date_text")
     valid = ~quality.invalid_flag(quality.property_rules(as_of))
     return flat.filter(F.col("transaction_date").isNull()).groupBy("transaction_date_text").agg(
-        F.count(_ONE).alias("sales"),
+        F.count(F.lit(1)).alias("sales"),
         F.sum(F.when(valid, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("valid_sales"),
     )
 
@@ -120,14 +119,14 @@ def late_sales_by_lag(docs: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Distinct sale facts counted by calendar years between the sale and its first landing."""
     first = fact_first_landing(docs, as_of).filter(F.col("transaction_date").isNotNull())
     lag = (F.year("first_landed") - F.year("transaction_date")).cast("int")
-    return first.groupBy(lag.alias("lag_years")).agg(F.count(_ONE).alias("sales"))
+    return first.groupBy(lag.alias("lag_years")).agg(F.count(F.lit(1)).alias("sales"))
 
 
 def bronze_file_audit(docs: DataFrame) -> DataFrame:
     """Per landed file: landing time, documents, distinct documents, missing ids and sales."""
     return docs.groupBy(SOURCE_FILE).agg(
         F.min(LANDED_AT).alias(LANDED_AT),
-        F.count(_ONE).alias("documents"),
+        F.count(F.lit(1)).alias("documents"),
         F.count_distinct(F.struct(*DOCUMENT_COLUMNS)).alias("distinct_documents"),
         F.sum(F.col("property_id").isNull().cast("long")).alias("null_property_ids"),
         F.sum(_history_length(F.col(SALES_FIELD))).cast("long").alias("sales"),
@@ -140,9 +139,9 @@ def borough_spelling_variants(docs: DataFrame) -> DataFrame:
     The key is computed once per distinct text, after the rows are counted.
     """
     borough = F.col("address.borough")
-    per_text = docs.filter(borough.isNotNull()).groupBy(borough.alias("borough")).agg(F.count(_ONE).alias("rows"))
+    per_text = docs.filter(borough.isNotNull()).groupBy(borough.alias("borough")).agg(F.count(F.lit(1)).alias("rows"))
     keyed = per_text.withColumn("borough_key", name_key(F.col("borough")))
-    texts_per_key = F.count(_ONE).over(Window.partitionBy("borough_key"))
+    texts_per_key = F.count(F.lit(1)).over(Window.partitionBy("borough_key"))
     return keyed.withColumn("_texts", texts_per_key).filter(F.col("_texts") >= 2).select(
         "borough", "borough_key", "rows"
     )

@@ -198,7 +198,7 @@ def classify_json_text(text: str | None, decoder: json.JSONDecoder | None = None
     return None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _classify_batch(texts: pd.Series) -> pd.Series:
     decoder = strict_decoder()
     return texts.map(lambda t: classify_json_text(t, decoder))
