@@ -5,9 +5,10 @@ attribute has one row per version, and every version pairs with each of the
 property's sales. The valuation summary therefore counts a sale once per
 version. Rather than materialising those pairs, facts are pre-aggregated per
 property (exact decimal sums and counts) and joined to the dimension's
-(property_id, borough) rows, one per version: the join output is linear in the
-dimension size however many facts or versions a property has, and a hot key
-(an empty property id shared by many rows) stays one row on the fact side.
+version counts per (property_id, borough): both join sides hold at most one
+row per key and borough, so the join is linear in the number of properties
+however many facts or versions share a key (an empty property id shared by a
+large share of all rows stays one row on each side).
 """
 
 from __future__ import annotations
@@ -40,23 +41,26 @@ def _fact_sums(facts: DataFrame) -> DataFrame:
     return facts.groupBy("property_id").agg(
         *_PRICE.partial(F.col("sale_price_eur")),
         *_PER_SQM.partial(F.col("transaction_price_per_sqm_eur")),
-        F.count(F.lit(1)).alias("_facts"),
     )
 
 
-def _version_keys(dims: DataFrame) -> DataFrame:
-    """One (property_id, borough) row per dimension version."""
-    return dims.select("property_id", GROUP_KEY)
+def _version_counts(dims: DataFrame) -> DataFrame:
+    """Per (property_id, borough): how many dimension versions carry that borough."""
+    return dims.groupBy("property_id", GROUP_KEY).agg(F.count(F.lit(1)).alias("_versions"))
 
 
 def borough_valuations(facts: DataFrame, dims: DataFrame) -> DataFrame:
     """Per borough: mean sale price and mean stated price per m^2 over fact-version pairs.
 
-    Means are exact decimal means rounded half away from zero to 2 places;
-    nulls are skipped and a NaN makes the mean NaN.
+    Each property's fact sums count once per version in the borough, which is
+    the mean over all pairs without forming them. Means are exact decimal means
+    rounded half away from zero to 2 places; nulls are skipped and a NaN makes
+    the mean NaN.
     """
-    joined = _version_keys(dims).join(_fact_sums(facts), on="property_id", how="inner")
-    summed = joined.groupBy(GROUP_KEY).agg(*_PRICE.merge(), *_PER_SQM.merge())
+    joined = _version_counts(dims).join(_fact_sums(facts), on="property_id", how="inner")
+    versions = F.col("_versions")
+    weighted = joined.select(GROUP_KEY, *_PRICE.weighted(versions), *_PER_SQM.weighted(versions))
+    summed = weighted.groupBy(GROUP_KEY).agg(*_PRICE.merge(), *_PER_SQM.merge())
     return summed.select(
         GROUP_KEY,
         _PRICE.finish().alias("avg_sale_price_eur"),
@@ -67,8 +71,7 @@ def borough_valuations(facts: DataFrame, dims: DataFrame) -> DataFrame:
 def borough_sale_counts(facts: DataFrame, dims: DataFrame) -> DataFrame:
     """Per borough: joined pairs, distinct facts and distinct properties behind the valuation."""
     fact_counts = facts.groupBy("property_id").agg(F.count(F.lit(1)).alias("_facts"))
-    versions = dims.groupBy("property_id", GROUP_KEY).agg(F.count(F.lit(1)).alias("_versions"))
-    joined = versions.join(fact_counts, on="property_id", how="inner")
+    joined = _version_counts(dims).join(fact_counts, on="property_id", how="inner")
     return joined.groupBy(GROUP_KEY).agg(
         F.sum(F.col("_versions") * F.col("_facts")).alias("joined_rows"),
         F.sum("_facts").alias("distinct_facts"),
