@@ -84,36 +84,32 @@ def daily_reports(
     return reduce(DataFrame.unionByName, counts)
 
 
-def _schedule(runs: DataFrame, task: str) -> list[list[tuple[int, str]]]:
-    """Successful runs of ``task`` in start order, grouped by calendar month.
+def _schedule(runs: DataFrame, task: str) -> list[tuple[int, str]]:
+    """Successful runs of ``task`` in start order, as (run id, start time text).
 
     The run log is scheduling metadata (a few runs a day, independent of data
     volume), so its successful runs are listed on the driver.
     """
     rows = reports.successful_runs(runs, task).select("run_id", "started_at").orderBy("started_at", "run_id").collect()
-    months: dict[tuple[int, int], list[tuple[int, str]]] = {}
-    for r in rows:
-        at = r["started_at"]
-        months.setdefault((at.year, at.month), []).append((r["run_id"], at.isoformat(sep=" ")))
-    return list(months.values())
+    return [(r["run_id"], r["started_at"].isoformat(sep=" ")) for r in rows]
 
 
 def replay_insight_reports(spark: SparkSession, trends_table: str, runs: DataFrame, history: str) -> None:
     """Append one insight report per successful insight run, each with the run's own clock.
 
-    All runs of a calendar month are computed in one pass and appended together.
+    All runs are computed in one pass over the trend summary and appended in one write.
     """
-    trends = spark.table(trends_table)
-    for month in _schedule(runs, "insight_report"):
-        per_run = reports.with_runs(trends, month)
-        report = reports.neighborhood_insights(per_run, F.col("_run_clock"), run_key="_run_id")
-        append_table(report, history)
+    schedule = _schedule(runs, "insight_report")
+    if not schedule:
+        return
+    per_run = reports.with_runs(spark.table(trends_table), schedule)
+    append_table(reports.neighborhood_insights(per_run, F.col("_run_clock"), run_key="_run_id"), history)
 
 
 def replay_valuation_updates(spark: SparkSession, valuations_table: str, runs: DataFrame, history: str) -> None:
     """Append one seeded valuation update per successful valuation run (seed = run id, clock = start)."""
-    valuations = spark.table(valuations_table)
-    for month in _schedule(runs, "valuation_update"):
-        per_run = reports.with_runs(valuations, month)
-        report = reports.valuation_update(per_run, F.col("_run_clock"), seed=F.col("_run_id"))
-        append_table(report, history)
+    schedule = _schedule(runs, "valuation_update")
+    if not schedule:
+        return
+    per_run = reports.with_runs(spark.table(valuations_table), schedule)
+    append_table(reports.valuation_update(per_run, F.col("_run_clock"), seed=F.col("_run_id")), history)
