@@ -62,6 +62,13 @@ QUERY_SQL = {
     "stream_table_sink": "bronze_rows",
     "table_stream_scan": "bronze_rows_after_cutoff",
     "report_month": "insight_run_months",
+    "silver_refresh": "silver_table_sizes",
+    "gold_refresh": "gold_table_sizes",
+    "refresh_after_restart": "restart_table_sizes",
+    "daily_reports": "daily_report_sizes",
+    "layer_table_properties": "layer_tables",
+    "report_history_runs": "insight_history",
+    "valuation_history_runs": "valuation_history",
 }
 
 
