@@ -35,13 +35,29 @@ def session_conf(spark: SparkSession, key: str, value: str | None) -> Iterator[N
             spark.conf.set(key, before)
 
 
-def shuffle_partitions(spark: SparkSession, n: int | None) -> contextlib.AbstractContextManager[None]:
-    """Start streams with ``n`` shuffle partitions, the state partitioning they keep for life.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    The count is fixed in a stream's checkpoint at its first run; later runs
-    ignore the setting. ``None`` keeps the session's value.
+
+@contextlib.contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None, state_store: str | None = ROCKSDB_PROVIDER) -> Iterator[None]:
+    """Start streams with ``n`` state partitions and the given state store.
+
+    Both are fixed in a stream's checkpoint at its first run; later runs keep
+    them whatever the session says. The default store is RocksDB with
+    changelog checkpointing: state lives off-heap on executor disks and each
+    micro-batch uploads only its changes, so dedup state that grows for good
+    does not grow the heap or the per-batch checkpoint cost. ``None`` keeps the
+    session's settings.
     """
-    return session_conf(spark, "spark.sql.shuffle.partitions", None if n is None else str(n))
+    key = "spark.sql.shuffle.partitions"
+    with contextlib.ExitStack() as stack:
+        stack.enter_context(session_conf(spark, key, None if n is None else str(n)))
+        if state_store is not None:
+            stack.enter_context(session_conf(spark, "spark.sql.streaming.stateStore.providerClass", state_store))
+            stack.enter_context(
+                session_conf(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+            )
+        yield
 
 
 def start_to_table(
