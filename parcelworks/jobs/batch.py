@@ -187,6 +187,11 @@ def borough_sale_counts(spark: SparkSession, data_dir: str, as_of: str = RUN_CLO
     return marts.borough_sale_counts(silver_facts(spark, data_dir, as_of), silver_dimension(spark, data_dir, as_of))
 
 
+def borough_yearly_prices(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Per borough and sale year: exact rounded means of sale price and stated price per m^2."""
+    return marts.borough_yearly_prices(silver_facts(spark, data_dir, as_of), silver_dimension(spark, data_dir, as_of))
+
+
 def _valid_with_lineage(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
     flat = curate.flatten_properties(property_docs(spark, data_dir), extra=(SOURCE_FILE, LANDED_AT))
     valid, _ = curate.split(flat, as_of)
@@ -263,6 +268,10 @@ def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.bronze_file_audit(property_docs(spark, data_dir))
 
 
+def quarantine_rate_by_file(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    return audit.validation_by_file(property_docs(spark, data_dir), as_of)
+
+
 def borough_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.borough_spelling_variants(property_docs(spark, data_dir))
 

@@ -69,6 +69,8 @@ QUERY_SQL = {
     "layer_table_properties": "layer_tables",
     "report_history_runs": "insight_history",
     "valuation_history_runs": "valuation_history",
+    "borough_yearly_prices": "borough_year_means",
+    "quarantine_rate_by_file": "file_validation_outcomes",
 }
 
 

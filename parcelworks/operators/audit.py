@@ -162,3 +162,22 @@ def latest_versions(valid_with_lineage: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(*others)).alias("versions"),
     )
     return per_id.select("property_id", *[F.col("_latest").getField(c).alias(c) for c in others], LANDED_AT, "versions")
+
+
+def validation_by_file(docs: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Per landed file: flat rows and how many are valid, rejected or undecided.
+
+    A file whose share of rejected rows jumps points at a producer that broke.
+    """
+    flag = quality.invalid_flag(quality.property_rules(as_of))
+    flat = curate.flatten_properties(docs, extra=(SOURCE_FILE,))
+
+    def count_when(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+
+    return flat.groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("flat_rows"),
+        count_when(~flag).alias("valid_rows"),
+        count_when(flag).alias("rejected_rows"),
+        count_when(flag.isNull()).alias("undecided_rows"),
+    )

@@ -36,9 +36,9 @@ def fact_dim_join(facts: DataFrame, dims: DataFrame) -> DataFrame:
     )
 
 
-def _fact_sums(facts: DataFrame) -> DataFrame:
-    """Per property_id: mergeable parts of the price and price-per-m^2 means."""
-    return facts.groupBy("property_id").agg(
+def _fact_sums(facts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per property_id (and ``by`` keys): mergeable parts of the price and price-per-m^2 means."""
+    return facts.groupBy("property_id", *by).agg(
         *_PRICE.partial(F.col("sale_price_eur")),
         *_PER_SQM.partial(F.col("transaction_price_per_sqm_eur")),
     )
@@ -49,25 +49,36 @@ def _version_counts(dims: DataFrame) -> DataFrame:
     return dims.groupBy("property_id", GROUP_KEY).agg(F.count(F.lit(1)).alias("_versions"))
 
 
-def borough_valuations(facts: DataFrame, dims: DataFrame) -> DataFrame:
+def borough_valuations(facts: DataFrame, dims: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per borough: mean sale price and mean stated price per m^2 over fact-version pairs.
 
     Each property's fact sums count once per version in the borough, which is
-    the mean over all pairs without forming them. Means are exact decimal means
-    rounded half away from zero to 2 places; nulls are skipped and a NaN makes
-    the mean NaN.
+    the mean over all pairs without forming them. ``by`` names further fact
+    columns to group on (for example a sale year). Means are exact decimal
+    means rounded half away from zero to 2 places; nulls are skipped and a NaN
+    makes the mean NaN.
     """
-    joined = _version_counts(dims).join(_fact_sums(facts), on="property_id", how="inner")
+    joined = _version_counts(dims).join(_fact_sums(facts, by), on="property_id", how="inner")
     versions = F.col("_versions")
-    weighted = joined.select(GROUP_KEY, *_PRICE.weighted(versions), *_PER_SQM.weighted(versions))
-    summed = weighted.groupBy(GROUP_KEY).agg(*_PRICE.merge(), *_PER_SQM.merge())
+    weighted = joined.select(GROUP_KEY, *by, *_PRICE.weighted(versions), *_PER_SQM.weighted(versions))
+    summed = weighted.groupBy(GROUP_KEY, *by).agg(*_PRICE.merge(), *_PER_SQM.merge())
     return summed.select(
         GROUP_KEY,
+        *by,
         _PRICE.finish().alias("avg_sale_price_eur"),
         _PER_SQM.finish().alias("avg_price_per_sqm_eur"),
     )
 
 
+def borough_yearly_prices(facts: DataFrame, dims: DataFrame) -> DataFrame:
+    """Per borough and sale year: the valuation means, giving the trend summary a time axis.
+
+    Sales with no parsable date form the null year of their borough.
+    """
+    dated = facts.withColumn("sale_year", F.year("transaction_date"))
+    return borough_valuations(dated, dims, by=("sale_year",))
+
+
 def borough_sale_counts(facts: DataFrame, dims: DataFrame) -> DataFrame:
     """Per borough: joined pairs, distinct facts and distinct properties behind the valuation."""
     fact_counts = facts.groupBy("property_id").agg(F.count(F.lit(1)).alias("_facts"))
