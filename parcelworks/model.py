@@ -142,7 +142,7 @@ class TableSpec:
 
 
 # Table names, comments and quality layers of the lakehouse; these strings are
-# part of the output contract of the tables.
+# stored in the catalog, where readers of the tables rely on them.
 BRONZE = TableSpec("br_properties", "Raw property data in bronze layer (streaming via Auto Loader)", "bronze")
 QUARANTINE = TableSpec(
     "si_quarantine_records", "Quarantine records for silver layer", "silver", partition_by=(QUARANTINE_FLAG,)

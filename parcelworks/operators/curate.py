@@ -27,16 +27,11 @@ from parcelworks.model import (
     SALES_FIELD,
 )
 from parcelworks.operators import quality
-from parcelworks.operators.reshape import explode_array, flatten_structs, leaf_columns
+from parcelworks.operators.reshape import explode_array, leaf_columns
 
 AsOf = str | _dt.datetime | Column | None
 
 
-def flatten_property_structs(docs: DataFrame) -> DataFrame:
-    """The 31 property leaves beside the untouched sales history."""
-    return flatten_structs(docs, DOCUMENT_SCHEMA, keep=(SALES_FIELD,))
-
-
 def sale_columns(sale: Column, parse_date: bool = True) -> list[Column]:
     """The 6 sale leaves of one history element; the date parsed unless told not to."""
     cols = leaf_columns(SALE_SCHEMA, base=sale)

@@ -31,8 +31,8 @@ class Rule:
 def property_rules(as_of: str | _dt.datetime | Column | None = None) -> list[Rule]:
     """The seven rules for flat property-sale rows, in priority order.
 
-    The reason texts are stored in the quarantine table and are part of its
-    contract. ``as_of`` fixes the clock whose year bounds construction years.
+    The reason texts are stored in the quarantine table, so they stay exactly
+    as written here. ``as_of`` fixes the clock whose year bounds construction years.
     NaN is neither null nor <= 0, so a NaN price or size breaks no rule.
     """
     year = F.col("construction_year")

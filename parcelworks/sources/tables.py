@@ -41,12 +41,6 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def _check_name(kind: str, value: str) -> str:
-    if not value or not value.strip():
-        raise ValueError(f"missing required {kind} name")
-    return value
-
-
 @dataclass(frozen=True)
 class Lakehouse:
     """One deployment of the property tables."""

@@ -105,3 +105,13 @@ def test_current_and_first_versions(spark):
     first = {r["file_path"]: r["content"] for r in json_docs.first_versions(files).collect()}
     assert current == {"p": "new", "q": "only"}
     assert first == {"p": "old", "q": "only"}
+
+
+def test_json_lines_text_decoding_equals_line_reader(spark):
+    root = tempfile.mkdtemp(prefix="landed-jsonl-")
+    # made-up JSON Lines file: documents, a blank line, a bad line, a wrong type
+    text = '{"property_id": "A", "size_sqm": 40}\n\n{"property_id": "B", "size_sqm": "x"}\nnot json\n{"property_id": "C"}\n'
+    with open(os.path.join(root, "batch.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    files = spark.createDataFrame([("batch.jsonl", text)], "file_path string, content string")
+    assert _rows(json_docs.decode_json_lines(files)) == _rows(json_docs.read_json_lines(spark, root))
