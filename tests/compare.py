@@ -55,3 +55,8 @@ def diff(left: Counter, right: Counter, limit: int = 5) -> str:
     extra = list((left - right).elements())[:limit]
     missing = list((right - left).elements())[:limit]
     return f"only in Spark: {extra}\nonly in SQL: {missing}"
+
+
+def round_half_up(value: float) -> float:
+    """Two-decimal rounding, half away from zero, of the shortest decimal text of ``value``."""
+    return float(decimal.Decimal(repr(value)).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP))

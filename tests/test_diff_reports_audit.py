@@ -12,6 +12,7 @@ from parcelworks.operators.diff import table_diff
 from parcelworks.plans import daily
 from parcelworks.sources.tables import Lakehouse, refresh_table
 from parcelworks.model import TRENDS, VALUATIONS
+from tests.compare import round_half_up
 from tests.docs import bronze_frame, docs_frame, document, sale
 
 CLOCK = "2025-07-15 12:00:00"
@@ -53,7 +54,8 @@ def test_random_uplift_within_bounds(spark):
         if r["avg_sale_price_eur"] is None:
             assert r["adjusted_sale_price_eur"] is None
         else:
-            assert round(r["avg_sale_price_eur"], 2) <= r["adjusted_sale_price_eur"] <= round(r["avg_sale_price_eur"] * 1.05, 2)
+            avg = r["avg_sale_price_eur"]
+            assert round_half_up(avg) <= r["adjusted_sale_price_eur"] <= round_half_up(avg * 1.05)
         assert str(r["update_timestamp"]) == CLOCK
 
 
