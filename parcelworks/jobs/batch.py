@@ -164,6 +164,12 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str, as_of: str = RU
     return records.groupBy(QUARANTINE_REASON).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def borough_rejection_reasons(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Distinct quarantine records per borough and reason: which feed causes the rejections."""
+    records = silver_quarantine(spark, data_dir, as_of)
+    return records.groupBy("borough", QUARANTINE_REASON).agg(F.count(F.lit(1)).alias("rows"))
+
+
 # ----------------------------------------------------------------- gold ---
 
 

@@ -71,6 +71,7 @@ QUERY_SQL = {
     "valuation_history_runs": "valuation_history",
     "borough_yearly_prices": "borough_year_means",
     "quarantine_rate_by_file": "file_validation_outcomes",
+    "borough_rejection_reasons": "borough_reason_counts",
 }
 
 
