@@ -72,6 +72,7 @@ QUERY_SQL = {
     "borough_yearly_prices": "borough_year_means",
     "quarantine_rate_by_file": "file_validation_outcomes",
     "borough_rejection_reasons": "borough_reason_counts",
+    "silver_rebuild_equivalence": "no_silver_surplus",
 }
 
 

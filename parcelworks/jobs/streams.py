@@ -11,6 +11,7 @@ receiving the same files over several scheduled runs.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ from parcelworks.model import (
     VALUATIONS,
     TableSpec,
 )
-from parcelworks.operators import marts
+from parcelworks.operators import curate, marts
+from parcelworks.operators.diff import table_diff
 from parcelworks.plans import daily, refresh, replay
 from parcelworks.sources.tables import Lakehouse, append_table, refresh_table, table_layer_properties
 from parcelworks.streaming import gold as gold_streams
@@ -193,6 +195,30 @@ def latest_property_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.join(versions, on="property_id", how="left").select(*PROPERTY_COLUMNS, LANDED_AT, "versions")
 
 
+def silver_rebuild_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per silver table: rows only in the streamed table and rows only in a one-batch rebuild.
+
+    Both counts are zero when the incremental path lost and repeated nothing.
+    """
+    lake = _replay(spark, data_dir, [_silver_step()])
+    docs = batch.property_docs(spark, data_dir)
+    rebuilt = {
+        QUARANTINE: curate.silver_quarantine(docs, RUN_CLOCK),
+        FACTS: curate.silver_facts(docs, RUN_CLOCK),
+        DIMENSION: curate.silver_dimension(docs, RUN_CLOCK),
+    }
+    parts = []
+    for spec, expected in rebuilt.items():
+        surplus = table_diff(spark.table(lake.table(spec)).select(*expected.columns), expected)
+        parts.append(
+            surplus.agg(
+                F.count(F.when(F.col("side") == "left", F.lit(1))).alias("streamed_only"),
+                F.count(F.when(F.col("side") == "right", F.lit(1))).alias("rebuilt_only"),
+            ).select(F.lit(spec.name).alias("table_name"), "streamed_only", "rebuilt_only")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --------------------------------------------------------- streaming gold ---
 
 
