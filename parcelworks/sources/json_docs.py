@@ -87,19 +87,23 @@ def json_document_stream(
     schema: T.StructType = DOCUMENT_SCHEMA,
     multi_line: bool = True,
     max_file_age: str = STREAM_MAX_FILE_AGE,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of the JSON files landing under ``path``.
 
     The first run reads the files already present, later runs each newly
     landed file once. Rows carry their file's path and modification time.
+    ``max_files_per_trigger`` bounds the files of one micro-batch.
     """
-    stream = (
+    reader = (
         spark.readStream.schema(schema)
         .option("multiLine", multi_line)
         .option("recursiveFileLookup", True)
         .option("maxFileAge", max_file_age)
-        .json(path)
     )
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.json(path)
     return with_file_lineage(stream)
 
 

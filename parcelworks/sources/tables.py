@@ -43,20 +43,28 @@ def shared_root(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """One deployment of the property tables."""
+    """One deployment of the property tables.
+
+    ``max_files_per_trigger`` bounds how many new files one micro-batch of a
+    stream takes; a run still processes everything available, in as many
+    micro-batches as needed, so a large backlog never becomes one huge batch.
+    """
 
     spark: SparkSession
     root: str
     schema: str
     jobs_schema: str
     catalog: str = "spark_catalog"
+    max_files_per_trigger: int = 1000
 
     @classmethod
-    def create(cls, spark: SparkSession, name: str | None = None, root: str | None = None) -> Lakehouse:
+    def create(
+        cls, spark: SparkSession, name: str | None = None, root: str | None = None, max_files_per_trigger: int = 1000
+    ) -> Lakehouse:
         """A fresh deployment with its own namespaces under ``root`` (default: the shared root)."""
         tag = name or f"pw_{uuid.uuid4().hex[:12]}"
         base = f"{(root or shared_root(spark)).rstrip('/')}/{tag}"
-        lake = cls(spark, base, f"{tag}_lake", f"{tag}_jobs")
+        lake = cls(spark, base, f"{tag}_lake", f"{tag}_jobs", max_files_per_trigger=max_files_per_trigger)
         for ns in (lake.schema, lake.jobs_schema):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.catalog}.{ns} LOCATION '{base}/{ns}'")
         return lake

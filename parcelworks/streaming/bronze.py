@@ -19,13 +19,16 @@ BRONZE_SCHEMA = T.StructType(
 
 def start_json_ingest(lake: Lakehouse, landing: str, multi_line: bool = True) -> StreamingQuery:
     """One run of the JSON file stream into bronze: files present now that no earlier run read."""
-    stream = json_document_stream(lake.spark, landing, multi_line=multi_line)
+    stream = json_document_stream(
+        lake.spark, landing, multi_line=multi_line, max_files_per_trigger=lake.max_files_per_trigger
+    )
     return start_to_table(stream, lake.table(BRONZE), lake.checkpoint(BRONZE.name), BRONZE)
 
 
 def bronze_row_stream(lake: Lakehouse, landing: str) -> DataFrame:
     """Stream of already decoded bronze rows (Parquet files of the 19 bronze columns) landing under ``landing``."""
-    return lake.spark.readStream.schema(BRONZE_SCHEMA).parquet(landing).select(*BRONZE_COLUMNS)
+    reader = lake.spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", lake.max_files_per_trigger)
+    return reader.parquet(landing).select(*BRONZE_COLUMNS)
 
 
 def start_row_ingest(lake: Lakehouse, landing: str) -> StreamingQuery:

@@ -85,8 +85,9 @@ def start_quarantine_counts(
 def silver_change_stream(lake: Lakehouse) -> DataFrame:
     """A stream with one row per newly appended fact or dimension row (its table name only)."""
     spark = lake.spark
-    facts = spark.readStream.table(lake.table(FACTS)).select(F.lit(FACTS.name).alias("table_name"))
-    dims = spark.readStream.table(lake.table(DIMENSION)).select(F.lit(DIMENSION.name).alias("table_name"))
+    reader = spark.readStream.option("maxFilesPerTrigger", lake.max_files_per_trigger)
+    facts = reader.table(lake.table(FACTS)).select(F.lit(FACTS.name).alias("table_name"))
+    dims = reader.table(lake.table(DIMENSION)).select(F.lit(DIMENSION.name).alias("table_name"))
     return facts.unionByName(dims)
 
 

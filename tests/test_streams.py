@@ -119,3 +119,18 @@ def test_streaming_quarantine_counts_equal_batch(spark):
     replay.replay(lake, bronze, ["2025-07-01 00:00:00"], run, extra_empty_runs=1)
     want = curate.silver_quarantine(bronze, CLOCK).groupBy("quarantine_reason").count()
     assert _bag(spark.table(target)) == _bag(want)
+
+
+def test_one_file_per_micro_batch_gives_the_same_tables(spark):
+    bronze = _bronze(spark)
+    lake = Lakehouse.create(spark, max_files_per_trigger=1)
+    landing = lake.folder("landing")
+    for source in ["f1", "f2", "f3"]:  # one landed file per delivery, several batches per run
+        replay.land_rows(bronze.filter(F.col("source_file") == source).repartition(2), landing)
+    refresh.ingest_rows(lake, landing, 2)
+    refresh.refresh_silver(lake, CLOCK, 2)
+    t = lambda spec: spark.table(lake.table(spec))
+    assert t(BRONZE).count() == bronze.count()
+    assert _bag(t(FACTS)) == _bag(curate.silver_facts(bronze, CLOCK))
+    assert _bag(t(DIMENSION)) == _bag(curate.silver_dimension(bronze, CLOCK))
+    assert _bag(t(QUARANTINE).select(*QUARANTINE_COLUMNS)) == _bag(curate.silver_quarantine(bronze, CLOCK))
