@@ -18,9 +18,7 @@ from parcelworks.functions.rounding import round2
 from parcelworks.model import (
     DOCUMENT_COLUMNS,
     DOCUMENT_SCHEMA,
-    FLAT_COLUMNS,
     LANDED_AT,
-    QUARANTINE_FLAG,
     QUARANTINE_REASON,
     SALES_FIELD,
     SOURCE_FILE,

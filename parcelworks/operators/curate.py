@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from parcelworks.functions.dates import parse_sale_date
 from parcelworks.model import (
-    DOCUMENT_COLUMNS,
     DOCUMENT_SCHEMA,
     FACT_RENAMES,
     FLAT_COLUMNS,
