@@ -39,6 +39,7 @@ from parcelworks.plans import daily, refresh, replay
 from parcelworks.sources.tables import Lakehouse, append_table, refresh_table, table_layer_properties
 from parcelworks.streaming import gold as gold_streams
 from parcelworks.streaming import latest as latest_stream
+from parcelworks.streaming import valuations as incremental
 from parcelworks.streaming.runner import await_all, shuffle_partitions, start_foreach_batch
 from parcelworks.streaming.silver import start_silver
 
@@ -232,8 +233,16 @@ def _stream_step(start: Callable[[Lakehouse], object]) -> Step:
 
 
 def streaming_gold_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Borough valuations kept current by a stream over the silver tables."""
-    lake = _replay(spark, data_dir, [_silver_step((FACTS.name, DIMENSION.name)), _stream_step(gold_streams.start_valuations)])
+    """Borough valuations maintained incrementally by a stream over the silver tables."""
+    buckets = state_partitions(spark)
+    lake = _replay(
+        spark,
+        data_dir,
+        [
+            _silver_step((FACTS.name, DIMENSION.name)),
+            _stream_step(lambda lk: incremental.start_incremental_valuations(lk, buckets=buckets)),
+        ],
+    )
     return spark.table(lake.table(VALUATIONS))
 
 

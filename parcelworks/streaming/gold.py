@@ -5,10 +5,8 @@
   per-borough (per-reason) running sums live in the stream's state store, and
   each micro-batch writes the complete, current summary.
 * Borough valuations join facts with dimension versions, which a streaming
-  aggregation cannot follow; the stream over the silver tables therefore
-  rebuilds the summary from the silver tables after every micro-batch that
-  brought new silver rows. The rebuild pre-aggregates facts per property, so
-  it costs one pass over silver and a join linear in the dimension size.
+  aggregation cannot follow; ``parcelworks.streaming.valuations`` maintains
+  them incrementally from the silver tables' streams instead.
 """
 
 from __future__ import annotations
@@ -20,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelworks.functions.rounding import MeanParts, round2
-from parcelworks.model import DIMENSION, FACTS, GROUP_KEY, QUARANTINE_REASON, TRENDS, VALUATIONS, TableSpec
-from parcelworks.operators import marts
+from parcelworks.model import GROUP_KEY, QUARANTINE_REASON, TRENDS, TableSpec
 from parcelworks.sources.tables import Lakehouse, refresh_table
 from parcelworks.streaming.runner import start_foreach_batch
 from parcelworks.streaming.silver import bronze_stream, dimension_stream, quarantine_stream
@@ -80,26 +77,3 @@ def start_quarantine_counts(
     )
     spec = TableSpec(table.split(".")[-1])
     return start_foreach_batch(counts, lake.checkpoint(checkpoint), _overwrite_with(lake, spec, table), "complete")
-
-
-def silver_change_stream(lake: Lakehouse) -> DataFrame:
-    """A stream with one row per newly appended fact or dimension row (its table name only)."""
-    spark = lake.spark
-    reader = spark.readStream.option("maxFilesPerTrigger", lake.max_files_per_trigger)
-    facts = reader.table(lake.table(FACTS)).select(F.lit(FACTS.name).alias("table_name"))
-    dims = reader.table(lake.table(DIMENSION)).select(F.lit(DIMENSION.name).alias("table_name"))
-    return facts.unionByName(dims)
-
-
-def start_valuations(lake: Lakehouse, checkpoint: str = "gold_valuations_stream") -> StreamingQuery:
-    """One run of the stream that rebuilds ``go_property_valuations`` after each batch of new silver rows."""
-    spark = lake.spark
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        facts = spark.table(lake.table(FACTS))
-        dims = spark.table(lake.table(DIMENSION))
-        refresh_table(marts.borough_valuations(facts, dims), lake.table(VALUATIONS), VALUATIONS)
-
-    return start_foreach_batch(silver_change_stream(lake), lake.checkpoint(checkpoint), handle)
