@@ -121,10 +121,13 @@ def _add(left: DataFrame, right: DataFrame, keys: list[str], values: list[str],
 
 
 def _contributions(fact_parts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per borough: the parts of properties weighted by their version counts there."""
-    joined = versions.select("property_id", GROUP_KEY, "versions").join(
-        fact_parts.select("property_id", *PART_COLUMNS), on="property_id", how="inner"
-    )
+    """Per borough: the parts of properties weighted by their version counts there.
+
+    A property without versions there, or without facts yet, contributes nothing.
+    """
+    present = versions.filter(F.col("versions").isNotNull()).select("property_id", GROUP_KEY, "versions")
+    priced = fact_parts.filter(F.col(PRICE.count).isNotNull()).select("property_id", *PART_COLUMNS)
+    joined = present.join(priced, on="property_id", how="inner")
     weighted = joined.select(GROUP_KEY, *[c for p in PARTS for c in p.weighted(F.col("versions"))])
     summed = weighted.groupBy(GROUP_KEY).agg(*[c for p in PARTS for c in p.merge()])
     return _narrow(summed, [GROUP_KEY])

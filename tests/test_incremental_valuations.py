@@ -73,3 +73,27 @@ def test_retried_batch_gives_the_same_state(spark):
     once = _bag(spark.table(lake.table(VALUATIONS)))
     valuations.apply_batch(lake, second, 1, buckets=2)  # the same batch again, as after a failure
     assert _bag(spark.table(lake.table(VALUATIONS))) == once == _bag(_expected(bronze))
+
+
+def test_fact_before_its_first_version(spark):
+    mitte = {"street": "s", "postal_code": "1", "borough": "Mitte"}
+    bronze = bronze_frame(
+        spark,
+        [
+            (document(property_id="B", address=mitte, transaction_history=[sale("T-5", NAN, per_sqm=12.0)]), "f1", "2025-01-01 00:00:00"),
+            (document(property_id="E", transaction_history=[sale("T-7", 200.0, per_sqm=20.0)]), "f1", "2025-01-01 00:00:00"),
+        ],
+    )
+    facts, dims = curate.silver_facts(bronze, CLOCK), curate.silver_dimension(bronze, CLOCK)
+    fact_rows = facts.select(
+        F.lit("fact").alias("kind"), "property_id", F.lit(None).cast("string").alias("borough"),
+        "sale_price_eur", "transaction_price_per_sqm_eur",
+    )
+    version_rows = dims.select(
+        F.lit("version").alias("kind"), "property_id", "borough",
+        F.lit(None).cast("double").alias("sale_price_eur"), F.lit(None).cast("double").alias("transaction_price_per_sqm_eur"),
+    )
+    lake = Lakehouse.create(spark)
+    valuations.apply_batch(lake, fact_rows, 0, buckets=2)
+    valuations.apply_batch(lake, version_rows, 1, buckets=2)
+    assert _bag(spark.table(lake.table(VALUATIONS))) == _bag(_expected(bronze))
