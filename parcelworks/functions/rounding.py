@@ -65,14 +65,14 @@ class MeanParts:
 
         The exact sum stays exact: it is multiplied as decimal(29,8) by
         decimal(8,0); a part too large for that makes the group fall back to
-        the floating-point mean.
+        the floating-point mean. A null weight gives null parts (no rows).
         """
         exact = F.col(self.exact_sum)
         product = exact.try_cast("decimal(29,8)") * weight.try_cast("decimal(8,0)")
         return [
             product.alias(self.exact_sum),
             (F.col(self.count) * weight).alias(self.count),
-            F.when(exact.isNotNull() & product.isNull(), F.lit(-1))
+            F.when(exact.isNotNull() & weight.isNotNull() & product.isNull(), F.lit(-1))
             .otherwise(F.col(self.exact_count) * weight)
             .alias(self.exact_count),
             (F.col(self.float_sum) * weight).alias(self.float_sum),
