@@ -134,3 +134,17 @@ def test_one_file_per_micro_batch_gives_the_same_tables(spark):
     assert _bag(t(FACTS)) == _bag(curate.silver_facts(bronze, CLOCK))
     assert _bag(t(DIMENSION)) == _bag(curate.silver_dimension(bronze, CLOCK))
     assert _bag(t(QUARANTINE).select(*QUARANTINE_COLUMNS)) == _bag(curate.silver_quarantine(bronze, CLOCK))
+
+
+def test_flatten_and_validate_as_a_stream_equals_batch(spark):
+    from parcelworks.streaming.bronze import bronze_row_stream
+    from parcelworks.streaming.runner import start_to_table
+
+    bronze = _bronze(spark)
+    lake = Lakehouse.create(spark)
+    landing = lake.folder("landing")
+    replay.land_rows(bronze, landing)
+    stream = curate.flatten_and_validate(bronze_row_stream(lake, landing), CLOCK)
+    target = lake.table("flat_checked")
+    await_all([start_to_table(stream, target, lake.checkpoint("flat_checked"))])
+    assert _bag(spark.table(target)) == _bag(curate.flatten_and_validate(bronze, CLOCK))
