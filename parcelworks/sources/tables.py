@@ -41,6 +41,13 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make reliable ``checkpoint()`` usable: the context checkpoints under the shared root."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/_rdd_checkpoints")
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """One deployment of the property tables.

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelworks.functions.rounding import MeanParts
 from parcelworks.model import DIMENSION, FACTS, GROUP_KEY, VALUATIONS, TableSpec
-from parcelworks.sources.tables import Lakehouse, create_table, refresh_table
+from parcelworks.sources.tables import Lakehouse, create_table, ensure_checkpoint_dir, refresh_table
 from parcelworks.streaming.runner import session_conf, start_foreach_batch
 
 PRICE = MeanParts("price_sum", "price_n", "price_exact_n", "price_fsum")
@@ -157,6 +157,7 @@ def _stamp(updated: DataFrame, before: DataFrame, keys: list[str], values: list[
 
 def _materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder, computing it once (cached while written)."""
+    ensure_checkpoint_dir(df.sparkSession)
     df.persist()
     try:
         return df.checkpoint(eager=True)
