@@ -41,7 +41,7 @@ from parcelworks.streaming import gold as gold_streams
 from parcelworks.streaming import latest as latest_stream
 from parcelworks.streaming import valuations as incremental
 from parcelworks.streaming.runner import await_all, shuffle_partitions, start_foreach_batch
-from parcelworks.streaming.silver import start_silver
+from parcelworks.streaming.silver import bronze_stream, start_silver
 
 RUN_CLOCK = batch.RUN_CLOCK
 CUTOFF = "2025-07-01 00:00:00"
@@ -123,7 +123,7 @@ def table_stream_scan(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF)
         def keep(batch_df: DataFrame, _batch_id: int) -> None:
             append_table(batch_df.withColumn("_run", F.lit(run)), target)
 
-        q = start_foreach_batch(lake.spark.readStream.table(lake.table(BRONZE)), lake.checkpoint("scan"), keep)
+        q = start_foreach_batch(bronze_stream(lake), lake.checkpoint("scan"), keep)
         await_all([q])
         captured["run"] += 1
 
@@ -187,7 +187,10 @@ def latest_property_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def step(lake: Lakehouse) -> None:
         with shuffle_partitions(lake.spark, state_partitions(lake.spark)):
-            queries = [latest_stream.start_latest(lake, RUN_CLOCK), *start_silver(lake, RUN_CLOCK, (DIMENSION.name,))]
+            queries = [
+                latest_stream.start_latest(lake, RUN_CLOCK, buckets=state_partitions(lake.spark)),
+                *start_silver(lake, RUN_CLOCK, (DIMENSION.name,)),
+            ]
         await_all(queries)
 
     lake = _replay(spark, data_dir, [step])
