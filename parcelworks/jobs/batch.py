@@ -34,14 +34,17 @@ SEED = 42
 
 
 def property_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows: delivered documents with their file and landing time."""
     return read_parquet_table(spark, data_dir, "property_docs")
 
 
 def json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed JSON file texts, one row per file version."""
     return read_parquet_table(spark, data_dir, "json_files")
 
 
 def job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduler's run log: task, start time and status per run."""
     return read_parquet_table(spark, data_dir, "job_runs")
 
 
@@ -71,7 +74,8 @@ def parse_transaction_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct sale date text with the date it parses to (null when not a date)."""
     sales = curate.explode_sales(property_docs(spark, data_dir), parse_date=False)
     texts = sales.select(F.col("transaction_date").alias("transaction_date_text")).distinct()
-    return texts.select("transaction_date_text", parse_sale_date(F.col("transaction_date_text")).alias("transaction_date"))
+    parsed = parse_sale_date(F.col("transaction_date_text")).alias("transaction_date")
+    return texts.select("transaction_date_text", parsed)
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +86,8 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct latitude with its value rounded half away from zero to 2 places."""
     lat = property_docs(spark, data_dir).select(F.col("coordinates.latitude").alias("latitude"))
-    return lat.filter(F.col("latitude").isNotNull()).distinct().select("latitude", round2(F.col("latitude")).alias("latitude_2dp"))
+    distinct = lat.filter(F.col("latitude").isNotNull()).distinct()
+    return distinct.select("latitude", round2(F.col("latitude")).alias("latitude_2dp"))
 
 
 # ----------------------------------------------------------- validation ---
@@ -145,14 +150,17 @@ def property_dimension(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOC
 
 
 def silver_facts(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Distinct valid sale facts: what the fact table holds after any number of runs."""
     return curate.silver_facts(property_docs(spark, data_dir), as_of)
 
 
 def silver_dimension(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Distinct 31-column property versions with a valid sale: the dimension table's rows."""
     return curate.silver_dimension(property_docs(spark, data_dir), as_of)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Distinct quarantine records (flat row, flag, reason): the quarantine table's rows."""
     return curate.silver_quarantine(property_docs(spark, data_dir), as_of)
 
 
@@ -245,38 +253,47 @@ def update_timestamp(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK)
 
 
 def unsold_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties delivered with no sales, which reach no silver table: deliveries, null histories, ever sold."""
     return audit.unsold_properties(property_docs(spark, data_dir))
 
 
 def dimension_versions(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Properties with several dimension versions and the attributes that differ between them."""
     return audit.dimension_versions(silver_dimension(spark, data_dir, as_of))
 
 
 def redelivered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents delivered more than once unchanged: copies, files, first and last landing."""
     return audit.redelivered_documents(property_docs(spark, data_dir))
 
 
 def changed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties delivered in several distinct versions, the cause of repeated dimension keys."""
     return audit.changed_redeliveries(property_docs(spark, data_dir))
 
 
 def invalid_date_strings(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Sale date texts that parse to no date, with the sales and valid sales carrying each."""
     return audit.invalid_date_strings(property_docs(spark, data_dir), as_of)
 
 
 def late_sales_by_lag(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Distinct sale facts by calendar years between sale and first landing: why no lateness cut-off may drop rows."""
     return audit.late_sales_by_lag(property_docs(spark, data_dir), as_of)
 
 
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: landing time, documents, distinct documents, missing ids and sales."""
     return audit.bronze_file_audit(property_docs(spark, data_dir))
 
 
 def quarantine_rate_by_file(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Per landed file: flat rows and how many are valid, rejected or undecided."""
     return audit.validation_by_file(property_docs(spark, data_dir), as_of)
 
 
 def borough_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borough texts that split one borough into several summary groups by case, spacing, hyphen or Unicode form."""
     return audit.borough_spelling_variants(property_docs(spark, data_dir))
 
 
