@@ -66,6 +66,7 @@ def first_reason(rules: Sequence[Rule], fallback: str = "Unknown reason") -> Col
 
 
 def with_invalid_flag(df: DataFrame, rules: Sequence[Rule], name: str = "is_invalid") -> DataFrame:
+    """Add the three-valued combined flag as column ``name``."""
     return df.withColumn(name, invalid_flag(rules))
 
 

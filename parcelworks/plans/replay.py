@@ -26,6 +26,7 @@ def delivery_windows(cutoffs: Sequence[str | _dt.datetime]) -> list[tuple[str |
 
 
 def in_window(lo: str | None, hi: str | None) -> F.Column:
+    """Rows landed in [lo, hi); a missing bound is open."""
     ts = F.col(LANDED_AT)
     cond = F.lit(True)
     if lo is not None:

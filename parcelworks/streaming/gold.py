@@ -41,6 +41,7 @@ def trend_parts(dims: DataFrame) -> DataFrame:
 
 
 def finish_trends(parts: DataFrame) -> DataFrame:
+    """The trend summary from merged per-borough parts."""
     return parts.select(
         GROUP_KEY,
         _INCOME.finish().alias("avg_median_income_eur"),

@@ -28,16 +28,19 @@ def bronze_stream(lake: Lakehouse) -> DataFrame:
 
 
 def fact_stream(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Distinct valid sale facts of the bronze rows (deduplicated across all runs when streamed)."""
     valid, _ = curate.split(curate.flatten_properties(bronze), as_of)
     return curate.distinct_rows(curate.transaction_facts(valid))
 
 
 def dimension_stream(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Distinct property versions with a valid sale (deduplicated across all runs when streamed)."""
     valid, _ = curate.split(curate.flatten_properties(bronze), as_of)
     return curate.distinct_rows(curate.property_dimension(valid))
 
 
 def quarantine_stream(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Distinct quarantine records (deduplicated across all runs when streamed)."""
     _, rejected = curate.split(curate.flatten_properties(bronze), as_of)
     return curate.distinct_rows(rejected.select(*QUARANTINE_COLUMNS))
 
