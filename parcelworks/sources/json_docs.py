@@ -58,7 +58,11 @@ def read_json_documents(
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = DOCUMENT_SCHEMA) -> DataFrame:
-    """Batch-read JSON Lines files (one document per line) against a fixed schema."""
+    """Batch-read JSON Lines files against a fixed schema.
+
+    Spark's line reader turns a line holding a JSON array into one row per
+    element; :func:`decode_json_lines` keeps exactly one row per line.
+    """
     return read_json_documents(spark, path, schema, multi_line=False)
 
 
