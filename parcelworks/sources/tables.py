@@ -90,19 +90,53 @@ class Lakehouse:
         return f"{self.root}/{name}"
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder of table ``name``: ``<namespace folder>/<table>``."""
+    parts = name.split(".")
+    table = parts[-1]
+    namespace = parts[-2] if len(parts) >= 2 else spark.catalog.currentDatabase()
+    return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its URI names."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def create_table(
     spark: SparkSession, name: str, schema: T.StructType, spec: TableSpec | None = None, fmt: str = TABLE_FORMAT
 ) -> None:
-    """Create ``name`` if absent, with the spec's partitioning, comment and quality property."""
+    """Create ``name`` if absent, with the spec's partitioning, comment and quality property.
+
+    Tables are external, at their namespace folder: a new driver with an empty
+    catalog re-attaches a table to the data already there (partitions
+    included) instead of refusing to create it, so scheduled runs continue
+    across restarts.
+    """
+    if spark.catalog.tableExists(name):
+        return
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     ddl = f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}"
     if spec is not None and spec.partition_by:
         ddl += " PARTITIONED BY (" + ", ".join(spec.partition_by) + ")"
+    location = table_location(spark, name)
+    # A folder written by a streaming file sink is read through the sink's log;
+    # declaring the table over it would take its schema from that log and drop
+    # the declared partitioning, so such a table is declared empty and then
+    # pointed at its folder.
+    sink_log = path_exists(spark, f"{location}/_spark_metadata")
+    ddl += f" LOCATION '{location}.attach-{uuid.uuid4().hex[:8]}'" if sink_log else f" LOCATION '{location}'"
     if spec is not None and spec.comment:
         ddl += " COMMENT '" + spec.comment.replace("'", "\\'") + "'"
     if spec is not None and spec.quality:
         ddl += f" TBLPROPERTIES ('quality' = '{spec.quality}')"
     spark.sql(ddl)
+    if sink_log:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    elif spec is not None and spec.partition_by and path_exists(spark, location):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def refresh_table(df: DataFrame, name: str, spec: TableSpec | None = None) -> None:
@@ -115,7 +149,9 @@ def refresh_table(df: DataFrame, name: str, spec: TableSpec | None = None) -> No
 
 def append_table(df: DataFrame, name: str, fmt: str = TABLE_FORMAT) -> None:
     """Append ``df`` to ``name``, creating the table on first use."""
-    df.write.format(fmt).mode("append").saveAsTable(name)
+    spark = df.sparkSession
+    create_table(spark, name, df.schema, fmt=fmt)
+    df.select(*spark.table(name).columns).write.insertInto(name)
 
 
 def table_layer_properties(spark: SparkSession, names: list[str]) -> DataFrame:
