@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from parcelworks.model import DIMENSION, FACTS, TRENDS, VALUATIONS, TableSpec
 from parcelworks.operators import marts
 from parcelworks.sources.tables import Lakehouse, refresh_table
+from parcelworks.streaming import gold as gold_streams
+from parcelworks.streaming import valuations
 from parcelworks.streaming.bronze import start_json_ingest, start_row_ingest
 from parcelworks.streaming.runner import await_all, shuffle_partitions
 from parcelworks.streaming.silver import start_silver
@@ -62,11 +64,40 @@ def refresh_gold(lake: Lakehouse) -> None:
         refresh_table(frame, lake.table(spec), spec)
 
 
-def full_refresh(lake: Lakehouse, landing: str, as_of: AsOf = None, state_partitions: int | None = None) -> None:
-    """Bronze from newly landed JSON files, then silver, then gold."""
+def refresh_gold_incrementally(lake: Lakehouse, as_of: AsOf = None, state_partitions: int | None = None) -> None:
+    """Fold only the rows new since the previous run into both gold summaries.
+
+    Valuations are maintained from the silver tables' streams and trends by a
+    stateful aggregation over the bronze stream; both end equal to a rebuild.
+    """
+    buckets = state_partitions or lake.spark.sparkContext.defaultParallelism
+    with shuffle_partitions(lake.spark, state_partitions):
+        queries = [
+            valuations.start_incremental_valuations(lake, buckets=buckets),
+            gold_streams.start_trends(lake, as_of),
+        ]
+    await_all(queries)
+
+
+def full_refresh(
+    lake: Lakehouse,
+    landing: str,
+    as_of: AsOf = None,
+    state_partitions: int | None = None,
+    incremental_gold: bool = False,
+) -> None:
+    """Bronze from newly landed JSON files, then silver, then gold.
+
+    Gold is rebuilt from the silver tables by default; with
+    ``incremental_gold`` only the new rows are folded in, which keeps the cost
+    of a run proportional to what landed rather than to the whole history.
+    """
     ingest_json(lake, landing, state_partitions)
     refresh_silver(lake, as_of, state_partitions)
-    refresh_gold(lake)
+    if incremental_gold:
+        refresh_gold_incrementally(lake, as_of, state_partitions)
+    else:
+        refresh_gold(lake)
 
 
 def table_sizes(lake: Lakehouse, specs: list[TableSpec]) -> DataFrame:

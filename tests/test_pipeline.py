@@ -7,6 +7,8 @@ import os
 import time
 from collections import Counter
 
+import pytest
+
 from parcelworks.model import BRONZE, DIMENSION, DOCUMENT_COLUMNS, FACTS, QUARANTINE, TRENDS, VALUATIONS
 from parcelworks.operators import curate, marts
 from parcelworks.plans import daily, refresh
@@ -27,7 +29,8 @@ def _bag(df):
     return Counter(tuple(norm(v) for v in r) for r in df.collect())
 
 
-def test_files_to_reports(spark):
+@pytest.mark.parametrize("incremental_gold", [False, True])
+def test_files_to_reports(spark, incremental_gold):
     lake = Lakehouse.create(spark)
     landing = lake.folder("landing").removeprefix("file:")
     # made-up deliveries: a redelivery, a changed redelivery, a rejected sale and an unsold property
@@ -42,12 +45,12 @@ def test_files_to_reports(spark):
         document(property_id="P-4", construction_year=1901),
     ]
     _write(f"{landing}/year=2025/2025-01-01/batch-1.json", day1)
-    refresh.full_refresh(lake, landing, CLOCK, 2)
+    refresh.full_refresh(lake, landing, CLOCK, 2, incremental_gold)
     time.sleep(1.1)
     _write(f"{landing}/year=2025/2025-01-01/batch-1.json", day1 + day2)  # rewritten in place: not read again
     _write(f"{landing}/year=2025/2025-01-02/batch-2.json", day2)
-    refresh.full_refresh(lake, landing, CLOCK, 2)
-    refresh.full_refresh(lake, landing, CLOCK, 2)
+    refresh.full_refresh(lake, landing, CLOCK, 2, incremental_gold)
+    refresh.full_refresh(lake, landing, CLOCK, 2, incremental_gold)
 
     bronze = spark.table(lake.table(BRONZE))
     assert bronze.count() == 6
