@@ -281,7 +281,7 @@ def _gold_lake(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> La
 
 
 def table_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """property_docs stored as a managed table and read back whole by its qualified name."""
+    """property_docs stored as a catalog table and read back whole by its qualified name."""
     lake = Lakehouse.create(spark)
     name = lake.table("property_docs")
     append_table(batch.property_docs(spark, data_dir), name)

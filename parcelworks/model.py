@@ -133,7 +133,7 @@ UPDATED_VALUATION_COLUMNS = VALUATION_COLUMNS + ["adjusted_sale_price_eur", "upd
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A managed table: its name, comment and medallion layer."""
+    """A catalog table: its name, comment, medallion layer and partitioning."""
 
     name: str
     comment: str | None = None

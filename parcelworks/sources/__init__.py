@@ -1 +1 @@
-"""Readers and sinks: landed JSON, Parquet tables and managed tables."""
+"""Readers and sinks: landed JSON, Parquet files and catalog tables."""

@@ -1,4 +1,4 @@
-"""Running a stream into a managed table, one bounded run at a time.
+"""Running a stream into a catalog table, one bounded run at a time.
 
 Each output has its own checkpoint, so a run picks up exactly where the
 previous one stopped: a restart neither loses nor repeats rows, and a run with
