@@ -1,4 +1,4 @@
-"""Managed tables: where they live, how they are created, refreshed and appended.
+"""Catalog tables: where they live, how they are created, refreshed and appended.
 
 A :class:`Lakehouse` is one deployment of the tables: a pipeline namespace
 (bronze, silver, gold), a report namespace (history tables) and a root folder
