@@ -170,3 +170,19 @@ def test_late_sales_by_lag(spark):
     )
     got = {r["lag_years"]: r["sales"] for r in audit.late_sales_by_lag(bronze, CLOCK).collect()}
     assert got == {3: 1}
+
+
+def test_table_diff_expands_a_large_group_of_copies(spark):
+    left = spark.range(25_003).selectExpr("1 as k", "'same' as v")
+    right = spark.range(2).selectExpr("1 as k", "'same' as v")
+    got = table_diff(left, right)
+    assert got.count() == 25_001
+    assert got.filter("side = 'left' and k = 1 and v = 'same'").count() == 25_001
+
+
+def test_replicate_small_chunks(spark):
+    from parcelworks.operators.diff import replicate
+
+    df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 3)], "x string, n int")
+    got = sorted(r["x"] for r in replicate(df, "n", chunk=2).collect())
+    assert got == ["a"] * 7 + ["b"] + ["c"] * 3
