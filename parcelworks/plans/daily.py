@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.model import INSIGHT_HISTORY, TRENDS, VALUATION_HISTORY, VALUATIONS
 from parcelworks.operators import reports
-from parcelworks.sources.tables import append_table, ensure_checkpoint_dir
+from parcelworks.sources.tables import append_table, materialize
 
 def _require(**names: str) -> None:
     for kind, value in names.items():
@@ -40,10 +40,9 @@ def insight_report_task(
     the appended rows.
     """
     _require(catalog=catalog, schema=schema, jobs_schema=jobs_schema)
-    ensure_checkpoint_dir(spark)
     clock = _resolve_clock(as_of)
     trends = spark.table(f"{catalog}.{schema}.{TRENDS.name}")
-    report = reports.neighborhood_insights(trends, clock).checkpoint(eager=True)
+    report = materialize(reports.neighborhood_insights(trends, clock))
     append_table(report, f"{catalog}.{jobs_schema}.{INSIGHT_HISTORY.name}")
     return report
 
@@ -62,10 +61,9 @@ def valuation_update_task(
     exactly the appended ones even with a random uplift.
     """
     _require(catalog=catalog, schema=schema, jobs_schema=jobs_schema)
-    ensure_checkpoint_dir(spark)
     clock = _resolve_clock(as_of)
     valuations = spark.table(f"{catalog}.{schema}.{VALUATIONS.name}")
-    report = reports.valuation_update(valuations, clock, seed).checkpoint(eager=True)
+    report = materialize(reports.valuation_update(valuations, clock, seed))
     append_table(report, f"{catalog}.{jobs_schema}.{VALUATION_HISTORY.name}")
     return report
 

@@ -48,6 +48,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{shared_root(spark)}/_rdd_checkpoints")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written to the reliable checkpoint folder, computed once (cached while written).
+
+    Cuts the lineage: later reads come from the checkpoint, so a job may then
+    overwrite the tables ``df`` was computed from, and a lost executor
+    recomputes nothing from them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """One deployment of the property tables.

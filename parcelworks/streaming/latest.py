@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelworks.model import LANDED_AT, LATEST_DIMENSION, PROPERTY_COLUMNS, SOURCE_FILE, TableSpec
 from parcelworks.operators import curate
-from parcelworks.sources.tables import Lakehouse, create_table, ensure_checkpoint_dir
+from parcelworks.sources.tables import Lakehouse, create_table, materialize
 from parcelworks.streaming.runner import session_conf, start_foreach_batch
 from parcelworks.streaming.silver import bronze_stream
 
@@ -66,8 +66,7 @@ def start_latest(
         current = spark.table(target).join(touched, on=BUCKET, how="left_semi")
         merged = newest_per_key(current.select(*rows.columns).unionByName(incoming.select(*rows.columns)), buckets)
         # Cut the lineage to the table before overwriting the partitions it reads.
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged)
         with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             merged.select(*columns).write.insertInto(target, overwrite=True)
 

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parcelworks.functions.rounding import MeanParts
 from parcelworks.model import DIMENSION, FACTS, GROUP_KEY, VALUATIONS, TableSpec
-from parcelworks.sources.tables import Lakehouse, create_table, ensure_checkpoint_dir, refresh_table
+from parcelworks.sources.tables import Lakehouse, create_table, materialize, refresh_table
 from parcelworks.streaming.runner import session_conf, start_foreach_batch
 
 PRICE = MeanParts("price_sum", "price_n", "price_exact_n", "price_fsum")
@@ -155,16 +155,6 @@ def _stamp(updated: DataFrame, before: DataFrame, keys: list[str], values: list[
     )
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder, computing it once (cached while written)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
 def apply_batch(lake: Lakehouse, batch: DataFrame, batch_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
     """Fold one micro-batch of new facts (``kind`` 'fact') and versions ('version') into the valuations."""
     spark = lake.spark
@@ -219,8 +209,8 @@ def apply_batch(lake: Lakehouse, batch: DataFrame, batch_id: int, buckets: int =
     ).unionByName(kept_versions.select(*VERSION_SCHEMA.fieldNames()))
 
     # Each output reads the table it replaces: cut the lineage before rewriting.
-    facts_out = _materialize(facts_out.select(*FACT_SCHEMA.fieldNames()))
-    versions_out = _materialize(versions_out.select(*VERSION_SCHEMA.fieldNames()))
+    facts_out = materialize(facts_out.select(*FACT_SCHEMA.fieldNames()))
+    versions_out = materialize(versions_out.select(*VERSION_SCHEMA.fieldNames()))
 
     # Old and new values of the touched properties, read back from the new state:
     # rows this batch changed carry their previous values, the others are unchanged.
@@ -239,7 +229,7 @@ def apply_batch(lake: Lakehouse, batch: DataFrame, batch_id: int, buckets: int =
     )
     borough_before = _as_of_batch(spark.table(borough_table), PART_COLUMNS, batch_id)
     borough_after = _add(borough_before.select(GROUP_KEY, *PART_COLUMNS), borough_delta, [GROUP_KEY], PART_COLUMNS)
-    boroughs_out = _materialize(
+    boroughs_out = materialize(
         _stamp(borough_after, borough_before, [GROUP_KEY], PART_COLUMNS, batch_id).select(*BOROUGH_SCHEMA.fieldNames())
     )
     batch.unpersist()
