@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelworks.jobs import batch, streams
@@ -73,11 +74,12 @@ def test_valuations_against_latest_version_by_brute_force(spark):
     assert got == want
 
 
-def test_json_schema_read_equals_file_reader(spark):
-    folder = data_dir("sf0.001")
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "odd"])
+def test_json_schema_read_equals_file_reader(spark, name):
+    folder = data_dir(name)
     current = json_docs.current_versions(batch.json_files(spark, folder)).collect()
     root = tempfile.mkdtemp(prefix="current-files-")
-    for r in current:  # the few current file versions of the small scale, written for the file reader
+    for r in current:  # the current file versions, written as files for Spark's file reader
         path = os.path.join(root, r["file_path"])
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8") as fh:
