@@ -123,3 +123,20 @@ def test_valuation_update_task_appends_what_it_returns(spark):
             avg = r["avg_sale_price_eur"]
             assert round_half_up(avg) <= r["adjusted_sale_price_eur"] <= round_half_up(avg * 1.05)
     assert appended.filter(F.col("update_timestamp") != F.lit(CLOCK).cast("timestamp_ntz")).count() == 0
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_corrupt_file_report_agrees_with_the_decoder(spark, name):
+    files = batch.json_files(spark, data_dir(name))
+    report = {(r["file_path"], r["landed_at"]): (r["problem"], r["rows_read"]) for r in batch.corrupt_file_report(spark, data_dir(name)).collect()}
+    decoded = json_docs.decode_documents(files, keep=("file_path", "landed_at"))
+    per_version = decoded.groupBy("file_path", "landed_at").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    rows = {(r["file_path"], r["landed_at"]): (r["rows"],) for r in per_version.collect()}
+    for key, (problem, rows_read) in report.items():
+        assert rows.get(key, (0,))[0] == rows_read
+    for r in files.select("file_path", "landed_at").distinct().collect():
+        key = (r["file_path"], r["landed_at"])
+        if rows.get(key, (0,))[0] == 0:
+            assert report[key][0] == "empty", key
