@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 from collections import Counter
@@ -140,3 +141,17 @@ def test_corrupt_file_report_agrees_with_the_decoder(spark, name):
         key = (r["file_path"], r["landed_at"])
         if rows.get(key, (0,))[0] == 0:
             assert report[key][0] == "empty", key
+
+
+def test_random_valuation_update_bounds_on_odd_rows(spark):
+    rows = batch.valuation_update(spark, data_dir("odd")).collect()
+    assert rows
+    for r in rows:
+        avg, adjusted = r["avg_sale_price_eur"], r["adjusted_sale_price_eur"]
+        if avg is None:
+            assert adjusted is None
+        elif math.isnan(avg):
+            assert math.isnan(adjusted)
+        else:
+            assert round_half_up(avg) <= adjusted <= round_half_up(avg * 1.05)
+        assert str(r["update_timestamp"]) == CLOCK
