@@ -15,6 +15,7 @@ from parcelworks.jobs import batch, streams
 from parcelworks.model import LANDED_AT, PROPERTY_COLUMNS, SOURCE_FILE
 from parcelworks.operators import curate, marts
 from parcelworks.sources import json_docs
+from parcelworks.sources.tables import materialize
 from tests.compare import norm, round_half_up
 from tests.conftest import data_dir
 
@@ -42,8 +43,9 @@ def _latest_by_hand(spark, folder):
     return best, versions
 
 
-def test_latest_property_dimension_by_brute_force(spark):
-    folder = data_dir("sf0.001")
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_latest_property_dimension_by_brute_force(spark, name):
+    folder = data_dir(name)
     best, versions = _latest_by_hand(spark, folder)
     got = streams.latest_property_dimension(spark, folder).collect()
     assert len(got) == len(best)
@@ -54,25 +56,38 @@ def test_latest_property_dimension_by_brute_force(spark):
         assert r["versions"] == len(versions[r["property_id"]])
 
 
-def test_valuations_against_latest_version_by_brute_force(spark):
-    folder = data_dir("sf0.001")
-    facts = batch.silver_facts(spark, folder).collect()
-    latest = {r["property_id"]: r["borough"] for r in batch.latest_dimension_batch(spark, folder).collect()}
-    groups = {}
-    for f in facts:
-        if f["property_id"] in latest:
-            groups.setdefault(latest[f["property_id"]], []).append(f)
+def _mean(vals):
+    vals = [Decimal(repr(v)) for v in vals if v is not None]
+    return float((sum(vals) / len(vals)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) if vals else None
 
-    def mean(vals):
-        vals = [Decimal(repr(v)) for v in vals if v is not None]
-        return float((sum(vals) / len(vals)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) if vals else None
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_valuations_against_latest_version_by_brute_force(spark, name):
+    folder = data_dir(name)
+    facts = batch.silver_facts(spark, folder)
+    # Distinct versions that tie on landing time and file may resolve either way,
+    # so one materialised choice feeds both the summary and the brute force.
+    latest = materialize(batch.latest_dimension_batch(spark, folder))
+    borough_of = {r["property_id"]: r["borough"] for r in latest.collect()}
+    groups = {}
+    for f in facts.collect():
+        if f["property_id"] in borough_of:
+            groups.setdefault(borough_of[f["property_id"]], []).append(f)
     want = {
-        b: (mean([f["sale_price_eur"] for f in fs]), mean([f["transaction_price_per_sqm_eur"] for f in fs]))
+        b: (_mean([f["sale_price_eur"] for f in fs]), _mean([f["transaction_price_per_sqm_eur"] for f in fs]))
         for b, fs in groups.items()
     }
-    got = {r["borough"]: (r["avg_sale_price_eur"], r["avg_price_per_sqm_eur"]) for r in batch.borough_valuations_latest(spark, folder).collect()}
-    assert got == want
+    summary = marts.borough_valuations(facts, latest)
+    got = {r["borough"]: (r["avg_sale_price_eur"], r["avg_price_per_sqm_eur"]) for r in summary.collect()}
+    assert {b: tuple(norm(v) for v in vs) for b, vs in got.items()} == {b: tuple(norm(v) for v in vs) for b, vs in want.items()}
+
+
+def test_valuations_latest_job_without_ties(spark):
+    folder = data_dir("sf0.001")
+    latest = materialize(batch.latest_dimension_batch(spark, folder))
+    expected = marts.borough_valuations(batch.silver_facts(spark, folder), latest)
+    got = batch.borough_valuations_latest(spark, folder)
+    assert Counter(tuple(norm(v) for v in r) for r in got.collect()) == Counter(tuple(norm(v) for v in r) for r in expected.collect())
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "odd"])
