@@ -154,7 +154,9 @@ def latest_versions(valid_with_lineage: DataFrame) -> DataFrame:
     ``versions`` counts the distinct 31-column versions among them.
     """
     others = [c for c in PROPERTY_COLUMNS if c != "property_id"]
-    order = F.struct(F.col(LANDED_AT), F.col(SOURCE_FILE))
+    # Distinct versions that tie on landing time and file resolve to the greatest
+    # version, so the choice is reproducible.
+    order = F.struct(F.col(LANDED_AT), F.col(SOURCE_FILE), F.struct(*others))
     latest = F.max_by(F.struct(*others), order)
     per_id = valid_with_lineage.filter(F.col("property_id").isNotNull()).groupBy("property_id").agg(
         latest.alias("_latest"),

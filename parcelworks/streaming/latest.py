@@ -40,7 +40,8 @@ def valid_with_lineage(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:
 
 def newest_per_key(rows: DataFrame, buckets: int) -> DataFrame:
     """One row per non-null property_id: the newest by (landed_at, source_file)."""
-    newest = F.max_by(F.struct(*_ATTRS, *_ORDER), F.struct(*_ORDER))
+    # Ties on landing time and file resolve to the greatest version, as in batch.
+    newest = F.max_by(F.struct(*_ATTRS, *_ORDER), F.struct(*_ORDER, F.struct(*_ATTRS)))
     per_key = rows.filter(F.col("property_id").isNotNull()).groupBy("property_id").agg(newest.alias("_n"))
     return per_key.select(
         "property_id",

@@ -170,3 +170,13 @@ def test_random_valuation_update_bounds_on_odd_rows(spark):
         else:
             assert round_half_up(avg) <= adjusted <= round_half_up(avg * 1.05)
         assert str(r["update_timestamp"]) == CLOCK
+
+
+def test_latest_versions_are_reproducible_and_agree_with_the_stream(spark):
+    folder = data_dir("odd")
+    once = batch.latest_dimension_batch(spark, folder)
+    again = batch.latest_dimension_batch(spark, folder)
+    bag = lambda df: Counter(tuple(norm(v) for v in r) for r in df.collect())
+    assert bag(once) == bag(again)
+    streamed = streams.latest_property_dimension(spark, folder)
+    assert bag(streamed) == bag(once.select(*streamed.columns))
