@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from parcelworks.llm.words import WordNumbers, slices
+from parcelworks.llm.words import WHITE_SPACE, slices, utf8, word_bounds, word_hashes
 from parcelworks.sources.tables import materialize, path_exists
 
+#: Encodings are far larger than their words.
+ENCODED_AT_A_TIME = 5000
 CACHE_SCHEMA = "digest binary, n_tokens long, tokenizer string"
 
 
@@ -27,42 +29,52 @@ def single_spaces(text: Column) -> Column:
     return F.regexp_replace(text, r"[ \t\n\r\x0B\f]+", " ")
 
 
+def load(tokenizer: str) -> Tokenizer:
+    """The tokenizer without truncation and padding."""
+    loaded = Tokenizer.from_str(tokenizer)
+    loaded.no_truncation()
+    loaded.no_padding()
+    return loaded
+
+
 class SplitCounter:
-    """Tokens per text for a tokenizer that drops white space: every distinct word is encoded once.
+    """Tokens per text for a tokenizer that drops white space: words met before are looked up, the others encoded.
 
-    ``max_words`` bounds the table of words; a full one starts anew.
+    The table has a fixed number of places; a new word takes the place of an old one.
     """
 
-    def __init__(self, tokenizer: str, max_words: int = 1_000_000):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.max_words = max_words
-        self.words, self.sizes = WordNumbers(), np.zeros(0, np.int64)
-
-    def count(self, texts: list[bytes | None]) -> np.ndarray:
-        if len(self.words) > self.max_words:
-            self.words, self.sizes = WordNumbers(), np.zeros(0, np.int64)
-        words = [(t or b"").split() for t in texts]
-        at = self.words.numbers([w for ws in words for w in ws])
-        fresh, self.words.fresh = self.words.fresh, []
-        if fresh:
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, encoded), np.int64, len(fresh))])
-        sums = np.concatenate([[0], np.cumsum(self.sizes[at])])
-        return np.diff(sums[np.cumsum([0, *map(len, words)])])
+    def __init__(self, tokenizer: str, bits: int = 21):
+        self.tokenizer = load(tokenizer)
+        self.shift = np.uint64(64 - bits)
+        self.words, self.sizes = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int32)
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        data, bounds = utf8(texts)
+        starts, ends, words = word_bounds(data, bounds, WHITE_SPACE)
+        hashes = word_hashes(data, starts, ends, fold=False)
+        places = hashes >> self.shift
+        sizes = self.sizes[places].astype(np.int64)
+        missing = np.flatnonzero(self.words[places] != hashes)
+        fresh, first, same = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        found = np.zeros(len(fresh), np.int64)
+        for i in range(0, len(fresh), ENCODED_AT_A_TIME):
+            some = missing[first[i : i + ENCODED_AT_A_TIME]]
+            spelled = [data[a:b].tobytes().decode() for a, b in zip(starts[some], ends[some], strict=True)]
+            encoded = self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
+            found[i : i + ENCODED_AT_A_TIME] = list(map(len, encoded))
+        sizes[missing] = found[same]
+        self.words[fresh >> self.shift], self.sizes[fresh >> self.shift] = fresh, found
+        return np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *words])])
 
 
 class WholeCounter:
     """Tokens per text for any tokenizer: each text is encoded whole."""
 
     def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = load(tokenizer)
 
-    def count(self, texts: list[bytes | None]) -> np.ndarray:
-        encoded = self.tokenizer.encode_batch_fast([(t or b"").decode() for t in texts], add_special_tokens=False)
+    def count(self, texts: pa.Array) -> np.ndarray:
+        encoded = self.tokenizer.encode_batch_fast([t or "" for t in texts.to_pylist()], add_special_tokens=False)
         return np.fromiter(map(len, encoded), np.int64, len(texts))
 
 
@@ -73,7 +85,7 @@ def count_tokens(
     id_column: str = "doc_id",
     text_column: str = "text",
     drops_white_space: bool = False,
-    slice_bytes: int = 4 << 20,
+    slice_bytes: int = 1 << 20,
     normalise: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Per row: its id, ``n_bytes`` of UTF-8 and ``n_tokens``, without special tokens added to the text.
@@ -106,7 +118,7 @@ def count_tokens(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = counter(source.value)
         for batch in slices(batches, "text", slice_bytes):
-            counts = texts.count(batch.column("text").cast(pa.binary()).to_pylist())
+            counts = texts.count(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
     # One row stands for each distinct content; only its text is encoded.

@@ -1,7 +1,6 @@
 """Words of Arrow text columns as numpy arrays, without a Python string per word.
 
-Texts are read as one buffer of UTF-8 bytes. Every word becomes a 64-bit hash
-in which A-Z count as a-z.
+Texts are read as one buffer of UTF-8 bytes, and every word becomes a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -24,10 +23,10 @@ WHITE_SPACE[[32, 9, 10, 11, 12, 13]] = True
 #: Every ASCII byte that is neither a letter nor a digit.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
-_LOWER = np.arange(256)
-_LOWER[65:91] += 32
-#: One random 64-bit value per byte; upper and lower case share it.
-_BYTE_KEYS = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+#: One random 64-bit value per byte, and the same with those of a-z for A-Z.
+_EXACT_KEYS = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+_FOLDED_KEYS = _EXACT_KEYS.copy()
+_FOLDED_KEYS[65:91] = _EXACT_KEYS[97:123]
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -79,8 +78,9 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray) -> tup
     return first, last, np.diff(np.searchsorted(first, bounds))
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of ``data``; spans are in order of their starts."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of each span of ``data``; spans are in order of their starts. ``fold`` takes A-Z for a-z."""
+    keys = _FOLDED_KEYS if fold else _EXACT_KEYS
     out, i = np.empty(len(starts), np.uint64), 0
     up, down = _powers(_BASE), _powers(pow(_BASE, -1, 2**64))
     while i < len(starts):
@@ -89,12 +89,12 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         inner = ends[i:k] - base <= HASH_BLOCK
         stop = int(ends[i:k][inner].max(initial=base))
         sums = np.zeros(stop - base + 1, np.uint64)
-        np.cumsum(_BYTE_KEYS[data[base:stop]] * up[: stop - base], out=sums[1:])
+        np.cumsum(keys[data[base:stop]] * up[: stop - base], out=sums[1:])
         from_, to = starts[i:k] - base, np.minimum(ends[i:k], stop) - base
         out[i:k] = (sums[to] - sums[np.minimum(from_, stop - base)]) * down[from_]
         for j in np.flatnonzero(~inner):  # a word of megabytes
-            word = data[starts[i + j] : ends[i + j]].tobytes().lower()
-            out[i + j] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+            word = data[starts[i + j] : ends[i + j]].tobytes()
+            out[i + j] = int.from_bytes(blake2b(word.lower() if fold else word, digest_size=8).digest(), "little")
         i = k
     out ^= out >> np.uint64(32)
     out *= np.uint64(0xD6E8FEB86659FD93)
