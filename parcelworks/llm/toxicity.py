@@ -49,7 +49,7 @@ class ToxicityModel:
     ids: KnownWords
     weights: dict[str, np.ndarray]
 
-    def window_logits(self, hashes: np.ndarray, sizes: np.ndarray, block: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+    def window_logits(self, hashes: np.ndarray, sizes: np.ndarray, block: int = 1024) -> tuple[np.ndarray, np.ndarray]:
         """Logit of every window, and its text. Windows without a known feature differ in length alone, so one of each length is run."""
         starts, text = windows(sizes)
         ids = self.ids(hashes)
@@ -59,12 +59,13 @@ class ToxicityModel:
         kind = np.where(known[ends] > known[starts], WINDOW + 1 + np.arange(len(starts)), ends - starts)
         _, chosen, same = np.unique(kind, return_index=True, return_inverse=True)
         starts, upto, logits = starts[chosen], upto[chosen], np.empty(len(chosen), np.float32)
-        x = np.concatenate([gru.inputs(self.weights, ids), np.zeros((1, 2 * gru.EMBEDDED), np.float32)])
-        per_word = gru.gates(self.weights, x)
+        ids = np.concatenate([ids, np.zeros_like(ids[:1], shape=(1, hashes.shape[1]))])
         for at in range(0, len(starts), block):
             places = starts[at : at + block, None] + np.arange(WINDOW)
             inside = places < upto[at : at + block, None]
-            logits[at : at + block], _ = gru.run(self.weights, per_word, np.where(inside, places, len(hashes)), inside)
+            words = gru.inputs(self.weights, ids[np.where(inside, places, len(hashes))])
+            per_word = gru.gates(self.weights, words).reshape(inside.size, 2, -1)
+            logits[at : at + block], _ = gru.run(self.weights, per_word, np.arange(inside.size).reshape(inside.shape), inside)
         return logits[same], text
 
     def scores(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -76,22 +77,26 @@ class ToxicityModel:
 
 def telling_features(hashes: np.ndarray, text: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray:
     """Features that texts of one label hold more often than chance, the most telling first."""
-    order = np.lexsort((text, hashes))
-    h, t = hashes[order], text[order]
-    first = np.concatenate([[True], (h[1:] != h[:-1]) | (t[1:] != t[:-1])])
-    values, number = np.unique(h[first], return_inverse=True)
-    held, bad = np.bincount(number), np.bincount(number, weights=toxic[t[first]])
-    share = toxic.mean()
-    excess = (bad - held * share) ** 2 / (held * share * (1 - share) + 1e-9)
-    chosen = np.flatnonzero((excess > 15) & (held >= 4))
-    return values[chosen[np.argsort(-excess[chosen], kind="stable")][:most]]
+    share, found = toxic.mean(), []
+    for column in hashes.T:  # one kind of feature at a time, to save memory
+        order = np.lexsort((text, column))
+        h, t = column[order], text[order]
+        first = np.concatenate([[True], (h[1:] != h[:-1]) | (t[1:] != t[:-1])])
+        values, number = np.unique(h[first], return_inverse=True)
+        held, bad = np.bincount(number), np.bincount(number, weights=toxic[t[first]])
+        excess = (bad - held * share) ** 2 / (held * share * (1 - share) + 1e-9)
+        chosen = (excess > 15) & (held >= 4)
+        found.append((values[chosen], excess[chosen]))
+    values, excess = map(np.concatenate, zip(*found, strict=True))
+    ranked = values[np.argsort(-excess, kind="stable")]
+    return ranked[np.sort(np.unique(ranked, return_index=True)[1])][:most]
 
 
 def fit(hashes: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, epochs: int = 8, most_features: int = 20_000, clean_weight: float = 3.0, seed: int = 7) -> ToxicityModel:
     """The network trained on texts given by their word features; ``toxic`` holds 0 or 1 for each."""
     rng = np.random.default_rng(seed)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    known = telling_features(hashes.ravel(), np.repeat(text, hashes.shape[1]), toxic, most_features)
+    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    known = telling_features(hashes, text, toxic, most_features)
     model = ToxicityModel(KnownWords(known), gru.new_weights(len(known) + 1, rng))
     ids = np.concatenate([model.ids(hashes), np.zeros((1, hashes.shape[1]), np.int32)])
     starts, owner = windows(sizes)
@@ -144,8 +149,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     toxic = found.column("toxic").to_numpy()
     if len(set(toxic)) < 2:
         return None
-    words = [np.frombuffer(x.as_buffer(), np.uint64).reshape(-1, 1 + len(PREFIXES)) for x in found.column("words")]
-    return fit(np.concatenate(words), np.fromiter(map(len, words), np.int64, len(words)), toxic)
+    words = found.column("words").combine_chunks()
+    hashes, bounds = np.frombuffer(words.buffers()[2], np.uint64), np.frombuffer(words.buffers()[1], np.int32)[: len(words) + 1]
+    width = 1 + len(PREFIXES)
+    return fit(hashes.reshape(-1, width), np.diff(bounds).astype(np.int64) // (8 * width), toxic)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
