@@ -154,7 +154,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
             ending = (hashes >> np.uint64(64 - ENDING_BITS)).astype(np.int64)
             endings = np.bincount((owner * ENDINGS + ending)[~own], minlength=len(sizes) * ENDINGS).astype(np.uint32).reshape(-1, ENDINGS)
             texts = {
-                "part": pa.array(np.full(len(sizes), block % groups, np.int32)),
+                "part": pa.array(((block + np.arange(len(sizes))) % groups).astype(np.int32)),
                 "block": pa.array(np.full(len(sizes), block)),
                 "texts": pa.array([np.uint32(i).tobytes() for i in range(len(sizes))], pa.binary()),
                 "doc_id": batch.column("doc_id"),
