@@ -8,7 +8,9 @@ one once, and their counts are appended for later runs.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,8 @@ def single_spaces(text: Column) -> Column:
 
 
 def load(tokenizer: str) -> Tokenizer:
-    """The tokenizer without truncation and padding."""
+    """The tokenizer without truncation and padding, on one thread: tasks already fill the cores."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     loaded = Tokenizer.from_str(tokenizer)
     loaded.no_truncation()
     loaded.no_padding()
@@ -78,6 +81,12 @@ class WholeCounter:
         return np.fromiter(map(len, encoded), np.int64, len(texts))
 
 
+@lru_cache(maxsize=1)
+def counter(tokenizer: str, drops_white_space: bool) -> SplitCounter | WholeCounter:
+    """One counter for all tasks of a Python worker."""
+    return SplitCounter(tokenizer) if drops_white_space else WholeCounter(tokenizer)
+
+
 def count_tokens(
     docs: DataFrame,
     tokenizer_path: str,
@@ -102,7 +111,6 @@ def count_tokens(
         tokenizer = file.read()
     version = hashlib.sha256(tokenizer.encode()).hexdigest()
     source = spark.sparkContext.broadcast(tokenizer)
-    counter = SplitCounter if drops_white_space else WholeCounter
     normalise = normalise or (single_spaces if drops_white_space else lambda text: text)
 
     text = F.coalesce(docs[text_column], F.lit(""))
@@ -116,7 +124,7 @@ def count_tokens(
         wanted = wanted.join(known, "digest", "left_anti")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = counter(source.value)
+        texts = counter(source.value, drops_white_space)
         for batch in slices(batches, "text", slice_bytes):
             counts = texts.count(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
