@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ from parcelworks.sources.tables import Lakehouse, append_table, refresh_table, t
 from parcelworks.streaming import gold as gold_streams
 from parcelworks.streaming import latest as latest_stream
 from parcelworks.streaming import valuations as incremental
-from parcelworks.streaming.runner import await_all, shuffle_partitions, start_foreach_batch
+from parcelworks.streaming.runner import await_all, shuffle_partitions, start_to_table
 from parcelworks.streaming.silver import bronze_stream, start_silver
 
 RUN_CLOCK = batch.RUN_CLOCK
@@ -113,22 +114,16 @@ def stream_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_stream_scan(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Rows a table stream delivers on its second run: those appended since the first."""
-    captured: dict[str, int] = {"run": 0}
-    holder: dict[str, str] = {}
+    runs = count()
+    target = TableSpec("stream_scan_capture")
 
     def scan(lake: Lakehouse) -> None:
-        target = holder.setdefault("table", lake.table("stream_scan_capture"))
-        run = captured["run"]
-
-        def keep(batch_df: DataFrame, _batch_id: int) -> None:
-            append_table(batch_df.withColumn("_run", F.lit(run)), target)
+        # The file sink's log takes each micro-batch once, also when it is retried.
+        rows = bronze_stream(lake).withColumn("_run", F.lit(next(runs)))
+        await_all([start_to_table(rows, lake.table(target), lake.checkpoint("scan"), target)])
 
-        q = start_foreach_batch(bronze_stream(lake), lake.checkpoint("scan"), keep)
-        await_all([q])
-        captured["run"] += 1
-
-    _replay(spark, data_dir, [scan], cutoff=cutoff, empty_runs=0)
-    return spark.table(holder["table"]).filter(F.col("_run") == 1).select(*BRONZE_COLUMNS)
+    lake = _replay(spark, data_dir, [scan], cutoff=cutoff, empty_runs=0)
+    return spark.table(lake.table(target)).filter(F.col("_run") == 1).select(*BRONZE_COLUMNS)
 
 
 def stream_dedup_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,10 +276,9 @@ def _gold_lake(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> La
 
 
 def table_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """property_docs stored as a catalog table and read back whole by its qualified name."""
-    lake = Lakehouse.create(spark)
-    name = lake.table("property_docs")
-    append_table(batch.property_docs(spark, data_dir), name)
+    """property_docs declared as a catalog table where it lies, and read whole by its qualified name."""
+    name = Lakehouse.create(spark).table("property_docs")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{data_dir.rstrip('/')}/property_docs.parquet'")
     return spark.table(name)
 
 

@@ -20,6 +20,7 @@ ignored and a value of the wrong type nulls only that field.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelworks.model import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, LANDED_AT, SOURCE_FILE
+from parcelworks.sources.tables import UNLIMITED_FILE_AGE
 
 # Ship this module's vectorised helpers to Python workers by value, so
 # executors need no installed copy of the package.
@@ -37,7 +39,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Options that make the file stream read each path once, in its first version:
 # a rewrite in place keeps its path and is never read again, as long as the
 # path stays in the source's seen-file log (kept for maxFileAge).
-STREAM_MAX_FILE_AGE = "3650d"
 
 
 # ---------------------------------------------------------------- files ---
@@ -90,7 +91,7 @@ def json_document_stream(
     path: str,
     schema: T.StructType = DOCUMENT_SCHEMA,
     multi_line: bool = True,
-    max_file_age: str = STREAM_MAX_FILE_AGE,
+    max_file_age: str = UNLIMITED_FILE_AGE,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of the JSON files landing under ``path``.
@@ -141,13 +142,8 @@ def _null_document() -> Column:
 def decode_documents(files: DataFrame, content: str = "content", keep: tuple[str, ...] = ()) -> DataFrame:
     """Documents decoded from whole multi-line file texts, with the file reader's outcome."""
     text = F.col(content)
-    parsed = F.from_json(text, T.ArrayType(DOCUMENT_SCHEMA))
-    docs = (
-        F.when(_blank(text), F.array().cast(T.ArrayType(DOCUMENT_SCHEMA)))
-        .when(parsed.isNull(), F.array(_null_document()))
-        .otherwise(parsed)
-    )
-    return files.select(*keep, F.explode(docs).alias("_doc")).select(
+    docs = F.coalesce(F.from_json(text, T.ArrayType(DOCUMENT_SCHEMA)), F.array(_null_document()))
+    return files.filter(~F.coalesce(_blank(text), F.lit(False))).select(*keep, F.explode(docs).alias("_doc")).select(
         *keep, *[F.col("_doc").getField(c).alias(c) for c in DOCUMENT_COLUMNS]
     )
 
@@ -155,9 +151,10 @@ def decode_documents(files: DataFrame, content: str = "content", keep: tuple[str
 def decode_json_lines(files: DataFrame, content: str = "content", keep: tuple[str, ...] = ()) -> DataFrame:
     """Documents decoded from JSON Lines texts: one per non-blank line; a bad line gives a null document."""
     lines = files.select(*keep, F.explode(F.split(F.col(content), r"\r?\n")).alias("_line"))
-    parsed = F.from_json(F.col("_line"), DOCUMENT_SCHEMA)
-    return lines.filter(~_blank(F.col("_line"))).select(
-        *keep, *[parsed.getField(c).alias(c) for c in DOCUMENT_COLUMNS]
+    # Exploding an array of one keeps the optimiser from parsing the line once per column.
+    parsed = F.array(F.from_json(F.col("_line"), DOCUMENT_SCHEMA))
+    return lines.filter(~_blank(F.col("_line"))).select(*keep, F.explode(parsed).alias("_doc")).select(
+        *keep, *[F.col("_doc").getField(c).alias(c) for c in DOCUMENT_COLUMNS]
     )
 
 
@@ -172,7 +169,48 @@ def _reject_constant(name: str) -> None:
 
 def strict_decoder() -> json.JSONDecoder:
     """A decoder that accepts RFC 8259 JSON only (no NaN or Infinity)."""
-    return json.JSONDecoder(parse_constant=_reject_constant)
+    return json.JSONDecoder(parse_constant=_reject_constant, parse_int=str, parse_float=str)
+
+
+_TOKEN = re.compile(
+    r'[ \t\r\n]*(?:([{}\[\],:])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")'
+    r"|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|true|false|null))"
+)
+
+
+def end_of_json_value(text: str, pos: int) -> int:
+    """Where the JSON value at ``pos`` ends, however deeply it nests; ValueError if there is none."""
+    closers: list[str] = []
+    # What may come next: a value, a key, or what follows a value; "first" also allows an empty container.
+    expected = "value"
+    while True:
+        token = _TOKEN.match(text, pos)
+        if token is None:
+            raise ValueError(f"not JSON at {pos}")
+        pos = token.end()
+        mark, string, _ = token.groups()
+        if closers and mark == closers[-1] and expected in ("after", "first value", "first key"):
+            closers.pop()
+            expected = "after"
+        elif expected in ("value", "first value") and mark in ("{", "["):
+            closers.append("}" if mark == "{" else "]")
+            expected = "first key" if mark == "{" else "first value"
+            continue
+        elif expected in ("value", "first value") and mark is None:
+            expected = "after"
+        elif expected in ("key", "first key") and string is not None:
+            colon = _TOKEN.match(text, pos)
+            if colon is None or colon.group(1) != ":":
+                raise ValueError(f"not JSON at {pos}")
+            pos, expected = colon.end(), "value"
+            continue
+        elif expected == "after" and mark == "," and closers:
+            expected = "key" if closers[-1] == "}" else "value"
+            continue
+        else:
+            raise ValueError(f"not JSON at {pos}")
+        if not closers:
+            return pos
 
 
 def classify_json_text(text: str | None, decoder: json.JSONDecoder | None = None) -> str | None:
@@ -193,7 +231,10 @@ def classify_json_text(text: str | None, decoder: json.JSONDecoder | None = None
     values = []
     try:
         while pos < end:
-            value, pos = decoder.raw_decode(text, pos)
+            try:
+                value, pos = decoder.raw_decode(text, pos)
+            except RecursionError:  # nested too deeply for the decoder
+                value, pos = text, end_of_json_value(text, pos)
             values.append(value)
             while pos < end and text[pos] in _JSON_WS:
                 pos += 1

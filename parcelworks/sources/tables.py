@@ -15,11 +15,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from parcelworks.model import TableSpec
 
 TABLE_FORMAT = "parquet"
 
+#: File and table streams drop files that are older than the newest by more than
+#: their ``maxFileAge``. Copies and restores keep old dates, so no file may expire.
+UNLIMITED_FILE_AGE = "36500d"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for tables and checkpoints (``spark.checkpoint.dir``).
@@ -100,6 +105,11 @@ class Lakehouse:
         """Checkpoint folder of one streaming output."""
         return f"{self.root}/_checkpoints/{name}"
 
+    def stream_reader(self) -> DataStreamReader:
+        """A reader for file and table streams: micro-batches of bounded size, no file too old."""
+        reader = self.spark.readStream.option("maxFileAge", UNLIMITED_FILE_AGE)
+        return reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+
     def folder(self, name: str) -> str:
         """A data folder under the deployment root (landing zones and the like)."""
         return f"{self.root}/{name}"

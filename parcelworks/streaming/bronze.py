@@ -27,7 +27,7 @@ def start_json_ingest(lake: Lakehouse, landing: str, multi_line: bool = True) ->
 
 def bronze_row_stream(lake: Lakehouse, landing: str) -> DataFrame:
     """Stream of already decoded bronze rows (Parquet files of the 19 bronze columns) landing under ``landing``."""
-    reader = lake.spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", lake.max_files_per_trigger)
+    reader = lake.stream_reader().schema(BRONZE_SCHEMA)
     return reader.parquet(landing).select(*BRONZE_COLUMNS)
 
 

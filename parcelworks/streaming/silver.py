@@ -24,7 +24,7 @@ AsOf = str | _dt.datetime | Column | None
 
 def bronze_stream(lake: Lakehouse) -> DataFrame:
     """The rows appended to bronze since the previous run of the reading stream."""
-    return lake.spark.readStream.option("maxFilesPerTrigger", lake.max_files_per_trigger).table(lake.table(BRONZE))
+    return lake.stream_reader().table(lake.table(BRONZE))
 
 
 def fact_stream(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:

@@ -252,7 +252,7 @@ def finish(borough_parts: DataFrame) -> DataFrame:
 
 def silver_rows(lake: Lakehouse) -> DataFrame:
     """New fact and version rows of the silver tables, reduced to what the valuation needs."""
-    reader = lake.spark.readStream.option("maxFilesPerTrigger", lake.max_files_per_trigger)
+    reader = lake.stream_reader()
     facts = reader.table(lake.table(FACTS)).select(
         F.lit("fact").alias("kind"),
         "property_id",

@@ -81,7 +81,12 @@ def test_json_lines_one_document_per_line(spark):
         ('{"a": 1}', None),
         ('[{"a": 1}, {"b": 2}]', None),
         ("42", None),
+        ("1" * 6000, None),
+        ("[" * 200_000 + "]" * 200_000, None),
+        ('{"a":' * 200_000 + "1" + "}" * 200_000 + " 7", "several_values"),
+        ("[" * 200_000 + "]" * 199_999, "not_json"),
     ],
+    ids=lambda x: str(x)[:20],
 )
 def test_classify_json_text(text, problem):
     assert json_docs.classify_json_text(text) == problem
@@ -115,3 +120,14 @@ def test_json_lines_text_decoding_equals_line_reader(spark):
         fh.write(text)
     files = spark.createDataFrame([("batch.jsonl", text)], "file_path string, content string")
     assert _rows(json_docs.decode_json_lines(files)) == _rows(json_docs.read_json_lines(spark, root))
+
+
+@pytest.mark.parametrize("text", ["{}", "[]", '{"a": [1, {"b": null}], "c": "x\\n"}', "-1.5e3", "[[], {}, true]"])
+def test_end_of_json_value_finds_whole_values(text):
+    assert json_docs.end_of_json_value(text + " 1", 0) == len(text)
+
+
+@pytest.mark.parametrize("text", ["", "{", "[1,]", '{"a" 1}', '{"a": 1,}', "[1 2]", "{1: 2}", "]", "[}", ","])
+def test_end_of_json_value_refuses_other_text(text):
+    with pytest.raises(ValueError):
+        json_docs.end_of_json_value(text, 0)

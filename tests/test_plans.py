@@ -49,3 +49,9 @@ def test_fact_branch_reads_only_needed_columns(spark):
     plan = _plan(batch.silver_facts(spark, data_dir("sf0.001")))
     schemas = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema")]
     assert schemas and all("address" not in line and "market_trends" not in line for line in schemas)
+
+
+@pytest.mark.parametrize("name", ["json_lines_read", "json_schema_read"])
+def test_json_is_parsed_once(spark, name):
+    plan = getattr(batch, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import time
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from parcelworks.model import BRONZE, DIMENSION, FACTS, QUARANTINE, QUARANTINE_C
 from parcelworks.operators import curate, marts
 from parcelworks.plans import refresh, replay
 from parcelworks.sources.tables import Lakehouse
+from parcelworks.streaming import bronze as bronze_streams
 from parcelworks.streaming import gold as gold_streams
 from parcelworks.streaming import latest as latest_stream
 from parcelworks.streaming.runner import await_all
@@ -148,3 +150,29 @@ def test_flatten_and_validate_as_a_stream_equals_batch(spark):
     target = lake.table("flat_checked")
     await_all([start_to_table(stream, target, lake.checkpoint("flat_checked"))])
     assert _bag(spark.table(target)) == _bag(curate.flatten_and_validate(bronze, CLOCK))
+
+
+def test_files_with_old_dates_still_arrive_once(spark):
+    """A copy or restore keeps old file dates; such files are new all the same."""
+    lake, landing = Lakehouse.create(spark), tempfile.mkdtemp(prefix="landing-")
+    day = 24 * 3600
+    for name, age in (("now", 0), ("days", 8 * day), ("years", 20 * 365 * day)):
+        path = os.path.join(landing, f"{name}.json")
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(f'[{{"property_id": "{name}"}}]')
+        os.utime(path, (time.time() - age,) * 2)
+        await_all([bronze_streams.start_json_ingest(lake, landing)])
+    await_all([bronze_streams.start_json_ingest(lake, landing)])
+    assert sorted(r["property_id"] for r in spark.table(lake.table(BRONZE)).collect()) == ["days", "now", "years"]
+
+
+def test_decoded_files_with_old_dates_still_arrive_once(spark):
+    lake, landing = Lakehouse.create(spark), tempfile.mkdtemp(prefix="landing-")
+    for age in (0, 8, 7300):
+        rows = _bronze(spark).limit(1).coalesce(1).withColumn("property_id", F.lit(str(age)))
+        before = set(os.listdir(landing))
+        rows.write.mode("append").parquet(landing)
+        for name in set(os.listdir(landing)) - before:
+            os.utime(os.path.join(landing, name), (time.time() - age * 24 * 3600,) * 2)
+        await_all([bronze_streams.start_row_ingest(lake, landing)])
+    assert sorted(r["property_id"] for r in spark.table(lake.table(BRONZE)).collect()) == ["0", "7300", "8"]
