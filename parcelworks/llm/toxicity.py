@@ -49,28 +49,33 @@ class ToxicityModel:
     ids: KnownWords
     weights: dict[str, np.ndarray]
 
-    def window_logits(self, hashes: np.ndarray, sizes: np.ndarray, block: int = 1024) -> tuple[np.ndarray, np.ndarray]:
-        """Logit of every window, and its text. Windows without a known feature differ in length alone, so one of each length is run."""
+    def feature_ids(self, hashes: np.ndarray, block: int = 1 << 16) -> np.ndarray:
+        """Numbers of the features of every word, and a row of zeros for padding."""
+        ids = np.zeros((len(hashes) + 1, hashes.shape[1]), np.int32)
+        for at in range(0, len(hashes), block):  # in blocks, to save memory
+            ids[at : min(at + block, len(hashes))] = self.ids(hashes[at : at + block])
+        return ids
+
+    def window_logits(self, ids: np.ndarray, sizes: np.ndarray, block: int = 1024) -> tuple[np.ndarray, np.ndarray]:
+        """Logit of every window, and its text. ``ids`` ends with a row for padding. Windows without a known feature differ in length alone, so one of each length is run."""
         starts, text = windows(sizes)
-        ids = self.ids(hashes)
         upto = np.cumsum(sizes)[text]
         known = np.concatenate([[0], np.cumsum(ids.any(axis=1))])
         ends = np.minimum(starts + WINDOW, upto)
         kind = np.where(known[ends] > known[starts], WINDOW + 1 + np.arange(len(starts)), ends - starts)
         _, chosen, same = np.unique(kind, return_index=True, return_inverse=True)
         starts, upto, logits = starts[chosen], upto[chosen], np.empty(len(chosen), np.float32)
-        ids = np.concatenate([ids, np.zeros_like(ids[:1], shape=(1, hashes.shape[1]))])
         for at in range(0, len(starts), block):
             places = starts[at : at + block, None] + np.arange(WINDOW)
             inside = places < upto[at : at + block, None]
-            words = gru.inputs(self.weights, ids[np.where(inside, places, len(hashes))])
+            words = gru.inputs(self.weights, ids[np.where(inside, places, -1)])
             per_word = gru.gates(self.weights, words).reshape(inside.size, 2, -1)
             logits[at : at + block], _ = gru.run(self.weights, per_word, np.arange(inside.size).reshape(inside.shape), inside)
         return logits[same], text
 
     def scores(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """From 0 to 1 for each text: its most toxic window."""
-        logits, text = self.window_logits(hashes, sizes)
+        logits, text = self.window_logits(self.feature_ids(hashes), sizes)
         highest = np.maximum.reduceat(logits, np.searchsorted(text, np.arange(len(sizes)))) if len(sizes) else logits
         return 1 / (1 + np.exp(-highest.astype(float)))
 
@@ -98,14 +103,14 @@ def fit(hashes: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, epochs: int =
     text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     known = telling_features(hashes, text, toxic, most_features)
     model = ToxicityModel(KnownWords(known), gru.new_weights(len(known) + 1, rng))
-    ids = np.concatenate([model.ids(hashes), np.zeros((1, hashes.shape[1]), np.int32)])
+    ids = model.feature_ids(hashes)
     starts, owner = windows(sizes)
     upto, adam = np.cumsum(sizes)[owner], gru.Adam()
     for epoch in range(epochs):
         if epoch < 2:
             chosen = rng.permutation(len(starts))[: 3 * len(sizes)]
         else:
-            logits, _ = model.window_logits(hashes, sizes)
+            logits, _ = model.window_logits(ids, sizes)
             order = np.lexsort((logits, owner))
             chosen = rng.permutation(order[np.append(np.flatnonzero(np.diff(owner[order])), len(order) - 1)])
         for at in range(0, len(chosen), 128):
@@ -113,7 +118,7 @@ def fit(hashes: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, epochs: int =
             places = starts[part, None] + np.arange(WINDOW)
             inside = places < upto[part, None]
             target = toxic[owner[part]].astype(np.float32)
-            adam.step(model.weights, gru.gradients(model.weights, ids[np.where(inside, places, len(hashes))], inside, target, np.where(target, 1, clean_weight)))
+            adam.step(model.weights, gru.gradients(model.weights, ids[np.where(inside, places, -1)], inside, target, np.where(target, 1, clean_weight)))
     return model
 
 
@@ -150,6 +155,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     if len(set(toxic)) < 2:
         return None
     words = found.column("words").combine_chunks()
+    del found
     hashes, bounds = np.frombuffer(words.buffers()[2], np.uint64), np.frombuffer(words.buffers()[1], np.int32)[: len(words) + 1]
     width = 1 + len(PREFIXES)
     return fit(hashes.reshape(-1, width), np.diff(bounds).astype(np.int64) // (8 * width), toxic)
