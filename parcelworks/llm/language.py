@@ -63,16 +63,23 @@ class LanguageModel:
         return held @ self.weights / np.sqrt(np.maximum(1, held.sum(axis=1, keepdims=True)))
 
 
-def fit(flags: np.ndarray, languages: list[str], landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
+def unit_vectors(packed: np.ndarray) -> np.ndarray:
+    """Flags of n-grams, eight to a byte, as one vector of length 1 for each text."""
+    held = np.unpackbits(packed, axis=1).astype(np.float32)
+    held /= np.sqrt(np.maximum(1, held.sum(axis=1, keepdims=True)))
+    return held
+
+
+def fit(packed: np.ndarray, languages: list[str], landmarks: int = 256, ridge: float = 1e-3) -> LanguageModel:
     """Kernel ridge regression of each language against the rest, on ``landmarks`` of the given texts."""
     names = sorted(set(languages))
-    held = flags.astype(np.float32)
-    held /= np.sqrt(np.maximum(1, held.sum(axis=1, keepdims=True)))
-    chosen = held[np.linspace(0, len(held) - 1, min(landmarks, len(held))).astype(int)]
+    chosen = unit_vectors(packed[np.linspace(0, len(packed) - 1, min(landmarks, len(packed))).astype(int)])
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(float))
     large = values > 1e-6 * values[-1]
     whitening = vectors[:, large] / np.sqrt(values[large])
-    features = (held @ chosen.T) @ whitening
+    # In blocks, to save memory: only the packed flags of all texts are held at once.
+    kernel = np.concatenate([unit_vectors(packed[at : at + BLOCK]) @ chosen.T for at in range(0, len(packed), BLOCK)])
+    features = kernel @ whitening
     targets = np.array([[float(x == name) for name in names] for x in languages])
     # Every language weighs the same, however many texts it has.
     balance = (1 / targets.sum(axis=0))[targets.argmax(axis=1)][:, None]
@@ -106,8 +113,8 @@ def learn_languages(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
     found = sorted((r["doc_id"], r["lang"], bytes(r["flags"])) for r in sample.dropDuplicates(["doc_id", "lang"]).collect())
     if not found:
         return None
-    flags = np.unpackbits(np.frombuffer(b"".join(x[2] for x in found), np.uint8).reshape(len(found), -1), axis=1)
-    return fit(flags, [x[1] for x in found])
+    packed = np.frombuffer(b"".join(x[2] for x in found), np.uint8).reshape(len(found), -1)
+    return fit(packed, [x[1] for x in found])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelworks.llm import gru
-from parcelworks.llm.storage import even_sample
+from parcelworks.llm.storage import even_sample, stored
 from parcelworks.llm.words import PUNCTUATION, KnownWords, slices, utf8, word_bounds, word_hashes
 
 WINDOW, STRIDE = 64, 32
@@ -80,30 +81,35 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-highest.astype(float)))
 
 
-def telling_features(hashes: np.ndarray, text: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray:
-    """Features that texts of one label hold more often than chance, the most telling first."""
-    share, found = toxic.mean(), []
-    for column in hashes.T:  # one kind of feature at a time, to save memory
-        order = np.lexsort((text, column))
-        h, t = column[order], text[order]
-        first = np.concatenate([[True], (h[1:] != h[:-1]) | (t[1:] != t[:-1])])
-        values, number = np.unique(h[first], return_inverse=True)
-        held, bad = np.bincount(number), np.bincount(number, weights=toxic[t[first]])
-        excess = (bad - held * share) ** 2 / (held * share * (1 - share) + 1e-9)
-        chosen = (excess > 15) & (held >= 4)
-        found.append((values[chosen], excess[chosen]))
-    values, excess = map(np.concatenate, zip(*found, strict=True))
-    ranked = values[np.argsort(-excess, kind="stable")]
-    return ranked[np.sort(np.unique(ranked, return_index=True)[1])][:most]
-
-
-def fit(hashes: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, epochs: int = 8, most_features: int = 20_000, clean_weight: float = 3.0, seed: int = 7) -> ToxicityModel:
-    """The network trained on texts given by their word features; ``toxic`` holds 0 or 1 for each."""
+def telling_features(texts: DataFrame, most: int) -> np.ndarray:
+    """Features that texts of one label hold more often than chance, the most telling first.
+
+    ``texts`` has ``toxic`` and the feature hashes of its ``words`` for each text; both labels occur.
+    """
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for toxic, words in zip(batch.column("toxic").to_pylist(), batch.column("words"), strict=True):
+                for kind, column in enumerate(np.frombuffer(words.as_py(), np.int64).reshape(-1, 1 + len(PREFIXES)).T):
+                    features = np.unique(column)
+                    same = [pa.array(np.full(len(features), x, np.int32)) for x in (kind, toxic)]
+                    yield pa.RecordBatch.from_arrays([pa.array(features), *same], ["feature", "kind", "toxic"])
+
+    share = texts.agg(F.avg("toxic")).first()[0]
+    counts = texts.select("toxic", "words").mapInArrow(held, "feature long, kind int, toxic int")
+    counts = counts.groupBy("feature", "kind").agg(F.count("toxic").alias("texts"), F.sum("toxic").alias("bad")).filter("texts >= 4")
+    expected = F.col("texts") * share
+    excess = (F.col("bad") - expected) ** 2 / (expected * (1 - share))
+    # A short word is also its own leading part; what tells more counts.
+    telling = counts.withColumn("excess", excess).filter("excess > 15").groupBy("feature").agg(F.max("excess").alias("excess"))
+    ranked = telling.orderBy(F.desc("excess"), "feature").limit(most)
+    return ranked.select("feature").toArrow().column("feature").to_numpy().view(np.uint64)
+
+
+def fit(known: np.ndarray, ids: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, epochs: int = 8, clean_weight: float = 3.0, seed: int = 7) -> ToxicityModel:
+    """The network trained on texts given by the feature numbers of their words and a row of zeros; ``toxic`` holds 0 or 1 for each."""
     rng = np.random.default_rng(seed)
-    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    known = telling_features(hashes, text, toxic, most_features)
     model = ToxicityModel(KnownWords(known), gru.new_weights(len(known) + 1, rng))
-    ids = model.feature_ids(hashes)
     starts, owner = windows(sizes)
     upto, adam = np.cumsum(sizes)[owner], gru.Adam()
     for epoch in range(epochs):
@@ -122,12 +128,14 @@ def fit(hashes: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, epochs: int =
     return model
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", texts_per_label: int = 2000, words_per_text: int = 1024) -> ToxicityModel | None:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", texts_per_label: int = 2000, words_per_text: int = 1024, most_features: int = 20_000) -> ToxicityModel | None:
     """A model of ``labels`` (0 or 1 per document id); None unless both labels occur.
 
     It is fitted on at most ``texts_per_label`` texts of each label, chosen by
     a hash of their id, and of each on at most ``words_per_text`` words, taken
-    in windows spread evenly over the whole text.
+    in windows spread evenly over the whole text. The network knows at most
+    ``most_features`` features (below 65,536), chosen by counts that Spark
+    takes; the driver gets their numbers only.
     """
     rows = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
     marked = labels.select(labels[id_column].alias("doc_id"), labels[label_column].cast("int").alias("toxic"))
@@ -149,16 +157,25 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     # The sample has at most 2 * texts_per_label rows, so it is small enough to send everywhere.
     texts = rows.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = texts.mapInArrow(read, f"doc_id {kind}, toxic int, words binary").dropDuplicates(["doc_id", "toxic"]).toArrow()
-    found = found.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    toxic = found.column("toxic").to_numpy()
-    if len(set(toxic)) < 2:
+    words = texts.mapInArrow(read, f"doc_id {kind}, toxic int, words binary").dropDuplicates(["doc_id", "toxic"])
+    words = stored(words, "toxicity-words")
+    if words.select("toxic").distinct().count() < 2:
         return None
-    words = found.column("words").combine_chunks()
-    del found
-    hashes, bounds = np.frombuffer(words.buffers()[2], np.uint64), np.frombuffer(words.buffers()[1], np.int32)[: len(words) + 1]
+    features = telling_features(words, most_features)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownWords(features)
+        for batch in batches:
+            ids = [known(np.frombuffer(x.as_py(), np.uint64)).astype(np.uint16).tobytes() for x in batch.column("words")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(ids, pa.binary())], ["doc_id", "toxic", "ids"])
+
+    found = words.mapInArrow(number, f"doc_id {kind}, toxic int, ids binary").toArrow()
+    found = found.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     width = 1 + len(PREFIXES)
-    return fit(hashes.reshape(-1, width), np.diff(bounds).astype(np.int64) // (8 * width), toxic)
+    sizes = pc.binary_length(found.column("ids")).to_numpy().astype(np.int64) // (2 * width)
+    padding = bytes(2 * width)
+    ids = np.frombuffer(b"".join([*(x.as_py() for x in found.column("ids")), padding]), np.uint16).reshape(-1, width)
+    return fit(features, ids, sizes, found.column("toxic").to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
