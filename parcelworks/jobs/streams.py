@@ -232,15 +232,8 @@ def _stream_step(start: Callable[[Lakehouse], object]) -> Step:
 
 def streaming_gold_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borough valuations maintained incrementally by a stream over the silver tables."""
-    buckets = state_partitions(spark)
-    lake = _replay(
-        spark,
-        data_dir,
-        [
-            _silver_step((FACTS.name, DIMENSION.name)),
-            _stream_step(lambda lk: incremental.start_incremental_valuations(lk, buckets=buckets)),
-        ],
-    )
+    steps = [_silver_step((FACTS.name, DIMENSION.name)), _stream_step(incremental.start_incremental_valuations)]
+    lake = _replay(spark, data_dir, steps)
     return spark.table(lake.table(VALUATIONS))
 
 

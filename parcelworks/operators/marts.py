@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from parcelworks.functions.rounding import MeanParts, exact_mean, round2
 from parcelworks.model import FACT_COLUMNS, GROUP_KEY, PROPERTY_COLUMNS
 
-_PRICE = MeanParts("_price_sum", "_price_n", "_price_exact_n", "_price_fsum")
-_PER_SQM = MeanParts("_sqm_sum", "_sqm_n", "_sqm_exact_n", "_sqm_fsum")
+_PRICE = MeanParts("_price")
+_PER_SQM = MeanParts("_sqm")
 
 
 def fact_dim_join(facts: DataFrame, dims: DataFrame) -> DataFrame:

@@ -70,10 +70,9 @@ def refresh_gold_incrementally(lake: Lakehouse, as_of: AsOf = None, state_partit
     Valuations are maintained from the silver tables' streams and trends by a
     stateful aggregation over the bronze stream; both end equal to a rebuild.
     """
-    buckets = state_partitions or lake.spark.sparkContext.defaultParallelism
     with shuffle_partitions(lake.spark, state_partitions):
         queries = [
-            valuations.start_incremental_valuations(lake, buckets=buckets),
+            valuations.start_incremental_valuations(lake),
             gold_streams.start_trends(lake, as_of),
         ]
     await_all(queries)

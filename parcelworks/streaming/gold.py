@@ -25,9 +25,9 @@ from parcelworks.streaming.silver import bronze_stream, dimension_stream, quaran
 
 AsOf = str | _dt.datetime | Column | None
 
-_INCOME = MeanParts("_inc_sum", "_inc_n", "_inc_exact_n", "_inc_fsum")
-_DENSITY = MeanParts("_den_sum", "_den_n", "_den_exact_n", "_den_fsum")
-_CRIME = MeanParts("_cr_sum", "_cr_n", "_cr_exact_n", "_cr_fsum")
+_INCOME = MeanParts("_inc")
+_DENSITY = MeanParts("_den")
+_CRIME = MeanParts("_cr")
 
 
 def trend_parts(dims: DataFrame) -> DataFrame:

@@ -2,243 +2,92 @@
 
 The valuation of borough b is a sum over properties p of ``n(p, b) * S(p)``:
 ``S(p)`` are the mergeable parts (exact decimal sums and counts) of p's sale
-facts and ``n(p, b)`` is the number of p's dimension versions in b. Both are
-kept in tables keyed by property and split into hash buckets of the key:
+facts and ``n(p, b)`` is the number of p's dimension versions in b. Three
+tables hold what each micro-batch added, in a partition of its own:
 
-* ``gold_fact_parts``: one row per property with ``S(p)``;
-* ``gold_version_counts``: one row per (property, borough) with ``n(p, b)``;
-* ``gold_valuation_parts``: one row per borough with the summed parts.
+* ``gold_fact_parts``: per property, what the batch adds to ``S(p)``;
+* ``gold_version_counts``: per (property, borough), what it adds to ``n(p, b)``;
+* ``gold_valuation_parts``: per borough, what it adds to the sum.
 
-A micro-batch of new facts and new versions touches a set of properties. Only
-the buckets holding them are read and rewritten; the borough parts change by
-the new contribution of those properties minus their old one, and the
-summary table is rewritten from the borough parts. Every state row keeps the
-values it had before the last batch that changed it and that batch's id, so
-a batch retried after a failure starts again from the same values and writes
-the same result. No step forms fact-version pairs or gathers a hot key.
+State is the sum over partitions and nothing is ever rewritten in place. A
+batch reads only partitions of earlier batches and its own, so one that stopped
+anywhere is repeated with the same result: it replaces its own partitions. No
+step forms fact-version pairs or gathers a hot key.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelworks.functions.rounding import MeanParts
 from parcelworks.model import DIMENSION, FACTS, GROUP_KEY, VALUATIONS, TableSpec
-from parcelworks.sources.tables import Lakehouse, create_table, materialize, refresh_table
+from parcelworks.sources.tables import Lakehouse, create_table, refresh_table
 from parcelworks.streaming.runner import session_conf, start_foreach_batch
 
-PRICE = MeanParts("price_sum", "price_n", "price_exact_n", "price_fsum")
-PER_SQM = MeanParts("sqm_sum", "sqm_n", "sqm_exact_n", "sqm_fsum")
-PARTS = [PRICE, PER_SQM]
-STATE_DECIMAL = "decimal(37,8)"
-BUCKET = "key_bucket"
+PRICE = MeanParts("price")
+PER_SQM = MeanParts("sqm")
+PART_TYPES = PRICE.types | PER_SQM.types
 BATCH = "batch_id"
-DEFAULT_BUCKETS = 64
 
-FACT_PARTS = TableSpec("gold_fact_parts", partition_by=(BUCKET,))
-VERSION_COUNTS = TableSpec("gold_version_counts", partition_by=(BUCKET,))
-BOROUGH_PARTS = TableSpec("gold_valuation_parts")
+FACT_PARTS = TableSpec("gold_fact_parts", partition_by=(BATCH,))
+VERSION_COUNTS = TableSpec("gold_version_counts", partition_by=(BATCH,))
+BOROUGH_PARTS = TableSpec("gold_valuation_parts", partition_by=(BATCH,))
 
 
-def _part_types() -> dict[str, T.DataType]:
-    types: dict[str, T.DataType] = {}
-    for p in PARTS:
-        types[p.exact_sum] = T.DecimalType(37, 8)
-        types[p.count] = T.LongType()
-        types[p.exact_count] = T.LongType()
-        types[p.float_sum] = T.DoubleType()
-    return types
+def _schema(keys: list[str], values: dict[str, T.DataType]) -> T.StructType:
+    types = dict.fromkeys(keys, T.StringType()) | values | {BATCH: T.LongType()}
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
-PART_TYPES = _part_types()
-PART_COLUMNS = list(PART_TYPES)
+SCHEMAS = {
+    FACT_PARTS: _schema(["property_id"], PART_TYPES),
+    VERSION_COUNTS: _schema(["property_id", GROUP_KEY], {"versions": T.LongType()}),
+    BOROUGH_PARTS: _schema([GROUP_KEY], PART_TYPES),
+}
 
 
-def _prev(name: str) -> str:
-    return f"prev_{name}"
+def _merged(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys).agg(*PRICE.merge(), *PER_SQM.merge())
 
 
-def _schema(keys: list[tuple[str, T.DataType]], values: dict[str, T.DataType]) -> T.StructType:
-    fields = [T.StructField(k, t) for k, t in keys]
-    fields += [T.StructField(v, t) for v, t in values.items()]
-    fields += [T.StructField(BATCH, T.LongType())]
-    fields += [T.StructField(_prev(v), t) for v, t in values.items()]
-    return T.StructType(fields)
+def _write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """``rows`` as the partition of ``batch_id``, replacing that of an earlier attempt."""
+    columns = rows.sparkSession.table(table).columns
+    with session_conf(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*columns).write.insertInto(table, overwrite=True)
 
 
-FACT_SCHEMA = _schema([("property_id", T.StringType()), (BUCKET, T.IntegerType())], PART_TYPES)
-VERSION_SCHEMA = _schema(
-    [("property_id", T.StringType()), (GROUP_KEY, T.StringType()), (BUCKET, T.IntegerType())], {"versions": T.LongType()}
-)
-BOROUGH_SCHEMA = _schema([(GROUP_KEY, T.StringType())], PART_TYPES)
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("property_id"), F.lit(buckets)).cast("int")
-
-
-def _narrow(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """Parts in their stored types; a sum too large to store marks its group inexact."""
-    cols = [F.col(k) for k in keys]
-    for p in PARTS:
-        exact = F.col(p.exact_sum).try_cast(STATE_DECIMAL)
-        cols += [
-            exact.alias(p.exact_sum),
-            F.col(p.count).cast("long").alias(p.count),
-            F.when(F.col(p.exact_sum).isNotNull() & exact.isNull(), F.lit(-1))
-            .otherwise(F.col(p.exact_count))
-            .cast("long")
-            .alias(p.exact_count),
-            F.col(p.float_sum).cast("double").alias(p.float_sum),
-        ]
-    return parts.select(*cols)
-
-
-def _as_of_batch(state: DataFrame, values: list[str], batch_id: int) -> DataFrame:
-    """State values as they were before ``batch_id`` (undoing a partial earlier attempt of it)."""
-    again = F.col(BATCH) == F.lit(batch_id)
-    keys = [c for c in state.columns if c not in values and c != BATCH and not c.startswith("prev_")]
-    restored = [F.when(again, F.col(_prev(v))).otherwise(F.col(v)).alias(v) for v in values]
-    return state.select(*keys, *restored, F.when(again, F.lit(None)).otherwise(F.col(BATCH)).alias(BATCH),
-                        *[F.col(_prev(v)) for v in values])
-
-
-def _add(left: DataFrame, right: DataFrame, keys: list[str], values: list[str], sign: int = 1) -> DataFrame:
-    """Key-wise sum of ``left`` and ``right`` (or ``left`` minus ``right``); missing values count as zero."""
-
-    def signed(df: DataFrame, negate: bool) -> DataFrame:
-        cols = [F.coalesce(F.col(v), F.lit(0)) for v in values]
-        return df.select(*keys, *[(-c if negate else c).alias(v) for c, v in zip(cols, values)])
-
-    both = signed(left, False).unionByName(signed(right, sign < 0))
-    summed = both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-    return summed.select(*keys, *[F.col(v).try_cast(PART_TYPES.get(v, T.LongType())).alias(v) for v in values])
-
-
-def _contributions(fact_parts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per borough: the parts of properties weighted by their version counts there.
-
-    A property without versions there, or without facts yet, contributes nothing.
-    """
-    present = versions.filter(F.col("versions").isNotNull()).select("property_id", GROUP_KEY, "versions")
-    priced = fact_parts.filter(F.col(PRICE.count).isNotNull()).select("property_id", *PART_COLUMNS)
-    joined = present.join(priced, on="property_id", how="inner")
-    weighted = joined.select(GROUP_KEY, *[c for p in PARTS for c in p.weighted(F.col("versions"))])
-    summed = weighted.groupBy(GROUP_KEY).agg(*[c for p in PARTS for c in p.merge()])
-    return _narrow(summed, [GROUP_KEY])
-
-
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on ``keys`` with null equal to null (a null borough is a group of its own).
-
-    Semi and anti joins return the left columns; a left join adds the right's other columns.
-    """
-    l, r = left.alias("_l"), right.alias("_r")
-    cond = reduce(lambda a, b: a & b, [F.col(f"_l.`{k}`").eqNullSafe(F.col(f"_r.`{k}`")) for k in keys])
-    joined = l.join(r, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined
-    extra = [c for c in right.columns if c not in keys]
-    return joined.select(*[F.col(f"_l.`{c}`") for c in left.columns], *[F.col(f"_r.`{c}`") for c in extra])
-
-
-def _stamp(updated: DataFrame, before: DataFrame, keys: list[str], values: list[str], batch_id: int) -> DataFrame:
-    """Updated rows carrying this batch's id and their values before it."""
-    prev = before.select(*keys, *[F.col(v).alias(_prev(v)) for v in values])
-    return _join(updated, prev, keys, "left").select(
-        *keys, *values, F.lit(batch_id).cast("long").alias(BATCH), *[_prev(v) for v in values]
-    )
-
-
-def apply_batch(lake: Lakehouse, batch: DataFrame, batch_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
+def apply_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of new facts (``kind`` 'fact') and versions ('version') into the valuations."""
-    spark = lake.spark
-    fact_table, version_table = lake.table(FACT_PARTS), lake.table(VERSION_COUNTS)
-    borough_table = lake.table(BOROUGH_PARTS)
-    for name, schema, spec in (
-        (fact_table, FACT_SCHEMA, FACT_PARTS),
-        (version_table, VERSION_SCHEMA, VERSION_COUNTS),
-        (borough_table, BOROUGH_SCHEMA, BOROUGH_PARTS),
-    ):
-        create_table(spark, name, schema, spec)
-
-    batch = batch.persist()
-    if batch.isEmpty():
-        batch.unpersist()
-        return
-    new_facts = batch.filter(F.col("kind") == "fact")
-    fact_delta = _narrow(
-        new_facts.groupBy("property_id").agg(
-            *PRICE.partial(F.col("sale_price_eur")), *PER_SQM.partial(F.col("transaction_price_per_sqm_eur"))
-        ),
-        ["property_id"],
-    )
-    version_delta = batch.filter(F.col("kind") == "version").groupBy("property_id", GROUP_KEY).agg(
-        F.count(F.lit(1)).alias("versions")
-    )
-    touched = fact_delta.select("property_id").unionByName(version_delta.select("property_id")).distinct()
-    touched = touched.withColumn(BUCKET, _bucket(buckets))
-    touched_buckets = touched.select(BUCKET).distinct()
-
-    fact_state = spark.table(fact_table).join(touched_buckets, on=BUCKET, how="left_semi")
-    version_state = spark.table(version_table).join(touched_buckets, on=BUCKET, how="left_semi")
-    fact_before = _as_of_batch(fact_state, PART_COLUMNS, batch_id)
-    version_before = _as_of_batch(version_state, ["versions"], batch_id)
-
-    fact_after = _add(fact_before.select("property_id", *PART_COLUMNS), fact_delta, ["property_id"], PART_COLUMNS)
-    version_after = _add(
-        version_before.select("property_id", GROUP_KEY, "versions"), version_delta, ["property_id", GROUP_KEY], ["versions"]
-    )
-
-    changed_facts = fact_after.join(fact_delta.select("property_id"), on="property_id", how="left_semi")
-    kept_facts = fact_before.join(fact_delta.select("property_id"), on="property_id", how="left_anti")
-    facts_out = _stamp(changed_facts, fact_before, ["property_id"], PART_COLUMNS, batch_id).withColumn(
-        BUCKET, _bucket(buckets)
-    ).unionByName(kept_facts.select(*FACT_SCHEMA.fieldNames()))
-
-    version_keys = ["property_id", GROUP_KEY]
-    changed_versions = _join(version_after, version_delta.select(*version_keys), version_keys, "left_semi")
-    kept_versions = _join(version_before, version_delta.select(*version_keys), version_keys, "left_anti")
-    versions_out = _stamp(changed_versions, version_before, version_keys, ["versions"], batch_id).withColumn(
-        BUCKET, _bucket(buckets)
-    ).unionByName(kept_versions.select(*VERSION_SCHEMA.fieldNames()))
-
-    # Each output reads the table it replaces: cut the lineage before rewriting.
-    facts_out = materialize(facts_out.select(*FACT_SCHEMA.fieldNames()))
-    versions_out = materialize(versions_out.select(*VERSION_SCHEMA.fieldNames()))
-
-    # Old and new values of the touched properties, read back from the new state:
-    # rows this batch changed carry their previous values, the others are unchanged.
-    ids = touched.select("property_id")
-    facts_now = facts_out.join(ids, on="property_id", how="left_semi")
-    versions_now = versions_out.join(ids, on="property_id", how="left_semi")
-    this_batch = F.col(BATCH) == F.lit(batch_id)
-    facts_then = facts_now.select(
-        "property_id", *[F.when(this_batch, F.col(_prev(v))).otherwise(F.col(v)).alias(v) for v in PART_COLUMNS]
-    )
-    versions_then = versions_now.select(
-        "property_id", GROUP_KEY, F.when(this_batch, F.col(_prev("versions"))).otherwise(F.col("versions")).alias("versions")
-    )
-    borough_delta = _add(
-        _contributions(facts_now, versions_now), _contributions(facts_then, versions_then), [GROUP_KEY], PART_COLUMNS, -1
-    )
-    borough_before = _as_of_batch(spark.table(borough_table), PART_COLUMNS, batch_id)
-    borough_after = _add(borough_before.select(GROUP_KEY, *PART_COLUMNS), borough_delta, [GROUP_KEY], PART_COLUMNS)
-    boroughs_out = materialize(
-        _stamp(borough_after, borough_before, [GROUP_KEY], PART_COLUMNS, batch_id).select(*BOROUGH_SCHEMA.fieldNames())
-    )
-    batch.unpersist()
-
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        facts_out.select(*spark.table(fact_table).columns).write.insertInto(fact_table, overwrite=True)
-        versions_out.select(*spark.table(version_table).columns).write.insertInto(version_table, overwrite=True)
-    boroughs_out.select(*spark.table(borough_table).columns).write.insertInto(borough_table, overwrite=True)
-    refresh_table(finish(boroughs_out), lake.table(VALUATIONS), VALUATIONS)
+    spark = batch.sparkSession
+    for spec, schema in SCHEMAS.items():
+        create_table(spark, lake.table(spec), schema, spec)
+    facts, versions, boroughs = map(lake.table, SCHEMAS)
+
+    new_facts = batch.filter(F.col("kind") == "fact").groupBy("property_id")
+    prices = PRICE.partial(F.col("sale_price_eur")) + PER_SQM.partial(F.col("transaction_price_per_sqm_eur"))
+    _write_batch(new_facts.agg(*prices), facts, batch_id)
+    new_versions = batch.filter(F.col("kind") == "version").groupBy("property_id", GROUP_KEY)
+    _write_batch(new_versions.agg(F.count(F.lit(1)).alias("versions")), versions, batch_id)
+
+    # With dn and dS added, n * S grows by dn * (S + dS) + n * dS.
+    now, earlier = F.col(BATCH) == batch_id, F.col(BATCH) < batch_id
+    added_facts, added_versions = spark.table(facts).filter(now), spark.table(versions).filter(now)
+    all_facts = spark.table(facts).filter(now | earlier).join(added_versions.select("property_id"), "property_id", "left_semi")
+    old_versions = spark.table(versions).filter(earlier).join(added_facts.select("property_id"), "property_id", "left_semi")
+    old_versions = old_versions.groupBy("property_id", GROUP_KEY).agg(F.sum("versions").alias("versions"))
+    columns = [GROUP_KEY, "versions", *PART_TYPES]
+    grown = added_versions.join(_merged(all_facts, "property_id"), "property_id").select(*columns)
+    grown = grown.unionByName(old_versions.join(added_facts, "property_id").select(*columns))
+    weighted = grown.select(GROUP_KEY, *(c for p in (PRICE, PER_SQM) for c in p.weighted(F.col("versions"))))
+    _write_batch(_merged(weighted, GROUP_KEY), boroughs, batch_id)
+
+    refresh_table(finish(_merged(spark.table(boroughs).filter(now | earlier), GROUP_KEY)), lake.table(VALUATIONS), VALUATIONS)
 
 
 def finish(borough_parts: DataFrame) -> DataFrame:
@@ -270,10 +119,6 @@ def silver_rows(lake: Lakehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, [facts, versions])
 
 
-def start_incremental_valuations(
-    lake: Lakehouse, buckets: int = DEFAULT_BUCKETS, checkpoint: str = "gold_valuations_incremental"
-) -> StreamingQuery:
+def start_incremental_valuations(lake: Lakehouse, checkpoint: str = "gold_valuations_incremental") -> StreamingQuery:
     """One run of the stream folding new silver rows into ``go_property_valuations``."""
-    return start_foreach_batch(
-        silver_rows(lake), lake.checkpoint(checkpoint), lambda b, i: apply_batch(lake, b, i, buckets)
-    )
+    return start_foreach_batch(silver_rows(lake), lake.checkpoint(checkpoint), lambda b, i: apply_batch(lake, b, i))

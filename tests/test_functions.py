@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from hypothesis import given, settings
@@ -29,15 +29,20 @@ def _decimal_mean(values):
     vals = [Decimal(repr(v)) for v in values if v is not None]
     if not vals:
         return None
-    mean = sum(vals) / Decimal(len(vals))
-    return float(mean.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    with localcontext(prec=80):
+        mean = sum(vals) / Decimal(len(vals))
+        return float(mean.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
 
 cents = st.integers(min_value=-10**9, max_value=10**9).map(lambda c: c / 100)
 
 
+fine = st.floats(min_value=-1.0, max_value=1.0).filter(lambda v: v == 0 or abs(v) > 1e-3)
+large = st.floats(min_value=-1e15, max_value=1e15).filter(lambda v: v == 0 or abs(v) > 1e-3)
+
+
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.one_of(cents, st.none()), min_size=1, max_size=12))
+@given(st.lists(st.one_of(cents, fine, large, st.none()), min_size=1, max_size=12))
 def test_exact_mean_matches_decimal_arithmetic(spark, values):
     df = spark.createDataFrame([(1, v) for v in values], "g int, v double")
     got = df.groupBy("g").agg(exact_mean(F.col("v")).alias("m")).collect()[0]["m"]
@@ -59,8 +64,19 @@ def test_exact_mean_ties_and_special_values(spark):
     assert got["nulls"] is None
 
 
+def test_means_keep_every_decimal_and_large_weights(spark):
+    parts = MeanParts("v")
+    # Group, value, how often it counts, and the rounded mean.
+    rows = [("below a tie", 0.0049999999999, 1, 0.0), ("tie", 0.005, 1, 0.01), ("last digit", 0.0049999999999999996, 1, 0.0),
+            ("negative tie", -0.005, 1, -0.01), ("heavy", 1234567.005, 3 * 10**12, 1234567.01), ("heavy, below", 0.0049999999999, 10**15, 0.0)]
+    df = spark.createDataFrame(rows, "g string, v double, w long, want double")
+    sums = df.groupBy("g", "w", "want").agg(*parts.partial(F.col("v"))).select("g", "want", *parts.weighted(F.col("w")))
+    got = sums.groupBy("g", "want").agg(*parts.merge()).select("g", "want", parts.finish().alias("m")).collect()
+    assert {r["g"]: r["m"] for r in got} == {r["g"]: r["want"] for r in got}
+
+
 def test_mean_parts_merge_like_one_pass(spark):
-    parts = MeanParts("s", "n", "e", "f")
+    parts = MeanParts("v")
     rows = [(i % 3, i % 5, 100.0 + i * 0.37) for i in range(200)]
     df = spark.createDataFrame(rows, "g int, k int, v double")
     two_stage = df.groupBy("g", "k").agg(*parts.partial(F.col("v"))).groupBy("g").agg(*parts.merge())

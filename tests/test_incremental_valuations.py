@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from parcelworks.model import VALUATIONS
@@ -48,7 +50,7 @@ def test_incremental_equals_batch_over_many_micro_batches(spark):
     def run(lk, landing):
         refresh.ingest_rows(lk, landing, 2)
         refresh.refresh_silver(lk, CLOCK, 2)
-        await_all([valuations.start_incremental_valuations(lk, buckets=3)])
+        await_all([valuations.start_incremental_valuations(lk)])
 
     replay.replay(lake, bronze, ["2025-02-01 00:00:00", "2025-03-01 00:00:00"], run, extra_empty_runs=1)
     assert _bag(spark.table(lake.table(VALUATIONS))) == _bag(_expected(bronze))
@@ -68,13 +70,40 @@ def test_retried_batch_gives_the_same_state(spark):
         )
     )
     first, second = rows.filter(F.col("kind") == "version"), rows.filter(F.col("kind") == "fact")
-    valuations.apply_batch(lake, first, 0, buckets=2)
-    valuations.apply_batch(lake, second, 1, buckets=2)
+    valuations.apply_batch(lake, first, 0)
+    valuations.apply_batch(lake, second, 1)
     once = _bag(spark.table(lake.table(VALUATIONS)))
-    valuations.apply_batch(lake, second, 1, buckets=2)  # the same batch again, as after a failure
+    valuations.apply_batch(lake, second, 1)  # the same batch again, as after a failure
     assert _bag(spark.table(lake.table(VALUATIONS))) == once == _bag(_expected(bronze))
 
 
+@pytest.mark.parametrize("fails", range(4))
+def test_a_stop_at_any_write_loses_nothing(spark, monkeypatch, fails):
+    bronze = _bronze(spark)
+    lake = Lakehouse.create(spark)
+    facts, dims = curate.silver_facts(bronze, CLOCK), curate.silver_dimension(bronze, CLOCK)
+    price = F.lit(None).cast("double")
+    fact_rows = facts.select(F.lit("fact").alias("kind"), "property_id", F.lit(None).cast("string").alias("borough"), "sale_price_eur", "transaction_price_per_sqm_eur")
+    version_rows = dims.select(F.lit("version").alias("kind"), "property_id", "borough", price.alias("sale_price_eur"), price.alias("transaction_price_per_sqm_eur"))
+    rows = fact_rows.unionByName(version_rows)
+    early = F.coalesce(F.col("property_id") != "A", F.lit(True))
+    valuations.apply_batch(lake, rows.filter(early), 0)
+    write, calls = DataFrameWriter.insertInto, []
+
+    def stop(self, *args, **kwargs):
+        calls.append(args)
+        if len(calls) == fails + 1:
+            raise RuntimeError("stopped")
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        valuations.apply_batch(lake, rows.filter(~early), 1)
+    valuations.apply_batch(lake, rows.filter(~early), 1)
+    assert len(calls) == fails + 5
+    assert _bag(spark.table(lake.table(VALUATIONS))) == _bag(_expected(bronze))
+
+
 def test_fact_before_its_first_version(spark):
     mitte = {"street": "s", "postal_code": "1", "borough": "Mitte"}
     bronze = bronze_frame(
@@ -94,6 +123,6 @@ def test_fact_before_its_first_version(spark):
         F.lit(None).cast("double").alias("sale_price_eur"), F.lit(None).cast("double").alias("transaction_price_per_sqm_eur"),
     )
     lake = Lakehouse.create(spark)
-    valuations.apply_batch(lake, fact_rows, 0, buckets=2)
-    valuations.apply_batch(lake, version_rows, 1, buckets=2)
+    valuations.apply_batch(lake, fact_rows, 0)
+    valuations.apply_batch(lake, version_rows, 1)
     assert _bag(spark.table(lake.table(VALUATIONS))) == _bag(_expected(bronze))
