@@ -170,6 +170,11 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str, as_of: str = RU
     return records.groupBy(QUARANTINE_REASON).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def quarantine_reasons_by_month(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Distinct quarantine records per reason and the month they first landed: when a producer began to send bad rows."""
+    return audit.quarantine_reasons_by_month(property_docs(spark, data_dir), as_of)
+
+
 def borough_rejection_reasons(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
     """Distinct quarantine records per borough and reason: which feed causes the rejections."""
     records = silver_quarantine(spark, data_dir, as_of)

@@ -258,13 +258,15 @@ def streaming_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame
 # ------------------------------------------------------------ batch sinks ---
 
 
-def _gold_lake(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> Lakehouse:
-    """Fresh deployment whose gold tables hold the summaries of all of property_docs."""
+def _gold_lake(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Lakehouse:
+    """Fresh deployment whose named gold ``tables`` hold the summaries of all of property_docs."""
     lake = Lakehouse.create(spark)
-    facts = batch.silver_facts(spark, data_dir, as_of)
-    dims = batch.silver_dimension(spark, data_dir, as_of)
-    refresh_table(marts.borough_valuations(facts, dims), lake.table(VALUATIONS), VALUATIONS)
-    refresh_table(marts.neighborhood_trends(dims), lake.table(TRENDS), TRENDS)
+    dims = batch.silver_dimension(spark, data_dir, RUN_CLOCK)
+    if VALUATIONS in tables:
+        facts = batch.silver_facts(spark, data_dir, RUN_CLOCK)
+        refresh_table(marts.borough_valuations(facts, dims), lake.table(VALUATIONS), VALUATIONS)
+    if TRENDS in tables:
+        refresh_table(marts.neighborhood_trends(dims), lake.table(TRENDS), TRENDS)
     return lake
 
 
@@ -308,25 +310,25 @@ def layer_table_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insight_report_task(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
     """Rows the insight task appends to the report history in one run."""
-    lake = _gold_lake(spark, data_dir)
+    lake = _gold_lake(spark, data_dir, TRENDS)
     return daily.insight_report_task(spark, lake.catalog, lake.schema, lake.jobs_schema, as_of)
 
 
 def valuation_update_task(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
     """Rows the valuation task appends to the valuation history in one run."""
-    lake = _gold_lake(spark, data_dir)
+    lake = _gold_lake(spark, data_dir, VALUATIONS)
     return daily.valuation_update_task(spark, lake.catalog, lake.schema, lake.jobs_schema, as_of)
 
 
 def daily_reports(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
     """Rows appended to each history by one run of the two daily tasks."""
-    lake = _gold_lake(spark, data_dir)
+    lake = _gold_lake(spark, data_dir, VALUATIONS, TRENDS)
     return daily.daily_reports(spark, lake.catalog, lake.schema, lake.jobs_schema, as_of)
 
 
 def report_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insight history after replaying every successful insight run of the run log."""
-    lake = _gold_lake(spark, data_dir)
+    lake = _gold_lake(spark, data_dir, TRENDS)
     history = lake.table(INSIGHT_HISTORY, jobs=True)
     daily.replay_insight_reports(spark, lake.table(TRENDS), batch.job_runs(spark, data_dir), history)
     return spark.table(history)
@@ -334,7 +336,7 @@ def report_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valuation_history_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valuation history after replaying every successful valuation run with its own seed and clock."""
-    lake = _gold_lake(spark, data_dir)
+    lake = _gold_lake(spark, data_dir, VALUATIONS)
     history = lake.table(VALUATION_HISTORY, jobs=True)
     daily.replay_valuation_updates(spark, lake.table(VALUATIONS), batch.job_runs(spark, data_dir), history)
     return spark.table(history)

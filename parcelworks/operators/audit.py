@@ -21,6 +21,8 @@ from parcelworks.model import (
     FACT_COLUMNS,
     LANDED_AT,
     PROPERTY_COLUMNS,
+    QUARANTINE_COLUMNS,
+    QUARANTINE_REASON,
     SALES_FIELD,
     SOURCE_FILE,
 )
@@ -183,3 +185,14 @@ def validation_by_file(docs: DataFrame, as_of: AsOf = None) -> DataFrame:
         count_when(flag).alias("rejected_rows"),
         count_when(flag.isNull()).alias("undecided_rows"),
     )
+
+
+def quarantine_reasons_by_month(docs: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Per landing month and reason: distinct quarantine records that first arrived then.
+
+    A record landing again later adds nothing; one with any changed column is a new record.
+    """
+    _, rejected = curate.split(curate.flatten_properties(docs, extra=(LANDED_AT,)), as_of)
+    first = rejected.groupBy(*QUARANTINE_COLUMNS).agg(F.min(LANDED_AT).alias("first_landed"))
+    month = F.trunc(F.col("first_landed").cast("date"), "month")
+    return first.groupBy(month.alias("landed_month"), QUARANTINE_REASON).agg(F.count(F.lit(1)).alias("rows"))

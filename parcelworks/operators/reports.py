@@ -63,18 +63,10 @@ def successful_runs(runs: DataFrame, task: str) -> DataFrame:
     return runs.filter((F.col("task") == task) & (F.col("status") == "succeeded"))
 
 
-def with_runs(rows: DataFrame, runs: list[tuple[int, str]]) -> DataFrame:
-    """``rows`` repeated once per run, with the run's id (``_run_id``) and clock (``_run_clock``).
+def with_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """``rows`` of a summary repeated once per run, with the run's id (``_run_id``) and clock (``_run_clock``).
 
-    ``runs`` is a run schedule (a handful of runs per day), not data: it does
-    not grow with the tables, and the result is by definition one copy of the
-    rows per run.
+    The result is by definition one copy of the summary per run.
     """
-    schedule = F.array(
-        *[
-            F.struct(F.lit(run_id).cast("long").alias("id"), F.lit(at).cast("timestamp_ntz").alias("clock"))
-            for run_id, at in runs
-        ]
-    )
-    exploded = rows.withColumn("_run", F.explode(schedule))
-    return exploded.withColumn("_run_id", F.col("_run.id")).withColumn("_run_clock", F.col("_run.clock")).drop("_run")
+    clocks = runs.select(F.col("run_id").cast("long").alias("_run_id"), F.col("started_at").cast("timestamp_ntz").alias("_run_clock"))
+    return clocks.crossJoin(rows).select(*rows.columns, "_run_id", "_run_clock")

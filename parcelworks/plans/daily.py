@@ -84,32 +84,16 @@ def daily_reports(
     return reduce(DataFrame.unionByName, counts)
 
 
-def _schedule(runs: DataFrame, task: str) -> list[tuple[int, str]]:
-    """Successful runs of ``task`` in start order, as (run id, start time text).
-
-    The run log is scheduling metadata (a few runs a day, independent of data
-    volume), so its successful runs are listed on the driver.
-    """
-    rows = reports.successful_runs(runs, task).select("run_id", "started_at").orderBy("started_at", "run_id").collect()
-    return [(r["run_id"], r["started_at"].isoformat(sep=" ")) for r in rows]
-
-
 def replay_insight_reports(spark: SparkSession, trends_table: str, runs: DataFrame, history: str) -> None:
     """Append one insight report per successful insight run, each with the run's own clock.
 
     All runs are computed in one pass over the trend summary and appended in one write.
     """
-    schedule = _schedule(runs, "insight_report")
-    if not schedule:
-        return
-    per_run = reports.with_runs(spark.table(trends_table), schedule)
+    per_run = reports.with_runs(spark.table(trends_table), reports.successful_runs(runs, "insight_report"))
     append_table(reports.neighborhood_insights(per_run, F.col("_run_clock"), run_key="_run_id"), history)
 
 
 def replay_valuation_updates(spark: SparkSession, valuations_table: str, runs: DataFrame, history: str) -> None:
     """Append one seeded valuation update per successful valuation run (seed = run id, clock = start)."""
-    schedule = _schedule(runs, "valuation_update")
-    if not schedule:
-        return
-    per_run = reports.with_runs(spark.table(valuations_table), schedule)
+    per_run = reports.with_runs(spark.table(valuations_table), reports.successful_runs(runs, "valuation_update"))
     append_table(reports.valuation_update(per_run, F.col("_run_clock"), seed=F.col("_run_id")), history)

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.model import DIMENSION, FACTS, TRENDS, VALUATIONS, TableSpec
+from parcelworks.model import BRONZE, DIMENSION, FACTS, GROUP_KEY, QUARANTINE, TRENDS, VALUATIONS, TableSpec
 from parcelworks.operators import marts
 from parcelworks.sources.tables import Lakehouse, refresh_table
 from parcelworks.streaming import gold as gold_streams
@@ -76,6 +76,9 @@ def refresh_gold_incrementally(lake: Lakehouse, as_of: AsOf = None, state_partit
             gold_streams.start_trends(lake, as_of),
         ]
     await_all(queries)
+    # Micro-batches write in a session of their own; this one may still list the replaced files.
+    for spec in (VALUATIONS, TRENDS):
+        lake.spark.catalog.refreshTable(lake.table(spec))
 
 
 def full_refresh(
@@ -114,3 +117,12 @@ def table_sizes(lake: Lakehouse, specs: list[TableSpec]) -> DataFrame:
 def table_sizes_now(lake: Lakehouse, specs: list[TableSpec]) -> dict[str, int]:
     """Row count per table, taken now (a handful of numbers reach the driver)."""
     return {r["table_name"]: r["rows"] for r in table_sizes(lake, specs).collect()}
+
+
+def gold_now(lake: Lakehouse) -> DataFrame:
+    """Both gold summaries side by side per borough, with the present sizes of the tables they come from."""
+    left, right = (lake.spark.table(lake.table(s)) for s in (VALUATIONS, TRENDS))
+    joined = left.join(right, left[GROUP_KEY].eqNullSafe(right[GROUP_KEY])).drop(right[GROUP_KEY])
+    counted = {"bronze_rows": BRONZE, "quarantine_rows": QUARANTINE, "fact_rows": FACTS, "dimension_rows": DIMENSION}
+    sizes = table_sizes_now(lake, list(counted.values()))
+    return joined.select("*", *(F.lit(sizes[spec.name]).cast("long").alias(name) for name, spec in counted.items()))

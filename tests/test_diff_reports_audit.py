@@ -186,3 +186,13 @@ def test_replicate_small_chunks(spark):
     df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 3)], "x string, n int")
     got = sorted(r["x"] for r in replicate(df, "n", chunk=2).collect())
     assert got == ["a"] * 7 + ["b"] + ["c"] * 3
+
+
+def test_quarantine_records_count_in_the_month_they_first_landed(spark):
+    bad = document(property_id=None, transaction_history=[sale("T-1", 100.0)])
+    changed = document(property_id=None, condition="new", transaction_history=[sale("T-1", 100.0)])
+    rows = [(bad, "f2", "2025-02-03 00:00:00"), (bad, "f1", "2025-01-31 23:59:59"), (changed, "f3", "2025-02-28 00:00:00"),
+            (document(property_id="A", transaction_history=[sale("T-2", 100.0)]), "f3", "2025-02-28 00:00:00")]
+    bronze = bronze_frame(spark, rows)
+    got = sorted((str(r["landed_month"]), r["rows"]) for r in audit.quarantine_reasons_by_month(bronze, CLOCK).collect())
+    assert got == [("2025-01-01", 1), ("2025-02-01", 1)]
