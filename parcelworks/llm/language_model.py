@@ -23,15 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.llm.log_bilinear import ClassModel, train
-from parcelworks.llm.storage import even_sample, stored
+from parcelworks.llm.storage import stored
 from parcelworks.llm.words import WHITE_SPACE, KnownWords, slices, utf8, word_bounds, word_hashes
 
 #: Words with counts in every task; of these, so many are classes of their own.
 FREQUENT, OWN_CLASS = 1 << 15, 703
 ENDING_BITS = 6
 ENDINGS = 1 << ENDING_BITS
+CLASSES = 1 + OWN_CLASS + ENDINGS
 BLOCK_BYTES, GROUP_BYTES = 4 << 20, 32 << 20
-STRETCH, STRETCHES = 128, 8
+#: Distinct words that a task gathers before it passes their counts on.
+HELD_WORDS = 1 << 20
 
 
 def read_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -59,71 +61,83 @@ class Vocabulary:
     def classes(self, hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         return np.where((numbers > 0) & (numbers <= OWN_CLASS), numbers, 1 + OWN_CLASS + (hashes >> np.uint64(64 - ENDING_BITS)).astype(np.int64))
 
+    def contexts(self, hashes: np.ndarray, numbers: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every word and end of text: the class two before, the class before, and its own. Nothing before a text counts."""
+        classes = np.zeros(len(hashes) + len(sizes) + 2, np.int64)
+        classes[2 + np.arange(len(hashes)) + np.repeat(np.arange(len(sizes)), sizes)] = self.classes(hashes, numbers)
+        last = classes[1:-1]
+        return np.where(last == 0, 0, classes[:-2]), last, classes[2:]
 
-def learn_classes(rows: DataFrame, texts: int) -> tuple[KnownWords, ClassModel | None]:
-    """Frequent words and the class model, from a sample of at most ``texts`` training texts.
 
-    Of a long text the sample has stretches spread evenly over it.
-    """
-    chosen = even_sample(rows.filter("NOT held_out AND doc_id IS NOT NULL"), [], "doc_id", texts)
+def count_words(rows: DataFrame) -> tuple[KnownWords, np.ndarray]:
+    """The most frequent words of all ``rows``, and how often these hold each; the count at 0 stays free."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merged(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        words, number = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
+        n = np.bincount(number, np.concatenate([n for _, n in found]), len(words)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in slices(batches, "text", BLOCK_BYTES):
-            hashes, sizes = read_words(batch)
-            found = []
-            for size, end in zip(sizes, np.cumsum(sizes), strict=True):
-                words = hashes[end - size : end]
-                if size > STRETCH * STRETCHES:
-                    words = words[(np.linspace(0, size - STRETCH, STRETCHES).astype(np.int64)[:, None] + np.arange(STRETCH)).ravel()]
-                found.append(words.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["words"])
-
-    # The sample has a row per chosen id, so it is small enough to send everywhere.
-    sample = rows.filter("NOT held_out").join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(read, "words binary")
-    found = sorted(x.as_py() for x in sample.toArrow().column("words"))
-    sequences = [np.frombuffer(x, np.uint64) for x in found]
-    words, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sequences]), return_counts=True)
-    frequent = KnownWords(spread(words[np.argsort(-counts, kind="stable")][:FREQUENT]))
-    if not sequences:
-        return frequent, None
-    vocabulary = Vocabulary(frequent, counts, None)
-    end = np.zeros(1, np.int64)
-    sequence = np.concatenate([end, end, *(x for s in sequences for x in (vocabulary.classes(s, frequent(spread(s))), end))])
-    return frequent, train(sequence, 1 + OWN_CLASS + ENDINGS)
-
-
-def count_frequent(rows: DataFrame, frequent: KnownWords) -> np.ndarray:
-    """How often all training texts hold each frequent word; number 0 is the end of a text."""
-    known = rows.sparkSession.sparkContext.broadcast(frequent)
+            found.append(np.unique(read_words(batch)[0], return_counts=True))
+            held += len(found[-1][0])
+            if held > HELD_WORDS:
+                yield merged(found)
+                found, held = [], 0
+        if found:
+            yield merged(found)
+
+    counted = rows.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    frequent = KnownWords(spread(top.column("word").to_numpy().view(np.uint64)))
+    counts, kept = np.zeros(FREQUENT + 1, np.int64), frequent.numbers[frequent.numbers > 0]
+    counts[kept] = top.column("n").to_numpy()[kept - 1]
+    return frequent, counts
+
+
+def count_classes(rows: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """How often the classes of a word and of the two before it meet in all ``rows``, in the tables that ``train`` takes."""
+    known = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(FREQUENT + 1, np.int64)
+        counts = np.zeros((3, CLASSES * CLASSES), np.int64)
         for batch in slices(batches, "text", BLOCK_BYTES):
-            counts += np.bincount(known.value(spread(read_words(batch)[0])), minlength=len(counts)) * (np.arange(len(counts)) > 0)
-            counts[0] += len(batch)
-        full = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(counts[full])], ["number", "n"])
+            hashes, sizes = read_words(batch)
+            before, last, word = known.value.contexts(hashes, known.value.frequent(spread(hashes)), sizes)
+            for table, (x, y) in zip(counts, ((before, word), (last, word), (before, last)), strict=True):
+                table += np.bincount(x * CLASSES + y, minlength=CLASSES * CLASSES)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts.ravel()[cells])], ["cell", "n"])
+
+    met = rows.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(3 * CLASSES * CLASSES, np.int64)
+    counts[met.column("cell").to_numpy()] = met.column("n").to_numpy()
+    return counts.reshape(3, CLASSES, CLASSES)
+
 
-    counts = np.zeros(FREQUENT + 1, np.int64)
-    for number, n in rows.filter("NOT held_out").select("text").mapInArrow(count, "number long, n long").groupBy("number").agg(F.sum("n")).collect():
-        counts[number] = n
-    return counts
+def learn(rows: DataFrame) -> Vocabulary:
+    """Frequent words, their counts and the class model, from every word of all ``rows``."""
+    frequent, counts = count_words(rows)
+    met = count_classes(rows, Vocabulary(frequent, counts, None))
+    counts[0] = met[0, :, 0].sum()
+    return Vocabulary(frequent, counts, train(met) if counts[0] else None)
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", sample_texts: int = 2000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: its id, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` (log10).
 
     Tokens are the words between ASCII white space, A-Z as a-z, and one end per
-    text; a null text has only its end. Counts cover all rows where ``held_out``
-    is false; only the class model is fitted on a sample, of ``sample_texts``
-    texts. Without training texts both scores are the base score. Repeated rows
-    and null ids are kept; other columns are left out.
+    text; a null text has only its end. Counts and the class model cover every
+    word of all rows where ``held_out`` is false. Without training texts both
+    scores are the base score. Repeated rows and null ids are kept; other
+    columns are left out.
     """
     rows = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"), held_out.alias("held_out"))
     spark, kind = rows.sparkSession, rows.schema["doc_id"].dataType.simpleString()
-    frequent, model = learn_classes(rows, sample_texts)
-    counts = count_frequent(rows, frequent)
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(frequent, counts, model))
+    learned = learn(rows.filter("NOT held_out"))
+    frequent, counts, model = learned.frequent, learned.counts, learned.model
+    vocabulary = spark.sparkContext.broadcast(learned)
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // GROUP_BYTES + 1)
     columns = ["part", "block", "words", "trained", "uses", "texts", "doc_id", "held_out", "facts", "endings"]
@@ -136,12 +150,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
             hashes, sizes = read_words(batch)
             numbers, owner = known.frequent(spread(hashes)), np.repeat(np.arange(len(sizes)), sizes)
             ends = np.cumsum(sizes + 1) - 1
-            classes = np.zeros(len(hashes) + len(sizes) + 2, np.int64)
-            words_at = np.arange(len(hashes)) + owner
-            classes[2 + words_at] = known.classes(hashes, numbers)
-            before, last = classes[:-2].copy(), classes[1:-1]
-            before[1:][last[:-1] == 0] = 0  # nothing before a text counts
-            neural = np.zeros(len(last)) if known.model is None else known.model.log_probabilities(classes[2:], before, last) / np.log(10)
+            before, last, word = known.contexts(hashes, numbers, sizes)
+            neural = np.zeros(len(last)) if known.model is None else known.model.log_probabilities(word, before, last) / np.log(10)
             sums = lambda x: np.bincount(owner, x, len(sizes))
             own, common = (numbers > 0) & (numbers <= OWN_CLASS), numbers > 0
             facts = np.stack([

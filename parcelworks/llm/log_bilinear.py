@@ -1,9 +1,9 @@
-"""A log-bilinear model of word classes, trained with noise-contrastive estimation in numpy.
+"""A log-bilinear model of word classes, fitted to counts of any size by maximum likelihood in numpy.
 
 The two classes before a word predict an embedding, each through a matrix of
 its own; its products with the embeddings of all classes are their log weights.
-Training compares every word with noise and so needs no sum over classes. For
-scoring, matrix products give the logarithm of that sum for every context.
+Matrix products give the sum of the weights over all classes for every context
+at once, in training and for scoring.
 """
 
 from __future__ import annotations
@@ -12,6 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from parcelworks.llm.gru import Adam
+
+#: Words' worth of belief that weights are zero.
+PRIOR = 1.0
+
 
 @dataclass(frozen=True)
 class ClassModel:
@@ -34,36 +39,35 @@ def normalised(w: dict[str, np.ndarray]) -> ClassModel:
     return ClassModel(before, last, total)
 
 
-def train(sequence: np.ndarray, classes: int, epochs: int = 3, size: int = 24, noise: int = 256, batch: int = 1024, seed: int = 5) -> ClassModel:
-    """Fits the model to a sequence of class numbers below ``classes``."""
+def train(counts: np.ndarray, steps: int = 200, size: int = 24, seed: int = 5) -> ClassModel:
+    """Fits the model to how often two classes meet, in three square tables.
+
+    These count the class two before a word with the word's, the class right
+    before it with the word's, and these two contexts with each other. The
+    likelihood of all words depends on nothing else, so no text is needed.
+    """
+    words, classes = counts[0].sum(), len(counts[0])
+    before_word, last_word, contexts = (counts / words).astype(np.float32)
+    share = counts[0].sum(axis=0) + 0.1
+    common = np.log(share / share.sum()).astype(np.float32)
     rng = np.random.default_rng(seed)
-    share = np.bincount(sequence, minlength=classes) + 0.1
-    share /= share.sum()
-    expected = np.log(noise * share)
-    w = {k: rng.standard_normal(s) * 0.1 for k, s in (("context", (classes, size)), ("word", (classes, size)), ("before", (size, size)), ("last", (size, size)))}
-    w["bias"] = np.log(share)
-    squares = {k: np.full_like(v, 1e-3) for k, v in w.items()}
-    triples = np.stack([sequence[:-2], sequence[1:-1], sequence[2:]], axis=1)
-    for _ in range(epochs):
-        order = rng.permutation(len(triples))
-        for at in range(0, len(order), batch):
-            before, last, word = triples[order[at : at + batch]].T
-            drawn = rng.choice(classes, noise, p=share)
-            rb, rl = w["context"][before], w["context"][last]
-            predicted = rb @ w["before"] + rl @ w["last"]
-            true = (predicted * w["word"][word]).sum(axis=1) + w["bias"][word] - expected[word]
-            false = predicted @ w["word"][drawn].T + w["bias"][drawn] - expected[drawn]
-            d_true = (-0.5 + 0.5 * np.tanh(true / 2)) / len(word)
-            d_false = (0.5 + 0.5 * np.tanh(false / 2)) / len(word)
-            g = {k: np.zeros_like(v) for k, v in w.items()}
-            np.add.at(g["word"], word, d_true[:, None] * predicted)
-            np.add.at(g["word"], drawn, d_false.T @ predicted)
-            g["bias"] += np.bincount(word, d_true, classes) + np.bincount(drawn, d_false.sum(axis=0), classes)
-            d = d_true[:, None] * w["word"][word] + d_false @ w["word"][drawn]
-            g["before"], g["last"] = rb.T @ d, rl.T @ d
-            np.add.at(g["context"], before, d @ w["before"].T)
-            np.add.at(g["context"], last, d @ w["last"].T)
-            for k, v in g.items():
-                squares[k] += v**2
-                w[k] -= 0.1 * v / np.sqrt(squares[k])
-    return normalised(w)
+    w = {k: (rng.standard_normal(s) * 0.1).astype(np.float32) for k, s in (("context", (classes, size)), ("word", (classes, size)), ("before", (size, size)), ("last", (size, size)))}
+    w["bias"], adam = common.copy(), Adam(rate=0.03, decay=0)
+    for _ in range(steps):
+        from_before, from_last = w["context"] @ w["before"], w["context"] @ w["last"]
+        before, last = from_before @ w["word"].T + w["bias"], from_last @ w["word"].T
+        before, last = (np.exp(x - x.max(axis=1, keepdims=True)) for x in (before, last))
+        ratio = contexts / (before @ last.T + np.float32(1e-30))
+        d_before = before * (ratio @ last) - before_word
+        d_last = last * (ratio.T @ before) - last_word
+        to_before, to_last = d_before @ w["word"], d_last @ w["word"]
+        g = {
+            "context": to_before @ w["before"].T + to_last @ w["last"].T,
+            "word": d_before.T @ from_before + d_last.T @ from_last,
+            "before": w["context"].T @ to_before,
+            "last": w["context"].T @ to_last,
+            "bias": d_before.sum(axis=0),
+        }
+        # Few words say little: they leave the weights near those of plain shares.
+        adam.step(w, {k: v + (w[k] - (common if k == "bias" else 0)) * np.float32(PRIOR / words) for k, v in g.items()})
+    return normalised({k: v.astype(float) for k, v in w.items()})

@@ -164,6 +164,31 @@ def test_model_beats_word_shares_on_held_out_documents(spark):
 def test_class_model_is_normalised():
     from parcelworks.llm.log_bilinear import train
 
-    model = train(np.random.default_rng(0).integers(0, 9, 3000), 9, epochs=1)
+    before, last, word = np.random.default_rng(0).integers(0, 9, (3, 3000))
+    counts = np.zeros((3, 9, 9), np.int64)
+    for table, pair in zip(counts, ((before, word), (last, word), (before, last)), strict=True):
+        np.add.at(table, pair, 1)
+    model = train(counts, steps=10)
     every = np.arange(9)
     assert np.exp(model.log_probabilities(every, np.full(9, 3), np.full(9, 5))).sum() == pytest.approx(1)
+
+
+def test_every_training_word_shapes_the_class_model(spark):
+    # Made up for the test: "left right" stands only in the middle of one long text and in the last of many short ones.
+    long = "one two " * 3000 + "left right " * 200 + "one two " * 3000
+    texts = [long, *["one two"] * 3000, "left right " * 200]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).select("text")
+    learned = language_model.learn(rows)
+    met = language_model.count_classes(rows, learned)
+    hashes = language_model.read_words(pa.RecordBatch.from_pydict({"text": ["left right one two"]}))[0]
+    left, right, one, two = learned.frequent(language_model.spread(hashes))
+    assert (met[1, left, right], met[1, right, left], met[1, one, two]) == (400, 398, 9000)
+    assert learned.counts[[0, left, right, one]].tolist() == [3002, 400, 400, 9000]
+    odds = learned.model.log_probabilities(np.array([right, one]), np.array([right, right]), np.array([left, left]))
+    assert odds[0] > odds[1] + 2
+
+
+def test_scores_do_not_depend_on_neighbouring_texts(spark):
+    docs = frame(spark, ["a b c", "b c a", "c c b", "a b c"]).coalesce(1)
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.lit(False)).collect()}
+    assert scores[0] == pytest.approx(scores[3])
