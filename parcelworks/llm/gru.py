@@ -33,9 +33,16 @@ def new_weights(features: int, rng: np.random.Generator) -> dict[str, np.ndarray
     return weights
 
 
-def inputs(w: dict, ids: np.ndarray) -> np.ndarray:
-    """Input of each word: ``ids`` holds the word's feature first, then its character features."""
-    return np.concatenate([w["word"][ids[..., 0]], w["chars"][ids[..., 1:]].sum(axis=-2)], axis=-1)
+def character_features(ids: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """``ids`` with 0 in place of the words' own features."""
+    ids = ids.copy()
+    ids[firsts] = 0
+    return ids
+
+
+def inputs(w: dict, ids: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Input of each word: from its place in ``firsts`` on, ``ids`` holds the word's feature, then any number of character features."""
+    return np.concatenate([w["word"][ids[firsts]], np.add.reduceat(w["chars"][character_features(ids, firsts)], firsts)], axis=-1)
 
 
 def gates(w: dict, x: np.ndarray) -> np.ndarray:
@@ -65,10 +72,10 @@ def run(w: dict, per_word: np.ndarray, places: np.ndarray, inside: np.ndarray, k
     return pooled @ w["output"] + w["output_bias"], (states, hidden, weight, pooled)
 
 
-def gradients(w: dict, ids: np.ndarray, inside: np.ndarray, target: np.ndarray, importance: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradient of the weighted logistic loss over windows given by the feature ids of their words."""
+def gradients(w: dict, ids: np.ndarray, firsts: np.ndarray, inside: np.ndarray, target: np.ndarray, importance: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradient of the weighted logistic loss over windows given by the features of all their words, padding included."""
     count, steps = inside.shape
-    x = inputs(w, ids)
+    x = inputs(w, ids, firsts)
     steps_kept: list = []
     per_word = gates(w, x).reshape(count * steps, 2, 3 * HIDDEN)
     logits, (states, hidden, weight, pooled) = run(w, per_word, np.arange(count * steps).reshape(count, steps), inside, steps_kept)
@@ -96,13 +103,12 @@ def gradients(w: dict, ids: np.ndarray, inside: np.ndarray, target: np.ndarray,
         dh = dh * z + into @ w["recurrent"].transpose(0, 2, 1)
         d_in = np.concatenate([dz, dr, dn], axis=-1)
         d_gates[:, t, 0], d_gates[:, -1 - t, 1] = d_in
-    flat = d_gates.reshape(count, steps, 6 * HIDDEN)
-    g["input"], g["input_bias"] = np.einsum("bti,btj->ij", x, flat), flat.sum(axis=(0, 1))
+    flat = d_gates.reshape(count * steps, 6 * HIDDEN)
+    g["input"], g["input_bias"] = x.T @ flat, flat.sum(axis=0)
     dx = flat @ w["input"].T
     g["word"], g["chars"] = np.zeros_like(w["word"]), np.zeros_like(w["chars"])
-    np.add.at(g["word"], ids[..., 0], dx[..., :EMBEDDED])
-    for k in range(1, ids.shape[-1]):
-        np.add.at(g["chars"], ids[..., k], dx[..., EMBEDDED:])
+    np.add.at(g["word"], ids[firsts], dx[:, :EMBEDDED])
+    np.add.at(g["chars"], character_features(ids, firsts), np.repeat(dx[:, EMBEDDED:], np.diff(firsts, append=len(ids)), axis=0))
     g["word"][0] = g["chars"][0] = 0
     return g
 

@@ -2,9 +2,9 @@
 
 The network (``gru``) sees each word as itself and through its leading
 characters. A text's score is that of its most toxic window, so a few lines in
-a long text count in full. Labels mark whole texts, not windows: training first
-gives all windows the label of their text, then goes on with the window of each
-text that the network itself finds most toxic.
+a long text count in full. Labels mark whole texts, not windows: training takes
+the most toxic window of each text, found among all its windows, first by how
+often toxic texts hold its features, then by the network itself.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,11 +27,35 @@ WINDOW, STRIDE = 64, 32
 PREFIXES = (4, 6, 8)
 
 
-def word_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A row of hashes for each word (the word, then its leading parts), and the words of each text."""
-    starts, ends, sizes = word_bounds(data, bounds, PUNCTUATION)
+def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the features of all words (each word, then its leading parts), and where those of each word begin."""
     parts = [ends, *(np.minimum(ends, starts + n) for n in PREFIXES)]
-    return np.stack([word_hashes(data, starts, e) for e in parts], axis=1), sizes
+    return np.stack([word_hashes(data, starts, e) for e in parts], axis=1).ravel(), np.arange(len(starts)) * len(parts)
+
+
+@dataclass(frozen=True)
+class Texts:
+    """Texts as numbers of their distinct words, whose features begin at ``firsts``; the last word is padding without any."""
+
+    features: np.ndarray
+    firsts: np.ndarray
+    words: np.ndarray
+    sizes: np.ndarray
+
+
+def read_texts(column: pa.Array) -> Texts:
+    data, bounds = utf8(column)
+    starts, ends, sizes = word_bounds(data, bounds, PUNCTUATION)
+    _, chosen, words = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    order = np.argsort(chosen)
+    features, firsts = word_features(data, starts[chosen[order]], ends[chosen[order]])
+    return Texts(np.append(features, np.uint64(0)), np.append(firsts, len(features)), np.argsort(order)[words], sizes)
+
+
+def features_of(firsts: np.ndarray, total: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the features of ``words``, one word after the other, and how many each has."""
+    counts = np.diff(firsts, append=total)[words]
+    return np.repeat(firsts[words] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()), counts
 
 
 def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,132 +73,142 @@ class ToxicityModel:
     ids: KnownWords
     weights: dict[str, np.ndarray]
 
-    def feature_ids(self, hashes: np.ndarray, block: int = 1 << 16) -> np.ndarray:
-        """Numbers of the features of every word, and a row of zeros for padding."""
-        ids = np.zeros((len(hashes) + 1, hashes.shape[1]), np.int32)
-        for at in range(0, len(hashes), block):  # in blocks, to save memory
-            ids[at : min(at + block, len(hashes))] = self.ids(hashes[at : at + block])
-        return ids
+    def known_features(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the known features of every distinct word, its own (or 0) first, and where they begin."""
+        ids = self.ids(texts.features)
+        kept = ids > 0
+        kept[texts.firsts] = True
+        return ids[kept], np.cumsum(kept)[texts.firsts] - 1
 
-    def window_logits(self, ids: np.ndarray, sizes: np.ndarray, block: int = 1024) -> tuple[np.ndarray, np.ndarray]:
-        """Logit of every window, and its text. ``ids`` ends with a row for padding. Windows without a known feature differ in length alone, so one of each length is run."""
+    def window_logits(self, ids: np.ndarray, firsts: np.ndarray, words: np.ndarray, sizes: np.ndarray, block: int = 1024) -> tuple[np.ndarray, np.ndarray]:
+        """Logit of every window, and its text. Windows without a known feature differ in length alone, so one of each length is run."""
         starts, text = windows(sizes)
         upto = np.cumsum(sizes)[text]
-        known = np.concatenate([[0], np.cumsum(ids.any(axis=1))])
+        known = np.concatenate([[0], np.cumsum((np.maximum.reduceat(ids, firsts) > 0)[words])])
         ends = np.minimum(starts + WINDOW, upto)
         kind = np.where(known[ends] > known[starts], WINDOW + 1 + np.arange(len(starts)), ends - starts)
         _, chosen, same = np.unique(kind, return_index=True, return_inverse=True)
         starts, upto, logits = starts[chosen], upto[chosen], np.empty(len(chosen), np.float32)
+        per_word, padded = gru.gates(self.weights, gru.inputs(self.weights, ids, firsts)), np.append(words, len(firsts) - 1)
         for at in range(0, len(starts), block):
             places = starts[at : at + block, None] + np.arange(WINDOW)
             inside = places < upto[at : at + block, None]
-            words = gru.inputs(self.weights, ids[np.where(inside, places, -1)])
-            per_word = gru.gates(self.weights, words).reshape(inside.size, 2, -1)
-            logits[at : at + block], _ = gru.run(self.weights, per_word, np.arange(inside.size).reshape(inside.shape), inside)
+            logits[at : at + block], _ = gru.run(self.weights, per_word, padded[np.where(inside, places, -1)], inside)
         return logits[same], text
 
-    def scores(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def scores(self, texts: Texts) -> np.ndarray:
         """From 0 to 1 for each text: its most toxic window."""
-        logits, text = self.window_logits(self.feature_ids(hashes), sizes)
-        highest = np.maximum.reduceat(logits, np.searchsorted(text, np.arange(len(sizes)))) if len(sizes) else logits
+        logits, text = self.window_logits(*self.known_features(texts), texts.words, texts.sizes)
+        highest = np.maximum.reduceat(logits, np.searchsorted(text, np.arange(len(texts.sizes)))) if len(texts.sizes) else logits
         return 1 / (1 + np.exp(-highest.astype(float)))
 
 
-def telling_features(texts: DataFrame, most: int) -> np.ndarray:
-    """Features that texts of one label hold more often than chance, the most telling first.
+def telling_features(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features that texts of one label hold more often than chance, the most telling first, and how far each speaks for a toxic text.
 
-    ``texts`` has ``toxic`` and the feature hashes of its ``words`` for each text; both labels occur.
+    ``texts`` has ``toxic`` and ``text``; both labels occur.
     """
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for toxic, words in zip(batch.column("toxic").to_pylist(), batch.column("words"), strict=True):
-                for kind, column in enumerate(np.frombuffer(words.as_py(), np.int64).reshape(-1, 1 + len(PREFIXES)).T):
-                    features = np.unique(column)
-                    same = [pa.array(np.full(len(features), x, np.int32)) for x in (kind, toxic)]
-                    yield pa.RecordBatch.from_arrays([pa.array(features), *same], ["feature", "kind", "toxic"])
+        for batch in slices(batches, "text", 1 << 20):
+            texts, toxic = read_texts(batch.column("text")), batch.column("toxic").to_numpy()
+            owner, words = np.divmod(np.unique(np.repeat(np.arange(len(toxic)), texts.sizes) * len(texts.firsts) + texts.words), len(texts.firsts))
+            places, counts = features_of(texts.firsts, len(texts.features), words)
+            distinct, number = np.unique(texts.features, return_inverse=True)
+            owner, number = np.divmod(np.unique(np.repeat(owner, counts) * len(distinct) + number[places]), len(distinct))
+            n, bad = np.bincount(number, minlength=len(distinct)), np.bincount(number, toxic[owner], len(distinct)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n), pa.array(bad)], ["feature", "texts", "bad"])
 
     share = texts.agg(F.avg("toxic")).first()[0]
-    counts = texts.select("toxic", "words").mapInArrow(held, "feature long, kind int, toxic int")
-    counts = counts.groupBy("feature", "kind").agg(F.count("toxic").alias("texts"), F.sum("toxic").alias("bad")).filter("texts >= 4")
+    counts = texts.select("toxic", "text").mapInArrow(held, "feature long, texts long, bad long")
+    counts = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("bad").alias("bad")).filter("texts >= 4")
     expected = F.col("texts") * share
     excess = (F.col("bad") - expected) ** 2 / (expected * (1 - share))
-    # A short word is also its own leading part; what tells more counts.
-    telling = counts.withColumn("excess", excess).filter("excess > 15").groupBy("feature").agg(F.max("excess").alias("excess"))
-    ranked = telling.orderBy(F.desc("excess"), "feature").limit(most)
-    return ranked.select("feature").toArrow().column("feature").to_numpy().view(np.uint64)
+    ranked = counts.withColumn("excess", excess).filter("excess > 15").orderBy(F.desc("excess"), "feature").limit(most).toArrow()
+    n, bad = (ranked.column(c).to_numpy() for c in ("texts", "bad"))
+    return ranked.column("feature").to_numpy().view(np.uint64), np.log((bad + 0.5) / (n - bad + 0.5) * (1 - share) / share)
+
 
+def most_toxic_windows(texts: DataFrame, model: ToxicityModel, evidence: np.ndarray | None = None, epoch: int = 0) -> pa.Table:
+    """Of every text the window that ``model`` finds most toxic among all: features of its words, and how many words it has.
 
-def fit(known: np.ndarray, ids: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, epochs: int = 8, clean_weight: float = 3.0, seed: int = 7) -> ToxicityModel:
-    """The network trained on texts given by the feature numbers of their words and a row of zeros; ``toxic`` holds 0 or 1 for each."""
+    With ``evidence`` for each known feature, its sum decides instead, and
+    clean texts, whose windows are all clean, add another window per ``epoch``.
+    """
+    fitted = texts.sparkSession.sparkContext.broadcast((model, evidence))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, evidence = fitted.value
+        for batch in slices(batches, "text", 1 << 20):
+            read, toxic = read_texts(batch.column("text")), batch.column("toxic").to_numpy()
+            ids, firsts = model.known_features(read)
+            starts, owner = windows(read.sizes)
+            ends = np.minimum(starts + WINDOW, np.cumsum(read.sizes)[owner])
+            if evidence is None:
+                value, _ = model.window_logits(ids, firsts, read.words, read.sizes)
+            else:
+                sums = np.concatenate([[0], np.cumsum(np.add.reduceat(np.append(0, evidence)[ids], firsts)[read.words])])
+                value = sums[ends] - sums[starts]
+            order, counts = np.lexsort((value, owner)), np.bincount(owner, minlength=len(toxic))
+            chosen = order[np.cumsum(counts) - 1]
+            if evidence is not None:
+                other = np.cumsum(counts) - counts + (read.sizes * 40503 + epoch * 977) % counts
+                chosen = np.concatenate([chosen, other[toxic == 0]])
+            found = []
+            for i in chosen:
+                words = np.full(WINDOW, len(firsts) - 1)
+                words[: ends[i] - starts[i]] = read.words[starts[i] : ends[i]]
+                places, n = features_of(firsts, len(ids), words)
+                found.append((ids[places].astype(np.uint16).tobytes(), n.astype(np.uint32).tobytes()))
+            rows = pa.array(owner[chosen])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(rows), batch.column("toxic").take(rows), pa.array(ends[chosen] - starts[chosen]), *(pa.array(x, pa.binary()) for x in zip(*found, strict=True))],
+                ["doc_id", "toxic", "size", "ids", "counts"],
+            )
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    found = texts.mapInArrow(choose, f"doc_id {kind}, toxic int, size long, ids binary, counts binary").toArrow()
+    fitted.destroy()
+    return found.sort_by([(c, "ascending") for c in ("doc_id", "toxic", "size", "ids")])
+
+
+def fit(texts: DataFrame, known: np.ndarray, evidence: np.ndarray, epochs: int = 8, clean_weight: float = 3.0, seed: int = 7) -> ToxicityModel:
+    """The network trained on ``texts`` with ``doc_id``, ``toxic`` (0 or 1) and ``text``; Spark reads them whole in every epoch."""
     rng = np.random.default_rng(seed)
-    model = ToxicityModel(KnownWords(known), gru.new_weights(len(known) + 1, rng))
-    starts, owner = windows(sizes)
-    upto, adam = np.cumsum(sizes)[owner], gru.Adam()
+    model, adam = ToxicityModel(KnownWords(known), gru.new_weights(len(known) + 1, rng)), gru.Adam()
     for epoch in range(epochs):
-        if epoch < 2:
-            chosen = rng.permutation(len(starts))[: 3 * len(sizes)]
-        else:
-            logits, _ = model.window_logits(ids, sizes)
-            order = np.lexsort((logits, owner))
-            chosen = rng.permutation(order[np.append(np.flatnonzero(np.diff(owner[order])), len(order) - 1)])
-        for at in range(0, len(chosen), 128):
-            part = chosen[at : at + 128]
-            places = starts[part, None] + np.arange(WINDOW)
-            inside = places < upto[part, None]
-            target = toxic[owner[part]].astype(np.float32)
-            adam.step(model.weights, gru.gradients(model.weights, ids[np.where(inside, places, -1)], inside, target, np.where(target, 1, clean_weight)))
+        found = most_toxic_windows(texts, model, evidence if epoch < 2 else None, epoch)
+        order = rng.permutation(len(found))
+        size = min(128, len(order) // 32 + 1)  # a small sample takes as many steps as a large one
+        for at in range(0, len(order), size):
+            part = found.take(order[at : at + size])
+            ids, counts = (np.frombuffer(b"".join(part.column(c).to_pylist()), t).astype(np.int64) for c, t in (("ids", np.uint16), ("counts", np.uint32)))
+            inside = np.arange(WINDOW) < part.column("size").to_numpy()[:, None]
+            target = part.column("toxic").to_numpy().astype(np.float32)
+            adam.step(model.weights, gru.gradients(model.weights, ids, np.cumsum(counts) - counts, inside, target, np.where(target, 1, clean_weight)))
     return model
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", texts_per_label: int = 2000, words_per_text: int = 1024, most_features: int = 20_000) -> ToxicityModel | None:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", texts_per_label: int = 2000, most_features: int = 20_000) -> ToxicityModel | None:
     """A model of ``labels`` (0 or 1 per document id); None unless both labels occur.
 
     It is fitted on at most ``texts_per_label`` texts of each label, chosen by
-    a hash of their id, and of each on at most ``words_per_text`` words, taken
-    in windows spread evenly over the whole text. The network knows at most
+    a hash of their id and read whole. The network knows at most
     ``most_features`` features (below 65,536), chosen by counts that Spark
-    takes; the driver gets their numbers only.
+    takes; the driver gets one or two windows of each text at a time.
     """
     rows = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
     marked = labels.select(labels[id_column].alias("doc_id"), labels[label_column].cast("int").alias("toxic"))
     marked = marked.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     sample = even_sample(marked.join(rows.select("doc_id"), "doc_id", "left_semi"), ["toxic"], "doc_id", texts_per_label)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
-            hashes, sizes = word_features(*utf8(batch.column("text")))
-            ends, found = np.cumsum(sizes), []
-            for size, end in zip(sizes, ends, strict=True):
-                firsts = np.arange(0, max(size, 1), WINDOW)
-                most = words_per_text // WINDOW
-                firsts = firsts if len(firsts) <= most else np.linspace(0, size - WINDOW, most).astype(np.int64)
-                places = (firsts[:, None] + np.arange(WINDOW)).ravel()
-                found.append(hashes[end - size + places[places < size]].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(found, pa.binary())], ["doc_id", "toxic", "words"])
-
     # The sample has at most 2 * texts_per_label rows, so it is small enough to send everywhere.
     texts = rows.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text")
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    words = texts.mapInArrow(read, f"doc_id {kind}, toxic int, words binary").dropDuplicates(["doc_id", "toxic"])
-    words = stored(words, "toxicity-words")
-    if words.select("toxic").distinct().count() < 2:
+    # In as many files as tasks can run at once, for every epoch reads them.
+    texts = texts.repartition(rows.sparkSession.sparkContext.defaultParallelism, "doc_id").dropDuplicates(["doc_id", "toxic"])
+    texts = stored(texts, "toxicity-texts")
+    if texts.select("toxic").distinct().count() < 2:
         return None
-    features = telling_features(words, most_features)
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = KnownWords(features)
-        for batch in batches:
-            ids = [known(np.frombuffer(x.as_py(), np.uint64)).astype(np.uint16).tobytes() for x in batch.column("words")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(ids, pa.binary())], ["doc_id", "toxic", "ids"])
-
-    found = words.mapInArrow(number, f"doc_id {kind}, toxic int, ids binary").toArrow()
-    found = found.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    width = 1 + len(PREFIXES)
-    sizes = pc.binary_length(found.column("ids")).to_numpy().astype(np.int64) // (2 * width)
-    padding = bytes(2 * width)
-    ids = np.frombuffer(b"".join([*(x.as_py() for x in found.column("ids")), padding]), np.uint16).reshape(-1, width)
-    return fit(features, ids, sizes, found.column("toxic").to_numpy())
+    return fit(texts, *telling_features(texts, most_features))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -191,7 +224,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_column: str
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             known = fitted.value
-            scores = known.scores(*word_features(*utf8(batch.column("text")))) if known else np.zeros(len(batch))
+            scores = known.scores(read_texts(batch.column("text"))) if known else np.zeros(len(batch))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return rows.mapInArrow(score, T.StructType([rows.schema["doc_id"], T.StructField("score", T.DoubleType())]))

@@ -99,14 +99,16 @@ def test_long_texts_have_the_same_grams_in_pieces(monkeypatch):
 def test_network_gradients_match_differences():
     rng = np.random.default_rng(1)
     w = {k: v.astype(float) for k, v in gru.new_weights(30, rng).items()}
-    ids, inside, target = rng.integers(0, 30, (5, 7, 4)), rng.random((5, 7)) > 0.2, np.array([0.0, 1, 1, 0, 1])
+    ids, inside, target = rng.integers(0, 30, 5 * 7 * 4), rng.random((5, 7)) > 0.2, np.array([0.0, 1, 1, 0, 1])
+
+    firsts = np.arange(0, len(ids), 4)
 
     def loss() -> float:
-        per_word = gru.gates(w, gru.inputs(w, ids)).reshape(35, 2, -1)
+        per_word = gru.gates(w, gru.inputs(w, ids, firsts))
         logits, _ = gru.run(w, per_word, np.arange(35).reshape(5, 7), inside)
         return float(np.mean(np.log1p(np.exp(logits)) - target * logits))
 
-    for name, gradient in gru.gradients(w, ids, inside, target, np.ones(5)).items():
+    for name, gradient in gru.gradients(w, ids, firsts, inside, target, np.ones(5)).items():
         at = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         value = w[name][at]
         w[name][at] = value + 1e-3
@@ -131,6 +133,15 @@ def test_toxicity_of_held_out_documents_and_odd_texts(spark):
     assert toxicity.learn_toxicity(docs, labels.filter("toxic = 0")) is None
 
 
+def test_toxic_passages_anywhere_in_long_texts_are_learned(spark):
+    # Made up for the test: the one insult of a long text lies at another place in each.
+    texts = ["of the and " * (100 + 37 * i) + "you moron " + "of the and " * (3000 - 37 * i) for i in range(40)] + ["of the and " * 1000] * 40
+    docs = frame(spark, texts)
+    model = toxicity.learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") < 40).cast("int").alias("toxic")))
+    scores = [r.score for r in toxicity.score_toxicity(frame(spark, ["you moron", "of the and"]), model).orderBy("doc_id").collect()]
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_every_word_lies_in_a_window():
     sizes = np.array([0, 1, 63, 64, 65, 97, 500])
     starts, text = toxicity.windows(sizes)
