@@ -1,7 +1,7 @@
 """Toxicity scores: a recurrent network reads every text in overlapping windows.
 
-The network (``gru``) sees each word as itself and through its leading
-characters. A text's score is that of its most toxic window, so a few lines in
+The network (``gru``) sees each word as itself and through all its character
+n-grams, so compounds and changed spellings resemble the words they hold. A text's score is that of its most toxic window, so a few lines in
 a long text count in full. Labels mark whole texts, not windows: training takes
 the most toxic window of each text, found among all its windows, first by how
 often toxic texts hold its features, then by the network itself.
@@ -23,14 +23,36 @@ from parcelworks.llm.storage import even_sample, stored
 from parcelworks.llm.words import PUNCTUATION, KnownWords, slices, utf8, word_bounds, word_hashes
 
 WINDOW, STRIDE = 64, 32
-#: Bytes of the leading parts of a word that are read as character features.
-PREFIXES = (4, 6, 8)
+#: Lengths of the character n-grams of a word.
+NGRAMS = range(3, 6)
+#: Tell n-grams inside a word, at its start and at its end from each other and from whole words.
+KINDS = np.random.default_rng(20240301).integers(1, 2**63, 3, dtype=np.uint64)
 
 
 def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the features of all words (each word, then its leading parts), and where those of each word begin."""
-    parts = [ends, *(np.minimum(ends, starts + n) for n in PREFIXES)]
-    return np.stack([word_hashes(data, starts, e) for e in parts], axis=1).ravel(), np.arange(len(starts)) * len(parts)
+    """Hashes of the features of all words, and where those of each word begin: the word, then all its character n-grams.
+
+    The start and the end of a word count as characters of its n-grams.
+    """
+    sizes = ends - starts + 1
+    places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    owner = np.repeat(np.arange(len(starts)), sizes)
+    # Edges of characters: every byte that does not continue one, and the end of the word.
+    edge = (places == starts[owner]) | (places == ends[owner])
+    edge[~edge] = data[places[~edge]] & 0xC0 != 0x80
+    places, owner = places[edge], owner[edge]
+    hashes, owners = [word_hashes(data, starts, ends)], [np.arange(len(starts))]
+    for n in range(NGRAMS[0] - 1, NGRAMS[-1] + 1):
+        same = np.flatnonzero(owner[n:] == owner[:-n])
+        spans, own = word_hashes(data, places[same], places[same + n]), owner[same]
+        first, last = places[same] == starts[own], places[same + n] == ends[own]
+        for kind, (chosen, size) in enumerate(((np.ones(len(same), bool), n), (first, n + 1), (last, n + 1))):
+            if size in NGRAMS:
+                hashes.append(spans[chosen] ^ KINDS[kind])
+                owners.append(own[chosen])
+    owner = np.concatenate(owners)
+    counts = np.bincount(owner, minlength=len(starts))
+    return np.concatenate(hashes)[np.argsort(owner, kind="stable")], np.cumsum(counts) - counts
 
 
 @dataclass(frozen=True)

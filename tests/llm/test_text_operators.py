@@ -142,6 +142,18 @@ def test_toxic_passages_anywhere_in_long_texts_are_learned(spark):
     assert scores[0] > 0.5 > scores[1]
 
 
+def test_character_features_cover_whole_words():
+    def features(word: str) -> set[int]:
+        data = np.frombuffer(word.encode(), np.uint8)
+        return set(toxicity.word_features(data, np.array([0]), np.array([len(data)]))[0].tolist())
+
+    # "<" and ">" stand for the ends of a word.
+    assert len(features("idiot")) == 1 + len(["<id", "idi", "dio", "iot", "ot>", "<idi", "idio", "diot", "iot>", "<idio", "idiot", "diot>"])
+    assert len(features("vollidiot") & features("idiot")) == len(["idi", "dio", "iot", "ot>", "idio", "diot", "iot>", "idiot", "diot>"])
+    assert len(features("id1ot") & features("idiot")) == len(["<id", "ot>"])
+    assert len(features("éa")) == 1 + len(["<éa", "éa>"])
+
+
 def test_every_word_lies_in_a_window():
     sizes = np.array([0, 1, 63, 64, 65, 97, 500])
     starts, text = toxicity.windows(sizes)
