@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm import language, language_model, mixing, pieces, sharding, simhash, token_counts, toxicity, vector_links, vector_search
+from parcelworks.llm import language, language_model, mixing, pieces, repeated_text, sharding, simhash, token_counts, toxicity, vector_links, vector_search
 from parcelworks.llm.storage import fold, fresh_folder
 from parcelworks.sources.tables import read_parquet_table
 
@@ -119,3 +119,10 @@ def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document, by word shares and by a neural model; a seventh is held out from learning."""
     docs = read_parquet_table(spark, data_dir, "documents")
     return language_model.score_texts(docs, fold(F.col("doc_id"), 7) == 2)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document once passages of 100 bytes that an earlier one holds are gone."""
+    cleaned = repeated_text.without_repeats(read_parquet_table(spark, data_dir, "documents"), length=100)
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
