@@ -18,10 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from parcelworks.llm.storage import even_sample
-from parcelworks.llm.words import utf8
+from parcelworks.llm.words import from_text, utf8
 
 #: N-grams are hashed to so many features.
 FEATURES = 1 << 15
@@ -128,16 +127,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_column:
     rows = rows.withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     fitted = rows.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
         known = fitted.value or LanguageModel([UNDETERMINED], np.zeros((FEATURES, 1), np.float32))
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
-                part = batch.slice(at, BLOCK)
-                scores = known.scores(presence(*utf8(part.column("text"))))
-                lettered = part.column("lettered").to_numpy(zero_copy_only=False)
-                names = np.where(lettered, np.array(known.languages, object)[scores.argmax(axis=1)], UNDETERMINED)
-                best = np.where(lettered, np.clip(scores.max(axis=1), 0, 1), 0).astype(float)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(best)], ["doc_id", "lang_pred", "score"])
-
-    found = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    return rows.mapInArrow(predict, T.StructType([rows.schema["doc_id"], *found]))
+                scores = known.scores(presence(*utf8(batch.slice(at, BLOCK).column("text"))))
+                names = np.array(known.languages, object)[scores.argmax(axis=1)]
+                best = np.clip(scores.max(axis=1), 0, 1).astype(float)
+                yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(best)], ["lang_pred", "score"])
+
+    found = rows.select("doc_id", "lettered", from_text(F.col("text"), predict, "lang_pred string, score double").alias("found"))
+    named = F.when(F.col("lettered"), F.col("found.lang_pred")).otherwise(UNDETERMINED)
+    return found.select("doc_id", named.alias("lang_pred"), F.when(F.col("lettered"), F.col("found.score")).otherwise(0.0).alias("score"))

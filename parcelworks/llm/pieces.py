@@ -15,25 +15,27 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from parcelworks.llm.words import WordNumbers, slices
+from parcelworks.llm.words import WordNumbers, from_text, slices
 
 MARKER = "▁"
+#: What a word in the table takes besides its own text and the decoded one.
+ENTRY_BYTES = 250
 _MARKED = re.compile(" *[^ ]+| +")
 
 
 class PieceTable:
     """Ids and decoded text of every distinct marked word met so far.
 
-    A table that holds ``max_words`` starts anew before the next texts, which
-    bounds its memory and changes no result.
+    A table whose words take ``max_bytes``, each counted with its entry, starts
+    anew before the next texts, which bounds its memory and changes no result.
     """
 
-    def __init__(self, model: bytes, max_words: int = 400_000):
+    def __init__(self, model: bytes, max_bytes: int = 48 << 20):
         self.processor = SentencePieceProcessor(model_proto=model)
-        self.max_words = max_words
+        self.max_bytes = max_bytes
         pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
         if any(MARKER in piece.lstrip(MARKER) for piece in pieces):
             raise ValueError("pieces of this model run across word markers")
@@ -44,11 +46,13 @@ class PieceTable:
         self.ids = np.zeros(0, np.int32)
         self.starts = np.zeros(1, np.int64)
         self.decoded: list[str] = []
+        self.held = 0
 
     def _segment(self) -> None:
         """Segments the words that are new to the table."""
         fresh, self.words.fresh = self.words.fresh, []
         if fresh:
+            self.held += sum(map(len, fresh)) * 2 + ENTRY_BYTES * len(fresh)
             ids = self.processor.encode(fresh, num_threads=1)
             if "" in fresh:  # a marker that ends the text
                 ids[fresh.index("")] = [self.processor.piece_to_id(MARKER)]
@@ -66,7 +70,7 @@ class PieceTable:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """All ids, the offsets of each text in them, and the decoded texts."""
-        if len(self.words) > self.max_words:
+        if self.held > self.max_bytes:
             self._clear()
         words = [self.marked_words(t or "") for t in texts]
         at = self.words.numbers([w for ws in words for w in ws])
@@ -83,7 +87,7 @@ class PieceTable:
         )
 
 
-def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text", slice_bytes: int = 4 << 20) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text", slice_bytes: int = 1 << 20) -> DataFrame:
     """Per row: its id, the ``ids`` of its whole text, and the text ``decoded`` from them.
 
     Ids and decoded texts equal those of the sentencepiece library with
@@ -95,12 +99,12 @@ def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", t
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
         table = PieceTable(model.value)
         for batch in slices(batches, "text", slice_bytes):
             ids, offsets, decoded = table.encode(batch.column("text").to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
 
-    found = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
-    return rows.mapInArrow(encode, T.StructType([rows.schema["doc_id"], *found]))
+    found = from_text(F.col("text"), encode, "ids array<int>, decoded string")
+    return rows.select("doc_id", found.alias("found")).select("doc_id", "found.ids", "found.decoded")

@@ -16,11 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from parcelworks.llm import gru
 from parcelworks.llm.storage import even_sample, stored
-from parcelworks.llm.words import PUNCTUATION, KnownWords, slices, utf8, word_bounds, word_hashes
+from parcelworks.llm.words import PUNCTUATION, KnownWords, from_text, slices, utf8, word_bounds, word_hashes
 
 WINDOW, STRIDE = 64, 32
 #: Lengths of the character n-grams of a word.
@@ -243,10 +242,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_column: str
     rows = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
     fitted = rows.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
         for batch in slices(batches, "text", 1 << 20):
             known = fitted.value
             scores = known.scores(read_texts(batch.column("text"))) if known else np.zeros(len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            yield pa.StructArray.from_arrays([pa.array(scores, pa.float64())], ["score"])
 
-    return rows.mapInArrow(score, T.StructType([rows.schema["doc_id"], T.StructField("score", T.DoubleType())]))
+    return rows.select("doc_id", from_text(F.col("text"), score, "score double").alias("found")).select("doc_id", "found.score")

@@ -5,13 +5,15 @@ Texts are read as one buffer of UTF-8 bytes, and every word becomes a 64-bit has
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Bytes hashed at a time; bounds the memory of the hashing.
 HASH_BLOCK = 1 << 21
@@ -59,6 +61,18 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int) -> Iter
             first = last
 
 
+def from_text(text: Column, results: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.StructArray]], kind: str) -> Column:
+    """A struct of type ``kind`` for each text; only texts go to Python, all else of their rows stays in the JVM.
+
+    ``results`` gets batches with one column, ``text``, and may answer in smaller ones.
+    """
+
+    def answer(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from results(pa.RecordBatch.from_arrays([part], ["text"]) for part in texts)
+
+    return F.arrow_udf(answer, kind)(text)
+
+
 def word_bounds(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the number of words of each text; ``breaks`` marks the bytes between words."""
     if bounds[-1] == bounds[0]:

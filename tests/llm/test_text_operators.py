@@ -67,7 +67,7 @@ def test_pieces_equal_the_library(spark):
 def test_piece_table_starts_anew_without_changing_results():
     with open(jobs.tokenizer_file("piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    small, large = pieces.PieceTable(model, max_words=2), pieces.PieceTable(model)
+    small, large = pieces.PieceTable(model, max_bytes=600), pieces.PieceTable(model)
     for text in ("one two three", "three four", "one  five "):
         assert [x.tolist() for x in small.encode([text])[:2]] == [x.tolist() for x in large.encode([text])[:2]]
 
