@@ -40,10 +40,10 @@ def name_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose fingerprints over three words differ in at most three bits: that with the smallest id."""
     # Ids may be null or repeat; with a hash of the row they tell all but equal rows apart.
-    keyed = docs.select(F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash")).alias("key"), *docs.columns)
+    keyed = docs.select(F.struct("doc_id", F.xxhash64(F.struct("*")).alias("hash")).alias("key"), "text", F.struct("*").alias("row"))
     found = simhash.near_duplicates(keyed, shingle_words=3, max_distance=3, id_column="key")
     kept = found.select(F.xxhash64("component_id").alias("place"), F.col("component_id").alias("kept")).distinct()
-    rows = keyed.select(F.xxhash64("key").alias("place"), "key", F.struct(*docs.columns).alias("row"))
+    rows = keyed.select(F.xxhash64("key").alias("place"), "key", "row")
     same = (rows["place"] == kept["place"]) & rows["key"].eqNullSafe(kept["kept"])
     # Of equal rows one stays; they already lie together after the join.
     return rows.join(kept, same).groupBy(rows["place"], "key").agg(F.first("row").alias("row")).select("row.*")
