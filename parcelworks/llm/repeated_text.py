@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from parcelworks.llm.words import utf8, word_hashes
 
 #: A perfect difference cover: every difference modulo the period is that of two members.
-PERIOD, COVER = 73, [1, 2, 4, 8, 16, 32, 37, 55, 64]
+PERIOD, COVER = 31, [1, 5, 11, 24, 25, 27]
 #: Cover suffixes that one task sorts together, on average.
 SAMPLE_PER_BUCKET = 1 << 21
 #: A text is cut into chunks after about one of so many places, which its bytes alone decide.
-CHUNK_BITS = 11
+CHUNK_BITS = 8
 NONE = np.zeros(0, np.int64)
 
 
@@ -64,27 +64,36 @@ class Block:
         return places, word_hashes(self.data, places, places + width, fold=False)
 
     def chunks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and digest of every chunk that is as long as a passage."""
+        """Start, end and digest of every chunk together with the passages that run out of it."""
         cuts = NONE
         if len(self.data) >= 8:
             near = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(self.data, 8)).view("<u8").ravel()
             cuts = np.flatnonzero(near * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CHUNK_BITS) == 0) + 8
         cuts = np.unique(np.concatenate([self.bounds, cuts]))
-        first, last = cuts[:-1], cuts[1:]
+        first = cuts[:-1]
+        last = np.minimum(cuts[1:] + self.length - 1, self.bounds[np.searchsorted(self.bounds, first, "right")])
         long = last - first >= self.length
         first, last, view = first[long], last[long], memoryview(self.data)
         digests = b"".join(blake2b(view[a:b], digest_size=16).digest() for a, b in zip(first.tolist(), last.tolist(), strict=True))
         return first, last, np.frombuffer(digests, "S16") if digests else np.zeros(0, "S16")
 
-    def cut(self, keys: np.ndarray) -> np.ndarray:
-        """Where each bucket begins in ascending 64-bit ``keys``."""
-        bucket = (keys >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
-        return np.searchsorted(bucket, np.arange(self.buckets + 1, dtype=np.uint64))
+    def dealt(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct keys in order of bucket and place, the place of each, which one each place has, and where buckets begin.
 
+        Neighbours in a bucket come from the same text, so their ids compress well.
+        """
+        found, at, which = np.unique(keys, return_index=True, return_inverse=True)
+        leading = found.view(">u8").reshape(-1, 2)[:, 0].astype(np.uint64) if found.dtype.kind == "S" else found
+        bucket = (leading >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
+        order = np.argsort(bucket << np.uint64(32) | at.astype(np.uint64))
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        return found[order], at[order], rank[which], np.searchsorted(bucket, np.arange(self.buckets + 1, dtype=np.uint64))
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, the first place of each, the number of each place's key, and how often each occurs."""
-    return np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    def later(self, keys: np.ndarray, answers: pa.Table, column: str) -> np.ndarray:
+        """Whether the key of each place also stands earlier, here or in another block."""
+        _, at, which, cuts = self.dealt(keys)
+        return unpacked(answers, column, cuts)[which] | (at[which] != np.arange(len(which)))
 
 
 def unpacked(answers: pa.Table, column: str, cuts: np.ndarray) -> np.ndarray:
@@ -97,27 +106,20 @@ def unpacked(answers: pa.Table, column: str, cuts: np.ndarray) -> np.ndarray:
     return bits
 
 
-def digest_order(digests: np.ndarray) -> np.ndarray:
-    """Leading eight bytes of 16-byte digests, as numbers in the same order."""
-    return digests.view(">u8").reshape(-1, 2)[:, 0].astype(np.uint64)
-
-
 def repeated_in_block(block: Block, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """What the first answers settle: starts that repeat a chunk, and the starts still to be sorted."""
     repeats = np.zeros(len(block.data) + 1, np.int32)
     first, last, digests = block.chunks()
     if len(first):
-        keys, at, which, _ = distinct(digests)
-        later = unpacked(answers, "seen", block.cut(digest_order(keys)))[which]
-        later |= at[which] != np.arange(len(which))
+        later = block.later(digests, answers, "seen")
         np.add.at(repeats, first[later], 1)
         np.add.at(repeats, last[later] - block.length + 1, -1)
     repeats = np.cumsum(repeats[:-1]) > 0
     places, hashes = block.cover()
     near = np.zeros(len(block.data) + 1, np.int32)
     if len(places):
-        keys, _, which, count = distinct(hashes)
-        tied = places[((count > 1) | unpacked(answers, "tied", block.cut(keys)))[which]]
+        _, _, which, cuts = block.dealt(hashes)
+        tied = places[((np.bincount(which) > 1) | unpacked(answers, "tied", cuts))[which]]
         np.add.at(near, np.maximum(tied - PERIOD + 1, 0), 1)
         np.add.at(near, tied + 1, -1)
     return repeats, np.flatnonzero((np.cumsum(near[:-1]) > 0) & ~repeats & block.starts(block.length))
@@ -130,7 +132,7 @@ def first_seen(table: pa.Table, keys: str, kind: str) -> list[bytes]:
     sizes = [len(p) for p in parts]
     key, owner = np.concatenate(parts), np.concatenate([np.frombuffer(b, np.int64) for b in ids])
     block = np.repeat(table.column("block").to_numpy(), sizes)
-    number = distinct(key)[2] if kind == "S16" else key
+    number = np.unique(key, return_inverse=True)[1] if kind == "S16" else key
     order = np.lexsort((block, owner, number))
     seen = np.zeros(len(key), bool)
     seen[order[1:]] = number[order[1:]] == number[order[:-1]]
@@ -172,11 +174,11 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
 
     def sampled(table: pa.Table) -> pa.Table:
         block = Block(table, length, buckets)
-        keys = distinct(block.cover()[1])[0]
-        tags, cuts = (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), block.cut(keys)
+        keys, _, _, cuts = block.dealt(block.cover()[1])
+        tags = (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32)
         first, _, digests = block.chunks()
-        chunks, at, _, _ = distinct(digests)
-        ids, chunk_cuts = block.owners(first[at]), block.cut(digest_order(chunks))
+        chunks, at, _, chunk_cuts = block.dealt(digests)
+        ids = block.owners(first[at])
         used = np.flatnonzero((np.diff(cuts) > 0) | (np.diff(chunk_cuts) > 0))
         parts = [(tags, cuts), (chunks, chunk_cuts), (ids, chunk_cuts)]
         blobs = [pa.array([x[c[b] : c[b + 1]].tobytes() for b in used], pa.binary()) for x, c in parts]
@@ -190,8 +192,8 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
     def unsettled(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table, length, buckets)
         _, places = repeated_in_block(block, answers)
-        keys, at, _, _ = distinct(word_hashes(block.data, places, places + length, fold=False))
-        ids, cuts = block.owners(places[at]), block.cut(keys)
+        keys, at, _, cuts = block.dealt(word_hashes(block.data, places, places + length, fold=False))
+        ids = block.owners(places[at])
         used = np.flatnonzero(np.diff(cuts))
         blobs = [pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in used], pa.binary()) for x in (keys, ids)]
         return pa.table([pa.array(used), pa.array(np.full(len(used), table.column("block")[0].as_py())), *blobs], ["bucket", "block", "keys", "ids"])
@@ -203,9 +205,8 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
         block = Block(table, length, buckets)
         repeats, places = repeated_in_block(block, answers)
         if len(places):
-            keys, at, which, _ = distinct(word_hashes(block.data, places, places + length, fold=False))
-            later = unpacked(answers, "repeated", block.cut(keys))[which]
-            repeats[places[later | (at[which] != np.arange(len(which)))]] = True
+            hashes = word_hashes(block.data, places, places + length, fold=False)
+            repeats[places[block.later(hashes, answers, "repeated")]] = True
         return block_result(block, repeats)
 
     # The texts are dealt out once: Spark reuses that exchange in all three places.
