@@ -29,17 +29,17 @@ PERIOD, COVER = 31, [1, 5, 11, 24, 25, 27]
 #: Cover suffixes that one task sorts together, on average.
 SAMPLE_PER_BUCKET = 1 << 21
 #: A text is cut into chunks after about one of so many places, which its bytes alone decide.
-CHUNK_BITS = 8
+CHUNK_BITS = 7
 NONE = np.zeros(0, np.int64)
 
 
 class Block:
     """Texts of one block in order of id, and what is sent about them."""
 
-    def __init__(self, table: pa.Table, length: int, buckets: int):
+    def __init__(self, table: pa.Table, length: int, bucket_bits: int):
         ids = table.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
         order = np.lexsort((table.column("text_hash").to_numpy(), ids))
-        self.table, self.ids, self.length, self.buckets = table.take(order), ids[order], length, buckets
+        self.table, self.ids, self.length, self.bucket_bits = table.take(order), ids[order], length, bucket_bits
         data, bounds = utf8(self.table.column("text"))
         self.data, self.bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
@@ -77,18 +77,23 @@ class Block:
         digests = b"".join(blake2b(view[a:b], digest_size=16).digest() for a, b in zip(first.tolist(), last.tolist(), strict=True))
         return first, last, np.frombuffer(digests, "S16") if digests else np.zeros(0, "S16")
 
-    def dealt(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct keys in order of bucket and place, the place of each, which one each place has, and where buckets begin.
+    def dealt(self, keys: np.ndarray, by_place: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct keys by bucket, the first place of each, which one each place has, and where buckets begin.
 
-        Neighbours in a bucket come from the same text, so their ids compress well.
+        The leading bits of a key are its bucket. In a bucket, keys are in order of
+        place, so that neighbours come from one text and their ids compress well,
+        or else in ascending order.
         """
         found, at, which = np.unique(keys, return_index=True, return_inverse=True)
         leading = found.view(">u8").reshape(-1, 2)[:, 0].astype(np.uint64) if found.dtype.kind == "S" else found
-        bucket = (leading >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
+        bucket = leading >> np.uint64(64 - self.bucket_bits)
+        cuts = np.searchsorted(bucket, np.arange((1 << self.bucket_bits) + 1, dtype=np.uint64))
+        if not by_place:
+            return found, at, which, cuts
         order = np.argsort(bucket << np.uint64(32) | at.astype(np.uint64))
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
-        return found[order], at[order], rank[which], np.searchsorted(bucket, np.arange(self.buckets + 1, dtype=np.uint64))
+        return found[order], at[order], rank[which], cuts
 
     def later(self, keys: np.ndarray, answers: pa.Table, column: str) -> np.ndarray:
         """Whether the key of each place also stands earlier, here or in another block."""
@@ -118,7 +123,7 @@ def repeated_in_block(block: Block, answers: pa.Table) -> tuple[np.ndarray, np.n
     places, hashes = block.cover()
     near = np.zeros(len(block.data) + 1, np.int32)
     if len(places):
-        _, _, which, cuts = block.dealt(hashes)
+        _, _, which, cuts = block.dealt(hashes, by_place=False)
         tied = places[((np.bincount(which) > 1) | unpacked(answers, "tied", cuts))[which]]
         np.add.at(near, np.maximum(tied - PERIOD + 1, 0), 1)
         np.add.at(near, tied + 1, -1)
@@ -141,8 +146,8 @@ def first_seen(table: pa.Table, keys: str, kind: str) -> list[bytes]:
 
 def tied(table: pa.Table) -> list[bytes]:
     """Per row of a bucket, packed bits: whether another entry has the same tag."""
-    parts = [np.frombuffer(b, np.uint32) for b in table.column("tags").to_pylist()]
-    tags = np.concatenate(parts)
+    parts = [np.frombuffer(b, np.uint8).reshape(4, -1).T for b in table.column("tags").to_pylist()]
+    tags = np.ascontiguousarray(np.concatenate(parts)).view(">u4").ravel().astype(np.uint32)
     order = np.argsort(tags, kind="stable")
     same = tags[order[1:]] == tags[order[:-1]]
     found = np.zeros(len(tags), bool)
@@ -168,20 +173,23 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
     rows = docs.select(docs[id_column].cast("long").alias("doc_id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks, width = size // block_bytes + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(width, size * len(COVER) // PERIOD // SAMPLE_PER_BUCKET + 1)
+    bucket_bits = max(1, max(width, size * len(COVER) // PERIOD // SAMPLE_PER_BUCKET).bit_length())
     hashed = rows.withColumn("text_hash", F.xxhash64("text"))
     texts = hashed.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(blocks)))
 
     def sampled(table: pa.Table) -> pa.Table:
-        block = Block(table, length, buckets)
-        keys, _, _, cuts = block.dealt(block.cover()[1])
-        tags = (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+        block = Block(table, length, bucket_bits)
+        keys, _, _, cuts = block.dealt(block.cover()[1], by_place=False)
+        # Of a key, the 32 bits after those of its bucket tell enough: a chance tie is settled later.
+        tags = (keys << np.uint64(bucket_bits) >> np.uint64(32)).astype(">u4")
         first, _, digests = block.chunks()
         chunks, at, _, chunk_cuts = block.dealt(digests)
         ids = block.owners(first[at])
         used = np.flatnonzero((np.diff(cuts) > 0) | (np.diff(chunk_cuts) > 0))
-        parts = [(tags, cuts), (chunks, chunk_cuts), (ids, chunk_cuts)]
+        parts = [(chunks, chunk_cuts), (ids, chunk_cuts)]
         blobs = [pa.array([x[c[b] : c[b + 1]].tobytes() for b in used], pa.binary()) for x, c in parts]
+        # Ascending tags compress well when their leading bytes lie together.
+        blobs.insert(0, pa.array([tags[cuts[b] : cuts[b + 1]].view(np.uint8).reshape(-1, 4).T.tobytes() for b in used], pa.binary()))
         number = pa.array(np.full(len(used), table.column("block")[0].as_py()))
         return pa.table([pa.array(used), number, *blobs], ["bucket", "block", "tags", "chunks", "ids"])
 
@@ -190,7 +198,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
         return table.select(["block", "bucket"]).append_column("tied", pa.array(tied(table), pa.binary())).append_column("seen", pa.array(seen, pa.binary()))
 
     def unsettled(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(table, length, buckets)
+        block = Block(table, length, bucket_bits)
         _, places = repeated_in_block(block, answers)
         keys, at, _, cuts = block.dealt(word_hashes(block.data, places, places + length, fold=False))
         ids = block.owners(places[at])
@@ -202,7 +210,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
         return table.select(["block", "bucket"]).append_column("repeated", pa.array(first_seen(table, "keys", "<u8"), pa.binary()))
 
     def cleaned(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(table, length, buckets)
+        block = Block(table, length, bucket_bits)
         repeats, places = repeated_in_block(block, answers)
         if len(places):
             hashes = word_hashes(block.data, places, places + length, fold=False)
