@@ -27,7 +27,7 @@ from parcelworks.llm.words import utf8, word_hashes
 #: A perfect difference cover: every difference modulo the period is that of two members.
 PERIOD, COVER = 31, [1, 5, 11, 24, 25, 27]
 #: Cover suffixes that one task sorts together, on average.
-SAMPLE_PER_BUCKET = 1 << 21
+SAMPLE_PER_BUCKET = 1 << 22
 #: A text is cut into chunks after about one of so many places, which its bytes alone decide.
 CHUNK_BITS = 7
 NONE = np.zeros(0, np.int64)
@@ -101,6 +101,16 @@ class Block:
         return unpacked(answers, column, cuts)[which] | (at[which] != np.arange(len(which)))
 
 
+def packed_runs(ids: np.ndarray) -> bytes:
+    """Ids as runs: the id and length of each, as long as neighbours are equal."""
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else NONE
+    return np.stack([ids[first], np.diff(np.append(first, len(ids)))]).tobytes()
+
+
+def unpacked_runs(runs: bytes) -> np.ndarray:
+    return np.repeat(*np.frombuffer(runs, np.int64).reshape(2, -1))
+
+
 def unpacked(answers: pa.Table, column: str, cuts: np.ndarray) -> np.ndarray:
     """The answered bits of a block, in order of its keys."""
     bits = np.zeros(cuts[-1], bool)
@@ -135,7 +145,7 @@ def first_seen(table: pa.Table, keys: str, kind: str) -> list[bytes]:
     blobs, ids = table.column(keys).to_pylist(), table.column("ids").to_pylist()
     parts = [np.frombuffer(b, kind) for b in blobs]
     sizes = [len(p) for p in parts]
-    key, owner = np.concatenate(parts), np.concatenate([np.frombuffer(b, np.int64) for b in ids])
+    key, owner = np.concatenate(parts), np.concatenate([unpacked_runs(b) for b in ids])
     block = np.repeat(table.column("block").to_numpy(), sizes)
     number = np.unique(key, return_inverse=True)[1] if kind == "S16" else key
     order = np.lexsort((block, owner, number))
@@ -186,10 +196,12 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
         chunks, at, _, chunk_cuts = block.dealt(digests)
         ids = block.owners(first[at])
         used = np.flatnonzero((np.diff(cuts) > 0) | (np.diff(chunk_cuts) > 0))
-        parts = [(chunks, chunk_cuts), (ids, chunk_cuts)]
-        blobs = [pa.array([x[c[b] : c[b + 1]].tobytes() for b in used], pa.binary()) for x, c in parts]
-        # Ascending tags compress well when their leading bytes lie together.
-        blobs.insert(0, pa.array([tags[cuts[b] : cuts[b + 1]].view(np.uint8).reshape(-1, 4).T.tobytes() for b in used], pa.binary()))
+        blobs = [
+            # Ascending tags compress well when their leading bytes lie together.
+            pa.array([tags[cuts[b] : cuts[b + 1]].view(np.uint8).reshape(-1, 4).T.tobytes() for b in used], pa.binary()),
+            pa.array([chunks[chunk_cuts[b] : chunk_cuts[b + 1]].tobytes() for b in used], pa.binary()),
+            pa.array([packed_runs(ids[chunk_cuts[b] : chunk_cuts[b + 1]]) for b in used], pa.binary()),
+        ]
         number = pa.array(np.full(len(used), table.column("block")[0].as_py()))
         return pa.table([pa.array(used), number, *blobs], ["bucket", "block", "tags", "chunks", "ids"])
 
@@ -203,7 +215,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
         keys, at, _, cuts = block.dealt(word_hashes(block.data, places, places + length, fold=False))
         ids = block.owners(places[at])
         used = np.flatnonzero(np.diff(cuts))
-        blobs = [pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in used], pa.binary()) for x in (keys, ids)]
+        blobs = [pa.array([of(x[cuts[b] : cuts[b + 1]]) for b in used], pa.binary()) for of, x in ((np.ndarray.tobytes, keys), (packed_runs, ids))]
         return pa.table([pa.array(used), pa.array(np.full(len(used), table.column("block")[0].as_py())), *blobs], ["bucket", "block", "keys", "ids"])
 
     def sorted_bucket(table: pa.Table) -> pa.Table:
