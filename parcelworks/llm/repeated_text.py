@@ -74,8 +74,8 @@ class Block:
         last = np.minimum(cuts[1:] + self.length - 1, self.bounds[np.searchsorted(self.bounds, first, "right")])
         long = last - first >= self.length
         first, last, view = first[long], last[long], memoryview(self.data)
-        digests = b"".join(blake2b(view[a:b], digest_size=16).digest() for a, b in zip(first.tolist(), last.tolist(), strict=True))
-        return first, last, np.frombuffer(digests, "S16") if digests else np.zeros(0, "S16")
+        digests = b"".join(blake2b(view[a:b], digest_size=8).digest() for a, b in zip(first.tolist(), last.tolist(), strict=True))
+        return first, last, np.frombuffer(digests, np.uint64)
 
     def dealt(self, keys: np.ndarray, by_place: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct keys by bucket, the first place of each, which one each place has, and where buckets begin.
@@ -85,8 +85,7 @@ class Block:
         or else in ascending order.
         """
         found, at, which = np.unique(keys, return_index=True, return_inverse=True)
-        leading = found.view(">u8").reshape(-1, 2)[:, 0].astype(np.uint64) if found.dtype.kind == "S" else found
-        bucket = leading >> np.uint64(64 - self.bucket_bits)
+        bucket = found >> np.uint64(64 - self.bucket_bits)
         cuts = np.searchsorted(bucket, np.arange((1 << self.bucket_bits) + 1, dtype=np.uint64))
         if not by_place:
             return found, at, which, cuts
@@ -140,17 +139,16 @@ def repeated_in_block(block: Block, answers: pa.Table) -> tuple[np.ndarray, np.n
     return repeats, np.flatnonzero((np.cumsum(near[:-1]) > 0) & ~repeats & block.starts(block.length))
 
 
-def first_seen(table: pa.Table, keys: str, kind: str) -> list[bytes]:
+def first_seen(table: pa.Table, keys: str) -> list[bytes]:
     """Per row of a bucket, packed bits: whether a text earlier in order has the key, too."""
     blobs, ids = table.column(keys).to_pylist(), table.column("ids").to_pylist()
-    parts = [np.frombuffer(b, kind) for b in blobs]
+    parts = [np.frombuffer(b, np.uint64) for b in blobs]
     sizes = [len(p) for p in parts]
     key, owner = np.concatenate(parts), np.concatenate([unpacked_runs(b) for b in ids])
     block = np.repeat(table.column("block").to_numpy(), sizes)
-    number = np.unique(key, return_inverse=True)[1] if kind == "S16" else key
-    order = np.lexsort((block, owner, number))
+    order = np.lexsort((block, owner, key))
     seen = np.zeros(len(key), bool)
-    seen[order[1:]] = number[order[1:]] == number[order[:-1]]
+    seen[order[1:]] = key[order[1:]] == key[order[:-1]]
     return [np.packbits(p).tobytes() for p in np.split(seen, np.cumsum(sizes)[:-1])]
 
 
@@ -174,9 +172,9 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
     Strings are judged on the texts as given and never run across documents.
     Ids are whole numbers; null comes first, and of rows that share an id the
     order is fixed by their texts, so of equal rows one keeps its text. A null
-    text is empty. Other columns are left out. Strings are compared by 64-bit
-    fingerprints: among n distinct strings that have a near tie, the odds that
-    any two are confused are n * n / 2**65.
+    text is empty. Other columns are left out. Strings and chunks are compared
+    by 64-bit fingerprints: among n of them, the odds that any two are confused
+    are n * n / 2**65.
     """
     if length < PERIOD + 16:
         raise ValueError(f"passages must have at least {PERIOD + 16} bytes")
@@ -206,7 +204,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
         return pa.table([pa.array(used), number, *blobs], ["bucket", "block", "tags", "chunks", "ids"])
 
     def ranked(table: pa.Table) -> pa.Table:
-        seen = first_seen(table, "chunks", "S16")
+        seen = first_seen(table, "chunks")
         return table.select(["block", "bucket"]).append_column("tied", pa.array(tied(table), pa.binary())).append_column("seen", pa.array(seen, pa.binary()))
 
     def unsettled(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -219,7 +217,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id
         return pa.table([pa.array(used), pa.array(np.full(len(used), table.column("block")[0].as_py())), *blobs], ["bucket", "block", "keys", "ids"])
 
     def sorted_bucket(table: pa.Table) -> pa.Table:
-        return table.select(["block", "bucket"]).append_column("repeated", pa.array(first_seen(table, "keys", "<u8"), pa.binary()))
+        return table.select(["block", "bucket"]).append_column("repeated", pa.array(first_seen(table, "keys"), pa.binary()))
 
     def cleaned(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(table, length, bucket_bits)
