@@ -23,7 +23,7 @@ from parcelworks.model import (
     SALES_FIELD,
     SOURCE_FILE,
 )
-from parcelworks.operators import audit, curate, marts, quality, reports
+from parcelworks.operators import audit, curate, drift, estimates, marts, price_index, quality, reports, versions
 from parcelworks.operators.reshape import flatten_structs as flatten_struct_leaves
 from parcelworks.sources import json_docs
 from parcelworks.sources.tables import read_parquet_table
@@ -321,3 +321,24 @@ def corrupt_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_docs.corrupt_files(json_files(spark, data_dir))
 
 
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the landed documents that the fixed schema ignores or turns into null."""
+    return drift.schema_drift(json_docs.current_versions(json_files(spark, data_dir)))
+
+
+def repeat_sales_index(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Per borough and year: a price index from repeated sales of the same property, 2003 being 100."""
+    return price_index.repeat_sales_index(silver_facts(spark, data_dir, as_of), silver_dimension(spark, data_dir, as_of))
+
+
+def sale_price_estimates(spark: SparkSession, data_dir: str, split: str = "2022-01-01", as_of: str = RUN_CLOCK) -> DataFrame:
+    """Every sale from ``split`` on beside the price estimated from what was known before."""
+    return estimates.sale_price_estimates(silver_facts(spark, data_dir, as_of), silver_dimension(spark, data_dir, as_of), split)
+
+
+def sales_with_version_at_landing(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
+    """Each distinct sale fact with the property version that was current when it first landed."""
+    flat = curate.flatten_properties(property_docs(spark, data_dir), extra=(SOURCE_FILE, LANDED_AT))
+    return versions.sales_with_version(quality.valid_rows(flat, quality.property_rules(as_of)))

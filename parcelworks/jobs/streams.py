@@ -22,6 +22,7 @@ from parcelworks.model import (
     BRONZE,
     BRONZE_COLUMNS,
     DIMENSION,
+    DOCUMENT_COLUMNS,
     FACTS,
     INSIGHT_HISTORY,
     LANDED_AT,
@@ -29,6 +30,7 @@ from parcelworks.model import (
     PROPERTY_COLUMNS,
     QUARANTINE,
     QUARANTINE_COLUMNS,
+    SOURCE_FILE,
     TRENDS,
     VALUATION_HISTORY,
     VALUATIONS,
@@ -36,7 +38,8 @@ from parcelworks.model import (
 )
 from parcelworks.operators import curate, marts
 from parcelworks.operators.diff import table_diff
-from parcelworks.plans import daily, refresh, replay
+from parcelworks.plans import backfill, daily, refresh, replay
+from parcelworks.sources import json_docs
 from parcelworks.sources.tables import Lakehouse, append_table, refresh_table, table_layer_properties
 from parcelworks.streaming import gold as gold_streams
 from parcelworks.streaming import latest as latest_stream
@@ -126,6 +129,17 @@ def table_stream_scan(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF)
     return spark.table(lake.table(target)).filter(F.col("_run") == 1).select(*BRONZE_COLUMNS)
 
 
+def rewritten_file_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that bronze lacked because their file was rewritten after the ingest, now appended to it."""
+    lake = Lakehouse.create(spark)
+    files, landing = batch.json_files(spark, data_dir), lake.folder("landing_rows")
+    first = json_docs.first_versions(files)
+    replay.land_rows(json_docs.decode_documents(first, keep=("file_path", LANDED_AT)).withColumnRenamed("file_path", SOURCE_FILE), landing)
+    refresh.ingest_rows(lake, landing, state_partitions(spark))
+    added = backfill.backfill_rewritten(lake, files, landing, state_partitions(spark))
+    return added.select(F.col(SOURCE_FILE).alias("file_path"), *DOCUMENT_COLUMNS)
+
+
 def stream_dedup_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid sale facts appended by the fact stream across all runs."""
     lake = _replay(spark, data_dir, [_silver_step((FACTS.name,))])
@@ -183,7 +197,7 @@ def latest_property_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     def step(lake: Lakehouse) -> None:
         with shuffle_partitions(lake.spark, state_partitions(lake.spark)):
             queries = [
-                latest_stream.start_latest(lake, RUN_CLOCK, buckets=state_partitions(lake.spark)),
+                latest_stream.start_latest(lake, RUN_CLOCK),
                 *start_silver(lake, RUN_CLOCK, (DIMENSION.name,)),
             ]
         await_all(queries)
@@ -194,6 +208,12 @@ def latest_property_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.join(versions, on="property_id", how="left").select(*PROPERTY_COLUMNS, LANDED_AT, "versions")
 
 
+def property_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each property with the span in which it was current, recorded over several runs."""
+    lake = _replay(spark, data_dir, [_stream_step(lambda lk: latest_stream.start_latest(lk, RUN_CLOCK))])
+    return latest_stream.version_history(lake)
+
+
 def silver_rebuild_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per silver table: rows only in the streamed table and rows only in a one-batch rebuild.
 

@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelworks.functions.dates import parse_sale_date
 from parcelworks.model import (
@@ -81,6 +82,12 @@ def property_dimension(valid: DataFrame) -> DataFrame:
     return valid.select(*PROPERTY_COLUMNS)
 
 
+def without_signed_zeros(df: DataFrame) -> DataFrame:
+    """The same rows with 0.0 for -0.0, which equal each other but differ in the bytes a stream compares."""
+    doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    return df.withColumns({c: F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) for c in doubles})
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column, at every depth, kept once (nulls and NaNs equal)."""
     return df.dropDuplicates()

@@ -1,11 +1,11 @@
-"""The current version of each property, upserted as bronze rows stream in.
-
-The table holds one row per property_id: the attributes of its most recently
-landed valid row (ties broken by file path), with that landing time and file.
-Each micro-batch is merged into the table keyed by property_id; an older
-delivery never replaces a newer one, so applying deliveries in any grouping
-gives the same table. The table is partitioned into hash buckets of the key
-and only the buckets a micro-batch touches are rewritten.
+"""Current version and version history of each property, kept up to date as bronze rows stream in.
+
+The table holds one row per property and landing time: the attributes of its
+greatest valid row then, by file and attributes. Each micro-batch adds a
+partition of its own and rewrites nothing, so a batch that stopped anywhere is
+repeated with the same result, and deliveries may arrive in any order. The
+current version is a property's last delivery; its history are the deliveries
+that changed something.
 """
 
 from __future__ import annotations
@@ -17,18 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from parcelworks.model import LANDED_AT, LATEST_DIMENSION, PROPERTY_COLUMNS, SOURCE_FILE, TableSpec
+from parcelworks.model import LANDED_AT, LATEST_DIMENSION, PROPERTY_COLUMNS, SOURCE_FILE
 from parcelworks.operators import curate
-from parcelworks.sources.tables import Lakehouse, create_table, materialize
-from parcelworks.streaming.runner import session_conf, start_foreach_batch
+from parcelworks.operators.versions import ATTRIBUTES, version_spans
+from parcelworks.sources.tables import Lakehouse, create_table
+from parcelworks.streaming.runner import BATCH, start_foreach_batch, write_batch
 from parcelworks.streaming.silver import bronze_stream
 
 AsOf = str | _dt.datetime | Column | None
 
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
-_ATTRS = [c for c in PROPERTY_COLUMNS if c != "property_id"]
-_ORDER = [LANDED_AT, SOURCE_FILE]
+DELIVERIES = replace(LATEST_DIMENSION, partition_by=(BATCH,))
+_COLUMNS = [*PROPERTY_COLUMNS, SOURCE_FILE, LANDED_AT]
 
 
 def valid_with_lineage(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:
@@ -38,46 +37,32 @@ def valid_with_lineage(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:
     return valid
 
 
-def newest_per_key(rows: DataFrame, buckets: int) -> DataFrame:
-    """One row per non-null property_id: the newest by (landed_at, source_file)."""
-    # Ties on landing time and file resolve to the greatest version, as in batch.
-    newest = F.max_by(F.struct(*_ATTRS, *_ORDER), F.struct(*_ORDER, F.struct(*_ATTRS)))
-    per_key = rows.filter(F.col("property_id").isNotNull()).groupBy("property_id").agg(newest.alias("_n"))
-    return per_key.select(
-        "property_id",
-        *[F.col("_n").getField(c).alias(c) for c in _ATTRS + _ORDER],
-        F.pmod(F.xxhash64("property_id"), F.lit(buckets)).cast("int").alias(BUCKET),
-    )
+def greatest_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per non-null property_id and ``keys``: the last landed, then the greatest by file and attributes."""
+    order = [c for c in (LANDED_AT, SOURCE_FILE, *ATTRIBUTES) if c not in keys]
+    per_key = rows.filter("property_id IS NOT NULL").groupBy("property_id", *keys).agg(F.max(F.struct(*order)).alias("row"))
+    return per_key.select("property_id", *keys, "row.*").select(*_COLUMNS)
 
 
-def start_latest(
-    lake: Lakehouse, as_of: AsOf = None, buckets: int = DEFAULT_BUCKETS, checkpoint: str = "latest_dimension_stream"
-) -> StreamingQuery:
-    """One run of the upsert stream into the latest-version table."""
-    spark = lake.spark
-    target = lake.table(LATEST_DIMENSION)
-    rows = valid_with_lineage(bronze_stream(lake), as_of).select("property_id", *_ATTRS, *_ORDER)
-    empty = newest_per_key(spark.createDataFrame([], rows.schema), buckets)
-    create_table(spark, target, empty.schema, _bucketed_spec())
-    columns = spark.table(target).columns
+def start_latest(lake: Lakehouse, as_of: AsOf = None, checkpoint: str = "latest_dimension_stream") -> StreamingQuery:
+    """One run of the stream that records the deliveries of each property."""
+    target = lake.table(DELIVERIES)
+    rows = valid_with_lineage(bronze_stream(lake), as_of).select(*_COLUMNS)
+    create_table(lake.spark, target, lake.spark.createDataFrame([], rows.schema).withColumn(BATCH, F.lit(0).cast("long")).schema, DELIVERIES)
+    return start_foreach_batch(rows, lake.checkpoint(checkpoint), lambda batch, i: write_batch(greatest_rows(batch, LANDED_AT), target, i))
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        incoming = newest_per_key(batch, buckets)
-        touched = incoming.select(BUCKET).distinct()
-        current = spark.table(target).join(touched, on=BUCKET, how="left_semi")
-        merged = newest_per_key(current.select(*rows.columns).unionByName(incoming.select(*rows.columns)), buckets)
-        # Cut the lineage to the table before overwriting the partitions it reads.
-        merged = materialize(merged)
-        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            merged.select(*columns).write.insertInto(target, overwrite=True)
 
-    return start_foreach_batch(rows, lake.checkpoint(checkpoint), upsert)
+def deliveries(lake: Lakehouse) -> DataFrame:
+    # Micro-batches write in a session of their own; this one may not know their partitions yet.
+    lake.spark.catalog.refreshTable(lake.table(DELIVERIES))
+    return lake.spark.table(lake.table(DELIVERIES)).select(*_COLUMNS)
 
 
-def _bucketed_spec() -> TableSpec:
-    return replace(LATEST_DIMENSION, partition_by=(BUCKET,))
+def latest_table(lake: Lakehouse) -> DataFrame:
+    """The current version of each property with its file and landing time."""
+    return greatest_rows(deliveries(lake))
 
 
-def latest_table(lake: Lakehouse) -> DataFrame:
-    """The latest-version table without its bucket column."""
-    return lake.spark.table(lake.table(LATEST_DIMENSION)).drop(BUCKET)
+def version_history(lake: Lakehouse) -> DataFrame:
+    """Every version of each property with the span in which it was current."""
+    return version_spans(deliveries(lake))

@@ -12,6 +12,7 @@ import contextlib
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelworks.model import TableSpec
@@ -35,6 +36,17 @@ def session_conf(spark: SparkSession, key: str, value: str | None) -> Iterator[N
             spark.conf.set(key, before)
 
 
+#: Partition column of tables in which every micro-batch has a partition of its own.
+BATCH = "batch_id"
+
+
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """``rows`` as the partition of ``batch_id``, replacing that of an earlier attempt."""
+    columns = rows.sparkSession.table(table).columns
+    with session_conf(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*columns).write.insertInto(table, overwrite=True)
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -27,22 +27,27 @@ def bronze_stream(lake: Lakehouse) -> DataFrame:
     return lake.stream_reader().table(lake.table(BRONZE))
 
 
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Rows equal in every column once; zeros of either sign are equal, as in batch."""
+    return curate.distinct_rows(curate.without_signed_zeros(rows))
+
+
 def fact_stream(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Distinct valid sale facts of the bronze rows (deduplicated across all runs when streamed)."""
     valid, _ = curate.split(curate.flatten_properties(bronze), as_of)
-    return curate.distinct_rows(curate.transaction_facts(valid))
+    return distinct_stream(curate.transaction_facts(valid))
 
 
 def dimension_stream(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Distinct property versions with a valid sale (deduplicated across all runs when streamed)."""
     valid, _ = curate.split(curate.flatten_properties(bronze), as_of)
-    return curate.distinct_rows(curate.property_dimension(valid))
+    return distinct_stream(curate.property_dimension(valid))
 
 
 def quarantine_stream(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Distinct quarantine records (deduplicated across all runs when streamed)."""
     _, rejected = curate.split(curate.flatten_properties(bronze), as_of)
-    return curate.distinct_rows(rejected.select(*QUARANTINE_COLUMNS))
+    return distinct_stream(rejected.select(*QUARANTINE_COLUMNS))
 
 
 SILVER_STREAMS: dict[str, tuple[TableSpec, object]] = {

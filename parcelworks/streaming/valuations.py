@@ -27,12 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 from parcelworks.functions.rounding import MeanParts
 from parcelworks.model import DIMENSION, FACTS, GROUP_KEY, VALUATIONS, TableSpec
 from parcelworks.sources.tables import Lakehouse, create_table, refresh_table
-from parcelworks.streaming.runner import session_conf, start_foreach_batch
+from parcelworks.streaming.runner import BATCH, start_foreach_batch, write_batch
 
 PRICE = MeanParts("price")
 PER_SQM = MeanParts("sqm")
 PART_TYPES = PRICE.types | PER_SQM.types
-BATCH = "batch_id"
 
 FACT_PARTS = TableSpec("gold_fact_parts", partition_by=(BATCH,))
 VERSION_COUNTS = TableSpec("gold_version_counts", partition_by=(BATCH,))
@@ -55,13 +54,6 @@ def _merged(parts: DataFrame, *keys: str) -> DataFrame:
     return parts.groupBy(*keys).agg(*PRICE.merge(), *PER_SQM.merge())
 
 
-def _write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """``rows`` as the partition of ``batch_id``, replacing that of an earlier attempt."""
-    columns = rows.sparkSession.table(table).columns
-    with session_conf(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        rows.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*columns).write.insertInto(table, overwrite=True)
-
-
 def apply_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of new facts (``kind`` 'fact') and versions ('version') into the valuations."""
     spark = batch.sparkSession
@@ -71,9 +63,9 @@ def apply_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
 
     new_facts = batch.filter(F.col("kind") == "fact").groupBy("property_id")
     prices = PRICE.partial(F.col("sale_price_eur")) + PER_SQM.partial(F.col("transaction_price_per_sqm_eur"))
-    _write_batch(new_facts.agg(*prices), facts, batch_id)
+    write_batch(new_facts.agg(*prices), facts, batch_id)
     new_versions = batch.filter(F.col("kind") == "version").groupBy("property_id", GROUP_KEY)
-    _write_batch(new_versions.agg(F.count(F.lit(1)).alias("versions")), versions, batch_id)
+    write_batch(new_versions.agg(F.count(F.lit(1)).alias("versions")), versions, batch_id)
 
     # With dn and dS added, n * S grows by dn * (S + dS) + n * dS.
     now, earlier = F.col(BATCH) == batch_id, F.col(BATCH) < batch_id
@@ -85,7 +77,7 @@ def apply_batch(lake: Lakehouse, batch: DataFrame, batch_id: int) -> None:
     grown = added_versions.join(_merged(all_facts, "property_id"), "property_id").select(*columns)
     grown = grown.unionByName(old_versions.join(added_facts, "property_id").select(*columns))
     weighted = grown.select(GROUP_KEY, *(c for p in (PRICE, PER_SQM) for c in p.weighted(F.col("versions"))))
-    _write_batch(_merged(weighted, GROUP_KEY), boroughs, batch_id)
+    write_batch(_merged(weighted, GROUP_KEY), boroughs, batch_id)
 
     refresh_table(finish(_merged(spark.table(boroughs).filter(now | earlier), GROUP_KEY)), lake.table(VALUATIONS), VALUATIONS)
 

@@ -104,7 +104,7 @@ def test_latest_version_upsert_ignores_older_deliveries(spark):
     for rows in ([(new, "f2", "2025-02-01 00:00:00")], [(old, "f1", "2025-01-01 00:00:00"), (other, "f1", "2025-01-01 00:00:00")]):
         replay.land_rows(bronze_frame(spark, rows), landing)
         refresh.ingest_rows(lake, landing, 2)
-        await_all([latest_stream.start_latest(lake, CLOCK, buckets=4)])
+        await_all([latest_stream.start_latest(lake, CLOCK)])
     got = {r["property_id"]: (r["condition"], str(r["landed_at"])) for r in latest_stream.latest_table(lake).collect()}
     assert got == {"A": ("new", "2025-02-01 00:00:00"), "B": ("good", "2025-01-01 00:00:00")}
 
