@@ -70,6 +70,7 @@ QUERY_SQL = {
     "report_history_runs": "insight_history",
     "valuation_history_runs": "valuation_history",
     "borough_yearly_prices": "borough_year_means",
+    "borough_price_quantiles": "borough_price_percentiles",
     "quarantine_rate_by_file": "file_validation_outcomes",
     "borough_rejection_reasons": "borough_reason_counts",
     "silver_rebuild_equivalence": "no_silver_surplus",

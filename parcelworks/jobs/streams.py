@@ -40,9 +40,10 @@ from parcelworks.operators import curate, marts
 from parcelworks.operators.diff import table_diff
 from parcelworks.plans import backfill, daily, refresh, replay
 from parcelworks.sources import json_docs
-from parcelworks.sources.tables import Lakehouse, append_table, refresh_table, table_layer_properties
+from parcelworks.sources.tables import Lakehouse, append_table, materialize, refresh_table, table_layer_properties
 from parcelworks.streaming import gold as gold_streams
 from parcelworks.streaming import latest as latest_stream
+from parcelworks.streaming import memory
 from parcelworks.streaming import valuations as incremental
 from parcelworks.streaming.runner import await_all, shuffle_partitions, start_to_table
 from parcelworks.streaming.silver import bronze_stream, start_silver
@@ -297,6 +298,31 @@ def table_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def dedup_state_audit(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Per situation and silver table: rows that the table or its stream's memory holds and the other lacks.
+
+    After two deliveries memory and table agree (``healthy``). Restoring one of
+    them from a backup made between the deliveries gives ``old_memory`` and ``old_table``.
+    """
+    old_tables, old_batches = {}, {}
+
+    def back_up(lake: Lakehouse, run: int) -> None:
+        if run == 0:
+            for spec in SILVER:
+                old_tables[spec] = materialize(spark.table(lake.table(spec)))
+                old_batches[spec] = memory.last_batch(lake, spec)
+
+    lake = _replay(spark, data_dir, [_silver_step()], cutoff=cutoff, empty_runs=0, after_run=back_up)
+    parts = []
+    for spec in SILVER:
+        table = spark.table(lake.table(spec))
+        known, old_known = (memory.remembered_rows(lake, spec, b) for b in (memory.last_batch(lake, spec), old_batches[spec]))
+        for situation, rows, remembered in (("healthy", table, known), ("old_memory", table, old_known), ("old_table", old_tables[spec], known)):
+            counts = memory.compare_memory(rows, remembered)
+            parts.append(counts.select(F.lit(situation).alias("situation"), F.lit(spec.name).alias("table_name"), *counts.columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def table_refresh_sink(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """The valuation table after a refresh over early rows, then one over all rows."""
     lake = Lakehouse.create(spark)

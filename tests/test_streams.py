@@ -15,6 +15,7 @@ from parcelworks.sources.tables import Lakehouse
 from parcelworks.streaming import bronze as bronze_streams
 from parcelworks.streaming import gold as gold_streams
 from parcelworks.streaming import latest as latest_stream
+from parcelworks.streaming import memory
 from parcelworks.streaming.runner import await_all
 from tests.compare import norm
 from tests.docs import bronze_frame, document, sale
@@ -176,3 +177,23 @@ def test_decoded_files_with_old_dates_still_arrive_once(spark):
             os.utime(os.path.join(landing, name), (time.time() - age * 24 * 3600,) * 2)
         await_all([bronze_streams.start_row_ingest(lake, landing)])
     assert sorted(r["property_id"] for r in spark.table(lake.table(BRONZE)).collect()) == ["0", "7300", "8"]
+
+
+def test_memory_of_streams_is_compared_with_their_tables(spark):
+    bronze = _bronze(spark)
+    lake = Lakehouse.create(spark)
+    first = []
+    replay.replay(lake, bronze, ["2025-07-01 00:00:00"], _run, after_run=lambda _: first.append(memory.last_batch(lake, FACTS)))
+    facts = spark.table(lake.table(FACTS))
+    known = memory.remembered_rows(lake, FACTS, memory.last_batch(lake, FACTS))
+    assert _bag(known.select(*facts.columns)) == _bag(facts)
+    counts = lambda table, remembered: tuple(memory.compare_memory(table, remembered).first())
+    n = facts.count()
+    early = curate.silver_facts(bronze.filter("landed_at < '2025-07-01'"), CLOCK)
+    old = memory.remembered_rows(lake, FACTS, first[0])
+    assert _bag(old.select(*facts.columns)) == _bag(early)
+    assert counts(facts, known) == (n, n, 0, 0)
+    assert counts(facts, old) == (n, early.count(), n - early.count(), 0)
+    assert counts(facts.limit(0), known) == (0, n, 0, n)
+    # A row twice in the table is no row that the stream forgot.
+    assert counts(facts.union(facts), known) == (2 * n, n, 0, 0)
