@@ -13,7 +13,7 @@ range of hashes, and comes back as one sum per text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.llm.log_bilinear import ClassModel, train
+from parcelworks.llm.log_bilinear import ClassModel, contrast, new_weights, normalised
 from parcelworks.llm.storage import stored
 from parcelworks.llm.words import WHITE_SPACE, KnownWords, slices, utf8, word_bounds, word_hashes
 
@@ -34,6 +34,8 @@ CLASSES = 1 + OWN_CLASS + ENDINGS
 BLOCK_BYTES, GROUP_BYTES = 4 << 20, 32 << 20
 #: Distinct words that a task gathers before it passes their counts on.
 HELD_WORDS = 1 << 20
+#: Class triples that are trained on together, rounds of training, and the size of the first steps.
+PART_TRIPLES, ROUNDS, RATE = 1 << 19, 4, 0.01
 
 
 def read_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -69,59 +71,102 @@ class Vocabulary:
         return np.where(last == 0, 0, classes[:-2]), last, classes[2:]
 
 
-def count_words(rows: DataFrame) -> tuple[KnownWords, np.ndarray]:
-    """The most frequent words of all ``rows``, and how often these hold each; the count at 0 stays free."""
+def distinct_keys(batches: Iterator[pa.RecordBatch], keys: Callable[[pa.RecordBatch], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Distinct 64-bit ``keys`` of the words of texts and how often each occurs; many are passed on before all are read."""
 
     def merged(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        words, number = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
-        n = np.bincount(number, np.concatenate([n for _, n in found]), len(words)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+        distinct, number = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+        n = np.bincount(number, np.concatenate([n for _, n in found]), len(distinct)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    found, held = [], 0
+    for batch in slices(batches, "text", BLOCK_BYTES):
+        found.append(np.unique(keys(batch), return_counts=True))
+        held += len(found[-1][0])
+        if held > HELD_WORDS:
+            yield merged(found)
+            found, held = [], 0
+    if found:
+        yield merged(found)
+
+
+def count_words(rows: DataFrame) -> tuple[KnownWords, np.ndarray]:
+    """The most frequent words of all ``rows``, and how often these hold each; the count at 0 stays free."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, held = [], 0
-        for batch in slices(batches, "text", BLOCK_BYTES):
-            found.append(np.unique(read_words(batch)[0], return_counts=True))
-            held += len(found[-1][0])
-            if held > HELD_WORDS:
-                yield merged(found)
-                found, held = [], 0
-        if found:
-            yield merged(found)
+        return distinct_keys(batches, lambda batch: read_words(batch)[0])
 
-    counted = rows.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent = KnownWords(spread(top.column("word").to_numpy().view(np.uint64)))
+    counted = rows.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    top = counted.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
+    frequent = KnownWords(spread(top.column("key").to_numpy().view(np.uint64)))
     counts, kept = np.zeros(FREQUENT + 1, np.int64), frequent.numbers[frequent.numbers > 0]
     counts[kept] = top.column("n").to_numpy()[kept - 1]
     return frequent, counts
 
 
-def count_classes(rows: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often the classes of a word and of the two before it meet in all ``rows``, in the tables that ``train`` takes."""
+def count_classes(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """How often (``n``) each triple of classes stands in all ``rows``: two before a word, right before it, its own.
+
+    ``key`` has the three as digits to the base ``CLASSES``, so however much text there is, the triples are bounded.
+    """
     known = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def triples(batch: pa.RecordBatch) -> np.ndarray:
+        hashes, sizes = read_words(batch)
+        before, last, word = known.value.contexts(hashes, known.value.frequent(spread(hashes)), sizes)
+        return (before * CLASSES + last) * CLASSES + word
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((3, CLASSES * CLASSES), np.int64)
-        for batch in slices(batches, "text", BLOCK_BYTES):
-            hashes, sizes = read_words(batch)
-            before, last, word = known.value.contexts(hashes, known.value.frequent(spread(hashes)), sizes)
-            for table, (x, y) in zip(counts, ((before, word), (last, word), (before, last)), strict=True):
-                table += np.bincount(x * CLASSES + y, minlength=CLASSES * CLASSES)
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts.ravel()[cells])], ["cell", "n"])
+        return distinct_keys(batches, triples)
 
-    met = rows.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(3 * CLASSES * CLASSES, np.int64)
-    counts[met.column("cell").to_numpy()] = met.column("n").to_numpy()
-    return counts.reshape(3, CLASSES, CLASSES)
+    return rows.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def train(met: DataFrame, share: np.ndarray, words: int) -> ClassModel:
+    """The class model after noise-contrastive steps over all counted triples ``met``.
+
+    The triples are dealt into parts by their context. In each round every task
+    improves the weights on its parts, and the means of all parts go on.
+    """
+    parts = met.count() // PART_TRIPLES + 1
+
+    def packed(table: pa.Table) -> pa.Table:
+        order = np.argsort(table.column("key").to_numpy())
+        cells, n = (table.column(c).to_numpy()[order] for c in ("key", "n"))
+        return pa.table({"part": table.column("part")[:1], "cells": [cells.astype(np.uint32).tobytes()], "counts": [n.tobytes()]})
+
+    context = F.floor(F.col("key") / CLASSES)
+    dealt = met.withColumn("part", F.pmod(F.xxhash64(context), F.lit(parts))).repartition(4 * parts, "part")
+    dealt = stored(dealt.groupBy("part").applyInArrow(packed, "part long, cells binary, counts binary"), "class-triples")
+    weights = new_weights(share)
+    for step in range(ROUNDS):
+
+        def improve(batches: Iterator[pa.RecordBatch], w: dict = weights, step: int = step) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for x in batch.to_pylist():
+                    cells, counts = np.frombuffer(x["cells"], np.uint32), np.frombuffer(x["counts"], np.int64)
+                    better = contrast(w, cells, counts, share, words, RATE * (1 - step / ROUNDS), [step, x["part"]])
+                    flat = np.concatenate([v.ravel() for v in better.values()]).astype(np.float32)
+                    yield pa.RecordBatch.from_pydict({"part": [x["part"]], "words": [int(counts.sum())], "weights": [flat.tobytes()]})
+
+        mean = 0.0
+        for x in dealt.mapInArrow(improve, "part long, words long, weights binary").toArrow().sort_by("part").to_pylist():
+            mean = mean + np.frombuffer(x["weights"], np.float32) * (x["words"] / words)
+        cuts = np.cumsum([v.size for v in weights.values()])[:-1]
+        weights = {k: v.reshape(weights[k].shape).astype(np.float32) for k, v in zip(weights, np.split(mean, cuts), strict=True)}
+    return normalised({k: v.astype(float) for k, v in weights.items()})
 
 
 def learn(rows: DataFrame) -> Vocabulary:
     """Frequent words, their counts and the class model, from every word of all ``rows``."""
     frequent, counts = count_words(rows)
-    met = count_classes(rows, Vocabulary(frequent, counts, None))
-    counts[0] = met[0, :, 0].sum()
-    return Vocabulary(frequent, counts, train(met) if counts[0] else None)
+    met = stored(count_classes(rows, Vocabulary(frequent, counts, None)), "class-counts")
+    of_class = np.zeros(CLASSES, np.int64)
+    for x in met.groupBy((F.col("key") % CLASSES).alias("word")).agg(F.sum("n").alias("n")).collect():
+        of_class[x.word] = x.n
+    counts[0], words = of_class[0], int(of_class.sum())
+    share = (of_class + 0.1) / (words + 0.1 * CLASSES)
+    return Vocabulary(frequent, counts, train(met, share, words) if counts[0] else None)
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

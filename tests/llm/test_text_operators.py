@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from parcelworks.llm import gru, jobs, language, language_model, pieces, token_counts, toxicity
+from parcelworks.llm import gru, jobs, language, language_model, log_bilinear, pieces, token_counts, toxicity
 from parcelworks.llm.storage import fresh_folder
 from tests.conftest import data_dir
 
@@ -184,16 +184,43 @@ def test_model_beats_word_shares_on_held_out_documents(spark):
     assert held[0] > held[1]
 
 
-def test_class_model_is_normalised():
-    from parcelworks.llm.log_bilinear import train
-
-    before, last, word = np.random.default_rng(0).integers(0, 9, (3, 3000))
-    counts = np.zeros((3, 9, 9), np.int64)
-    for table, pair in zip(counts, ((before, word), (last, word), (before, last)), strict=True):
-        np.add.at(table, pair, 1)
-    model = train(counts, steps=10)
-    every = np.arange(9)
-    assert np.exp(model.log_probabilities(every, np.full(9, 3), np.full(9, 5))).sum() == pytest.approx(1)
+@pytest.mark.parametrize("shape", [(5, 1, 5), (1, 5, 5)])
+def test_class_model_learns_shares_after_each_context(shape):
+    # Made up for the test: the next class depends on one of the two before it, so its shares can be met exactly.
+    classes = 5
+    chances = np.exp(np.random.default_rng(0).normal(size=shape)) * np.ones((classes,) * 3)
+    counts = np.round(chances / chances.sum(axis=2, keepdims=True) * 10_000).astype(np.int64)
+    share = counts.sum(axis=(0, 1)) / counts.sum()
+    cells = np.arange(classes**3, dtype=np.uint32)
+    weights = log_bilinear.new_weights(share)
+    for step in range(5):
+        weights = log_bilinear.contrast(weights, cells, counts.ravel(), share, counts.sum(), 0.02 / (step + 1), [step])
+    before, last, word = np.indices(counts.shape).reshape(3, -1)
+    found = np.exp(log_bilinear.normalised(weights).log_probabilities(word, before, last)).reshape(counts.shape)
+    assert np.allclose(found.sum(axis=2), 1)
+    assert np.abs(found - counts / counts.sum(axis=2, keepdims=True)).max() < 0.05
+
+
+def test_noise_contrastive_gradients_equal_small_differences():
+    rng, share = np.random.default_rng(1), np.array([0.4, 0.3, 0.2, 0.1])
+    w = {k: rng.normal(size=v.shape) for k, v in log_bilinear.new_weights(share, size=3).items()}
+    classes, noise = rng.integers(0, 4, (3, 6)), np.array([0, 1, 1, 3])
+
+    def loss(w: dict) -> float:
+        total = 0.0
+        for x, y, word in classes.T:
+            context = w["context"][x] @ w["before"] + w["context"][y] @ w["last"]
+            odds = lambda c: context @ w["word"][c] + w["bias"][c] - w["total"][0, x] - w["total"][1, y] - np.log(len(noise) * share[c])
+            total += np.log1p(np.exp(-odds(word))) + sum(np.log1p(np.exp(odds(c))) for c in noise)
+        return total / classes.shape[1]
+
+    found = log_bilinear.gradients(w, classes, noise, share)
+    for k, v in w.items():
+        for at in np.ndindex(v.shape):
+            up, down = ({**w, k: v.copy()} for _ in range(2))
+            up[k][at] += 1e-5
+            down[k][at] -= 1e-5
+            assert found[k][at] == pytest.approx((loss(up) - loss(down)) / 2e-5, abs=1e-4)
 
 
 def test_every_training_word_shapes_the_class_model(spark):
@@ -202,10 +229,11 @@ def test_every_training_word_shapes_the_class_model(spark):
     texts = [long, *["one two"] * 3000, "left right " * 200]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).select("text")
     learned = language_model.learn(rows)
-    met = language_model.count_classes(rows, learned)
+    met = {r.key: r.n for r in language_model.count_classes(rows, learned).collect()}
     hashes = language_model.read_words(pa.RecordBatch.from_pydict({"text": ["left right one two"]}))[0]
     left, right, one, two = learned.frequent(language_model.spread(hashes))
-    assert (met[1, left, right], met[1, right, left], met[1, one, two]) == (400, 398, 9000)
+    after = lambda last, word: sum(n for key, n in met.items() if key % language_model.CLASSES**2 == last * language_model.CLASSES + word)
+    assert (after(left, right), after(right, left), after(one, two)) == (400, 398, 9000)
     assert learned.counts[[0, left, right, one]].tolist() == [3002, 400, 400, 9000]
     odds = learned.model.log_probabilities(np.array([right, one]), np.array([right, right]), np.array([left, left]))
     assert odds[0] > odds[1] + 2
