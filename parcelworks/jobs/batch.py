@@ -23,7 +23,7 @@ from parcelworks.model import (
     SALES_FIELD,
     SOURCE_FILE,
 )
-from parcelworks.operators import audit, curate, drift, estimates, marts, price_index, quality, quantiles, reports, versions
+from parcelworks.operators import audit, curate, drift, estimates, freshness, marts, price_index, quality, quantiles, reports, versions
 from parcelworks.operators.reshape import flatten_structs as flatten_struct_leaves
 from parcelworks.sources import json_docs
 from parcelworks.sources.tables import read_parquet_table
@@ -328,6 +328,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.schema_drift(json_docs.current_versions(json_files(spark, data_dir)))
 
 
+def report_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per successful report run: the refresh it was built on and the delivered files it missed."""
+    return freshness.report_freshness(property_docs(spark, data_dir), job_runs(spark, data_dir))
+
+
 def borough_price_quantiles(spark: SparkSession, data_dir: str, as_of: str = RUN_CLOCK) -> DataFrame:
     """Per borough: exact percentiles of sale price and stated price per m^2, which a few wrong prices cannot distort."""
     return quantiles.borough_price_quantiles(silver_facts(spark, data_dir, as_of), silver_dimension(spark, data_dir, as_of))

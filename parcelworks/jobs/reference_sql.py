@@ -70,6 +70,7 @@ QUERY_SQL = {
     "report_history_runs": "insight_history",
     "valuation_history_runs": "valuation_history",
     "borough_yearly_prices": "borough_year_means",
+    "report_freshness": "report_file_coverage",
     "borough_price_quantiles": "borough_price_percentiles",
     "quarantine_rate_by_file": "file_validation_outcomes",
     "borough_rejection_reasons": "borough_reason_counts",
