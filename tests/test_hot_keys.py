@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
 from parcelworks.operators import curate, marts
+from parcelworks.streaming.runner import session_conf
 from tests.docs import docs_frame, document, sale
 
 CLOCK = "2025-07-15 12:00:00"
@@ -51,3 +56,19 @@ def test_empty_id_holding_a_third_of_rows(spark):
     assert got == want
     counts = {r["borough"]: (r["joined_rows"], r["distinct_facts"], r["distinct_properties"]) for r in marts.borough_sale_counts(facts, dims).collect()}
     assert counts == {"North": (hot * north_versions + cold, hot + cold, 1 + cold), "South": (hot * south_versions, hot, 1)}
+
+
+def test_pairs_of_one_hot_id_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(marts, "BLOCK", 10, raising=False)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    docs = [document(property_id="", renovation_year=1900 + i, transaction_history=[sale(f"H-{i}", 1000.0 + i)]) for i in range(100)]
+    docs.append(document(property_id="P-1", transaction_history=[sale("C-1")]))
+    frame = docs_frame(spark, docs)
+    with contextlib.ExitStack() as stack:
+        for key, value in settings.items():
+            stack.enter_context(session_conf(spark, key, value))
+        pairs = marts.fact_dim_join(curate.silver_facts(frame, CLOCK), curate.silver_dimension(frame, CLOCK))
+        rows = pairs.select("transaction_id", "renovation_year", F.spark_partition_id().alias("task")).collect()
+    want = {(f"H-{i}", 1900 + j) for i in range(100) for j in range(100)} | {("C-1", 2010)}
+    assert len(rows) == len(want) and {(r["transaction_id"], r["renovation_year"]) for r in rows} == want
+    assert max(Counter(r["task"] for r in rows).values()) < len(rows) / 2
