@@ -68,13 +68,18 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = DOCUM
 
 
 def infer_json_documents(spark: SparkSession, path: str, multi_line: bool = True, sampling_ratio: float = 1.0) -> DataFrame:
-    """Batch-read JSON files with a schema inferred from their contents."""
-    return (
-        spark.read.option("multiLine", multi_line)
-        .option("samplingRatio", sampling_ratio)
-        .option("recursiveFileLookup", True)
-        .json(path)
-    )
+    """Batch-read JSON files with a schema inferred from their contents.
+
+    The schema of multi-line files is inferred from their texts: the JSON source
+    infers it in few tasks, each of which handles the list of all files for every file.
+    """
+    reader = spark.read.option("samplingRatio", sampling_ratio)
+    if not multi_line:
+        return reader.option("recursiveFileLookup", True).json(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    texts = files.select(F.col("content").cast("string"))
+    inferred = reader.json(texts.rdd.map(lambda row: row[0].removeprefix("\ufeff"))).schema
+    return read_json_documents(spark, path, inferred)
 
 
 def with_file_lineage(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelworks.sources import json_docs
 from tests.compare import norm
@@ -131,3 +132,20 @@ def test_end_of_json_value_finds_whole_values(text):
 def test_end_of_json_value_refuses_other_text(text):
     with pytest.raises(ValueError):
         json_docs.end_of_json_value(text, 0)
+
+
+def test_schema_of_many_files_is_inferred_in_parallel(spark, tmp_path):
+    mark = "\ufeff"
+    for i in range(40):
+        (tmp_path / f"{i}.json").write_text(f'{mark if i else ""}[{{"a": {i},\n "b{i % 2}": "é"}}]', encoding="utf-8")
+    (tmp_path / "cut.json").write_text('[{"a": 1', encoding="utf-8")  # made-up truncated file
+    context = spark.sparkContext
+    context.setJobGroup("infer-many", "schema of many files")
+    docs = json_docs.infer_json_documents(spark, str(tmp_path))
+    context.setJobGroup("", "")
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("infer-many") for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages) >= 4
+    native = spark.read.option("multiLine", True).json(str(tmp_path))
+    assert docs.schema == native.schema
+    assert sorted(map(str, docs.collect())) == sorted(map(str, native.collect()))
