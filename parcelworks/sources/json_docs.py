@@ -23,7 +23,6 @@ import json
 import re
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -252,15 +251,12 @@ def classify_json_text(text: str | None, decoder: json.JSONDecoder | None = None
     return None
 
 
-@F.pandas_udf(T.StringType())
-def _classify_batch(texts: pd.Series) -> pd.Series:
-    decoder = strict_decoder()
-    return texts.map(lambda t: classify_json_text(t, decoder))
-
-
 def json_text_problem(text: Column) -> Column:
-    """Vectorised :func:`classify_json_text` over a column of file texts."""
-    return _classify_batch(text)
+    """:func:`classify_json_text` over a column of file texts.
+
+    Without Arrow, whose batches hold thousands of rows: whole files would fill a worker's memory.
+    """
+    return F.udf(classify_json_text, T.StringType(), useArrow=False)(text)
 
 
 def corrupt_files(files: DataFrame) -> DataFrame:

@@ -149,3 +149,11 @@ def test_schema_of_many_files_is_inferred_in_parallel(spark, tmp_path):
     native = spark.read.option("multiLine", True).json(str(tmp_path))
     assert docs.schema == native.schema
     assert sorted(map(str, docs.collect())) == sorted(map(str, native.collect()))
+
+
+def test_whole_files_are_classified_a_few_at_a_time(spark, capsys):
+    texts = spark.createDataFrame([("[]",), ("{} {}",), ("[1",), ("[{}]",), (None,)], "content string")  # made-up file texts
+    found = texts.select(json_docs.json_text_problem(F.col("content")).alias("problem"))
+    assert [r["problem"] for r in found.collect()] == ["empty", "several_values", "not_json", None, None]
+    found.explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
