@@ -197,3 +197,10 @@ def test_memory_of_streams_is_compared_with_their_tables(spark):
     assert counts(facts.limit(0), known) == (0, n, 0, n)
     # A row twice in the table is no row that the stream forgot.
     assert counts(facts.union(facts), known) == (2 * n, n, 0, 0)
+
+
+def test_several_states_are_compared_at_once(spark):
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id string")
+    copies = {"table": rows("a", "b", None), "old": rows("a"), "memory": rows("a", "b", None)}
+    found = memory.compare_states(copies, {"healthy": ("table", "memory"), "old_table": ("old", "memory")})
+    assert {tuple(r) for r in found.collect()} == {("healthy", 3, 3, 0, 0), ("old_table", 1, 3, 0, 2)}
