@@ -94,7 +94,7 @@ def _silver_step(tables: tuple[str, ...] | None = None, as_of: str = RUN_CLOCK)
     def step(lake: Lakehouse) -> None:
         with shuffle_partitions(lake.spark, state_partitions(lake.spark)):
             queries = start_silver(lake, as_of, tables)
-        await_all(queries)
+            await_all(queries)
 
     return step
 
@@ -201,7 +201,7 @@ def latest_property_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
                 latest_stream.start_latest(lake, RUN_CLOCK),
                 *start_silver(lake, RUN_CLOCK, (DIMENSION.name,)),
             ]
-        await_all(queries)
+            await_all(queries)
 
     lake = _replay(spark, data_dir, [step])
     versions = spark.table(lake.table(DIMENSION)).groupBy("property_id").agg(F.count(F.lit(1)).alias("versions"))
@@ -246,7 +246,7 @@ def _stream_step(start: Callable[[Lakehouse], object]) -> Step:
     def step(lake: Lakehouse) -> None:
         with shuffle_partitions(lake.spark, state_partitions(lake.spark)):
             q = start(lake)
-        await_all([q])
+            await_all([q])
 
     return step
 

@@ -30,21 +30,21 @@ def ingest_json(lake: Lakehouse, landing: str, state_partitions: int | None = No
     """One bronze run over the JSON files landed under ``landing``."""
     with shuffle_partitions(lake.spark, state_partitions):
         q = start_json_ingest(lake, landing)
-    await_all([q])
+        await_all([q])
 
 
 def ingest_rows(lake: Lakehouse, landing: str, state_partitions: int | None = None) -> None:
     """One bronze run over decoded bronze rows landed as Parquet under ``landing``."""
     with shuffle_partitions(lake.spark, state_partitions):
         q = start_row_ingest(lake, landing)
-    await_all([q])
+        await_all([q])
 
 
 def refresh_silver(lake: Lakehouse, as_of: AsOf = None, state_partitions: int | None = None) -> None:
     """One run of the three silver streams over the bronze rows not yet consumed."""
     with shuffle_partitions(lake.spark, state_partitions):
         queries = start_silver(lake, as_of)
-    await_all(queries)
+        await_all(queries)
 
 
 def gold_frames(lake: Lakehouse) -> dict[TableSpec, DataFrame]:
@@ -75,7 +75,7 @@ def refresh_gold_incrementally(lake: Lakehouse, as_of: AsOf = None, state_partit
             valuations.start_incremental_valuations(lake),
             gold_streams.start_trends(lake, as_of),
         ]
-    await_all(queries)
+        await_all(queries)
     # Micro-batches write in a session of their own; this one may still list the replaced files.
     for spec in (VALUATIONS, TRENDS):
         lake.spark.catalog.refreshTable(lake.table(spec))

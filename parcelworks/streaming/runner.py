@@ -47,6 +47,9 @@ def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
         rows.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*columns).write.insertInto(table, overwrite=True)
 
 
+#: Folders or files up to which a stream's files are listed without a Spark job.
+LISTED_BY_DRIVER = 10_000
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -60,9 +63,16 @@ def shuffle_partitions(spark: SparkSession, n: int | None, state_store: str | No
     micro-batch uploads only its changes, so dedup state that grows for good
     does not grow the heap or the per-batch checkpoint cost. ``None`` keeps the
     session's settings.
+
+    Streams list their files while they run, so wait for them inside the block:
+    the driver, which keeps the list of files anyway, then looks into up to
+    ``LISTED_BY_DRIVER`` folders or new files itself. A job with a task for each
+    would send back far more than the files' names.
     """
     key = "spark.sql.shuffle.partitions"
     with contextlib.ExitStack() as stack:
+        stack.enter_context(session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", str(LISTED_BY_DRIVER)))
+        stack.enter_context(session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(max(1, spark.sparkContext.defaultParallelism))))
         stack.enter_context(session_conf(spark, key, None if n is None else str(n)))
         if state_store is not None:
             stack.enter_context(session_conf(spark, "spark.sql.streaming.stateStore.providerClass", state_store))

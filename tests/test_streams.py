@@ -199,6 +199,20 @@ def test_memory_of_streams_is_compared_with_their_tables(spark):
     assert counts(facts.union(facts), known) == (2 * n, n, 0, 0)
 
 
+def test_new_files_are_listed_without_a_task_for_each(spark, monkeypatch):
+    lake, landing, runs = Lakehouse.create(spark), tempfile.mkdtemp(prefix="landing-"), []
+    for i in range(40):
+        with open(os.path.join(landing, f"{i}.json"), "w", encoding="utf-8") as fh:
+            fh.write(f'[{{"property_id": "{i}"}}]')
+    start = refresh.start_json_ingest
+    monkeypatch.setattr(refresh, "start_json_ingest", lambda *args: runs.append(start(*args)) or runs[0])
+    refresh.ingest_json(lake, landing, 2)
+    assert spark.table(lake.table(BRONZE)).count() == 40
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(runs[0].runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) < 40
+
+
 def test_several_states_are_compared_at_once(spark):
     rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id string")
     copies = {"table": rows("a", "b", None), "old": rows("a"), "memory": rows("a", "b", None)}
