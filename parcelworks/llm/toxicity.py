@@ -22,6 +22,8 @@ from parcelworks.llm.storage import even_sample, stored
 from parcelworks.llm.words import PUNCTUATION, KnownWords, from_text, slices, utf8, word_bounds, word_hashes
 
 WINDOW, STRIDE = 64, 32
+#: Text whose features are held at a time; they may take over a hundred times its size.
+BYTES_AT_A_TIME = 1 << 18
 #: Lengths of the character n-grams of a word.
 NGRAMS = range(3, 6)
 #: Tell n-grams inside a word, at its start and at its end from each other and from whole words.
@@ -131,7 +133,7 @@ def telling_features(texts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarra
     """
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", BYTES_AT_A_TIME):
             texts, toxic = read_texts(batch.column("text")), batch.column("toxic").to_numpy()
             owner, words = np.divmod(np.unique(np.repeat(np.arange(len(toxic)), texts.sizes) * len(texts.firsts) + texts.words), len(texts.firsts))
             places, counts = features_of(texts.firsts, len(texts.features), words)
@@ -160,7 +162,7 @@ def most_toxic_windows(texts: DataFrame, model: ToxicityModel, evidence: np.ndar
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, evidence = fitted.value
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", BYTES_AT_A_TIME):
             read, toxic = read_texts(batch.column("text")), batch.column("toxic").to_numpy()
             ids, firsts = model.known_features(read)
             starts, owner = windows(read.sizes)
@@ -243,7 +245,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_column: str
     fitted = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructArray]:
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", BYTES_AT_A_TIME):
             known = fitted.value
             scores = known.scores(read_texts(batch.column("text"))) if known else np.zeros(len(batch))
             yield pa.StructArray.from_arrays([pa.array(scores, pa.float64())], ["score"])

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Bytes hashed at a time; bounds the memory of the hashing.
-HASH_BLOCK = 1 << 21
+HASH_BLOCK = 1 << 19
 
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = np.zeros(256, bool)
@@ -100,13 +100,14 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bo
     while i < len(starts):
         base = starts[i]
         k = int(np.searchsorted(starts, base + HASH_BLOCK // 2, "right"))
-        inner = ends[i:k] - base <= HASH_BLOCK
+        # By length alone, so that a word has one hash wherever it stands.
+        inner = ends[i:k] - starts[i:k] <= HASH_BLOCK // 2
         stop = int(ends[i:k][inner].max(initial=base))
         sums = np.zeros(stop - base + 1, np.uint64)
         np.cumsum(keys[data[base:stop]] * up[: stop - base], out=sums[1:])
         from_, to = starts[i:k] - base, np.minimum(ends[i:k], stop) - base
         out[i:k] = (sums[to] - sums[np.minimum(from_, stop - base)]) * down[from_]
-        for j in np.flatnonzero(~inner):  # a word of megabytes
+        for j in np.flatnonzero(~inner):  # a word too long for a block
             word = data[starts[i + j] : ends[i + j]].tobytes()
             out[i + j] = int.from_bytes(blake2b(word.lower() if fold else word, digest_size=8).digest(), "little")
         i = k

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from parcelworks.llm import gru, jobs, language, language_model, log_bilinear, pieces, token_counts, toxicity
 from parcelworks.llm.storage import fresh_folder
+from parcelworks.llm.words import HASH_BLOCK, KnownWords, slices, word_hashes
 from tests.conftest import data_dir
 
 ODD_TEXTS = [
@@ -154,6 +156,29 @@ def test_character_features_cover_whole_words():
     assert len(features("éa")) == 1 + len(["<éa", "éa>"])
 
 
+def test_scoring_holds_the_features_of_little_text_at_a_time():
+    rng = np.random.default_rng(1)
+    texts = pa.array([" ".join(f"w{x}" for x in rng.integers(0, 10**9, 100)) for _ in range(2000)])
+    model = toxicity.ToxicityModel(KnownWords(rng.integers(1, 2**63, 99, dtype=np.uint64)), gru.new_weights(100, rng))
+    word_hashes(np.frombuffer(b"word", np.uint8), np.array([0]), np.array([4]))  # makes the tables that stay
+    tracemalloc.start()
+    try:
+        parts = slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text", toxicity.BYTES_AT_A_TIME)
+        assert sum(len(model.scores(toxicity.read_texts(p.column("text")))) for p in parts) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("share", [0.4, 0.7, 1.0, 1.5])
+def test_a_long_word_has_one_hash_wherever_it_stands(share):
+    word = b"x" * int(share * HASH_BLOCK)
+    text = b"first " + b"a" * (HASH_BLOCK // 2 - 10) + b" " + word
+    alone = word_hashes(np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)]))
+    among = word_hashes(np.frombuffer(text, np.uint8), np.array([0, len(text) - len(word)]), np.array([5, len(text)]))
+    assert among[1] == alone[0]
+
+
 def test_every_word_lies_in_a_window():
     sizes = np.array([0, 1, 63, 64, 65, 97, 500])
     starts, text = toxicity.windows(sizes)
