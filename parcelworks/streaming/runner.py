@@ -50,6 +50,9 @@ def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
 #: Folders or files up to which a stream's files are listed without a Spark job.
 LISTED_BY_DRIVER = 10_000
 
+#: Partitions up to which a task keeps a file open for each, rather than sorting its rows by partition.
+OPEN_PARTITIONS = 10
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -61,8 +64,9 @@ def shuffle_partitions(spark: SparkSession, n: int | None, state_store: str | No
     them whatever the session says. The default store is RocksDB with
     changelog checkpointing: state lives off-heap on executor disks and each
     micro-batch uploads only its changes, so dedup state that grows for good
-    does not grow the heap or the per-batch checkpoint cost. ``None`` keeps the
-    session's settings.
+    does not grow the heap or the per-batch checkpoint cost. It does not count
+    its rows, since that takes a second lookup for each row stored. ``None``
+    keeps the session's settings.
 
     Streams list their files while they run, so wait for them inside the block:
     the driver, which keeps the list of files anyway, then looks into up to
@@ -76,9 +80,9 @@ def shuffle_partitions(spark: SparkSession, n: int | None, state_store: str | No
         stack.enter_context(session_conf(spark, key, None if n is None else str(n)))
         if state_store is not None:
             stack.enter_context(session_conf(spark, "spark.sql.streaming.stateStore.providerClass", state_store))
-            stack.enter_context(
-                session_conf(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-            )
+            rocksdb = "spark.sql.streaming.stateStore.rocksdb"
+            stack.enter_context(session_conf(spark, f"{rocksdb}.changelogCheckpointing.enabled", "true"))
+            stack.enter_context(session_conf(spark, f"{rocksdb}.trackTotalNumberOfRows", "false"))
         yield
 
 
@@ -95,7 +99,8 @@ def start_to_table(
     )
     if spec is not None and spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
-    return writer.toTable(name)
+    with session_conf(stream.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_PARTITIONS)):
+        return writer.toTable(name)
 
 
 def start_foreach_batch(
