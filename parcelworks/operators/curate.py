@@ -82,6 +82,12 @@ def property_dimension(valid: DataFrame) -> DataFrame:
     return valid.select(*PROPERTY_COLUMNS)
 
 
+def sold_properties(docs: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """The 31 property columns of each document with a valid sale, once however many it has."""
+    valid = F.exists(SALES_FIELD, lambda sale: ~quality.invalid_flag(quality.property_rules(as_of, sale)))
+    return docs.filter(valid).select(*leaf_columns(DOCUMENT_SCHEMA, skip=(SALES_FIELD,)))
+
+
 def without_signed_zeros(df: DataFrame) -> DataFrame:
     """The same rows with 0.0 for -0.0, which equal each other but differ in the bytes a stream compares."""
     doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
@@ -122,8 +128,7 @@ def silver_facts(docs: DataFrame, as_of: AsOf = None) -> DataFrame:
 
 def silver_dimension(docs: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Distinct 31-column versions of properties that have a valid sale."""
-    valid, _ = split(flatten_properties(docs), as_of)
-    return distinct_rows(property_dimension(valid))
+    return distinct_rows(sold_properties(docs, as_of))
 
 
 def silver_quarantine(docs: DataFrame, as_of: AsOf = None) -> DataFrame:

@@ -28,16 +28,17 @@ class Rule:
     breaks: Column
 
 
-def property_rules(as_of: str | _dt.datetime | Column | None = None) -> list[Rule]:
+def property_rules(as_of: str | _dt.datetime | Column | None = None, sale: Column | None = None) -> list[Rule]:
     """The seven rules for flat property-sale rows, in priority order.
 
+    With ``sale``, one element of a sales history, they judge that sale of a document.
+
     The reason texts are stored in the quarantine table, so they stay exactly
     as written here. ``as_of`` fixes the clock whose year bounds construction years.
     NaN is neither null nor <= 0, so a NaN price or size breaks no rule.
     """
     year = F.col("construction_year")
-    price = F.col("sale_price_eur")
-    per_sqm = F.col("price_per_sqm_eur")
+    price, per_sqm = (F.col(c) if sale is None else sale.getField(c) for c in ("sale_price_eur", "price_per_sqm_eur"))
     return [
         Rule("Missing construction year", year.isNull()),
         Rule("Construction year too old", year < 1960),

@@ -40,8 +40,7 @@ def fact_stream(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:
 
 def dimension_stream(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Distinct property versions with a valid sale (deduplicated across all runs when streamed)."""
-    valid, _ = curate.split(curate.flatten_properties(bronze), as_of)
-    return distinct_stream(curate.property_dimension(valid))
+    return distinct_stream(curate.sold_properties(bronze, as_of))
 
 
 def quarantine_stream(bronze: DataFrame, as_of: AsOf = None) -> DataFrame:

@@ -56,6 +56,24 @@ def test_golden_summaries(spark):
     ]
 
 
+def test_a_property_counts_once_however_many_sales_are_valid(spark):
+    unpriced, nan = sale(price=None), sale(price=float("nan"))
+    docs = docs_frame(spark, [
+        document(property_id="several", transaction_history=[unpriced, *(sale(str(i)) for i in range(3))]),
+        document(property_id="nan price", transaction_history=[nan]),
+        document(property_id="no valid sale", transaction_history=[unpriced, sale(per_sqm=0.0)]),
+        document(property_id="undecided", size_sqm=None),
+        document(property_id="too old", construction_year=1959),
+        document(property_id="no sale", transaction_history=[]),
+        document(property_id="no history", transaction_history=None),
+    ])
+    sold = curate.sold_properties(docs, CLOCK)
+    assert sold.columns == PROPERTY_COLUMNS
+    assert sorted(r["property_id"] for r in sold.collect()) == ["nan price", "several"]
+    valid, _ = curate.split(curate.flatten_properties(docs), CLOCK)
+    assert curate.property_dimension(valid).distinct().exceptAll(sold).count() == 0
+
+
 def test_redelivery_unchanged_changes_nothing(spark):
     one = docs_frame(spark, [document()])
     two = docs_frame(spark, [document(), document()])
