@@ -180,6 +180,17 @@ def test_table_diff_expands_a_large_group_of_copies(spark):
     assert got.filter("side = 'left' and k = 1 and v = 'same'").count() == 25_001
 
 
+def test_table_diff_does_not_shuffle_distinct_rows_again(spark):
+    docs = docs_frame(spark, [document(property_id=f"P-{i % 7}", renovation_year=1990 + i % 5) for i in range(100)])
+    distinct = curate.silver_dimension(docs, "2025-07-15 12:00:00")
+    stored = curate.flatten_properties(docs).select(*distinct.columns)
+    diff = table_diff(stored, distinct)
+    plan = diff._jdf.queryExecution().executedPlan().toString()
+    # One for each side, and one that spreads the surplus.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert {r["side"] for r in diff.collect()} == {"left"} and diff.count() == 100 - 35
+
+
 def test_replicate_small_chunks(spark):
     from parcelworks.operators.diff import replicate
 
