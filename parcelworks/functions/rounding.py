@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 # From here on a double has no fractional part.
 _NO_FRACTION = 1e16
 
+# Below this, a double times 10,000 has at most 15 digits, which stand for one double only.
+_SHORT = 1e11
+
 
 def round2(c: Column) -> Column:
     """Round a double to 2 places, half away from zero on its decimal text."""
@@ -29,13 +32,21 @@ def round2(c: Column) -> Column:
 
 def _whole(v: Column) -> Column:
     """The integer nearest to a double; null for NaN, infinities and magnitudes from 1e28."""
-    return F.rint(v).try_cast("decimal(28,0)")
+    short = F.when(F.abs(v) < _SHORT, F.rint(v)).cast("long")
+    return F.coalesce(short.cast("decimal(28,0)"), F.rint(v).try_cast("decimal(28,0)"))
 
 
 def _fraction(v: Column) -> Column:
-    """What the value adds to its nearest integer, by its decimal text."""
+    """What the value adds to its nearest integer, by its decimal text.
+
+    Most values have at most four decimals; these are counted as integers, since
+    writing a double as text and reading that takes many times as long.
+    """
     small = F.when(F.abs(v) < _NO_FRACTION, v)
-    return (small.try_cast("decimal(36,20)") - F.rint(small).try_cast("decimal(17,0)")).cast("decimal(28,20)")
+    by_text = (small.try_cast("decimal(36,20)") - F.rint(small).try_cast("decimal(17,0)")).cast("decimal(28,20)")
+    scaled = F.rint(v * 10_000.0)
+    short = F.when((F.abs(v) < _SHORT) & (scaled / 10_000.0 == v), scaled - F.rint(v) * 10_000.0).cast("int")
+    return F.coalesce((short.cast("decimal(5,0)") * F.lit("0.0001").cast("decimal(4,4)")).cast("decimal(28,20)"), by_text)
 
 
 def _div(num: Column, den: Column) -> Column:

@@ -75,6 +75,17 @@ def test_means_keep_every_decimal_and_large_weights(spark):
     assert {r["g"]: r["m"] for r in got} == {r["g"]: r["want"] for r in got}
 
 
+def test_mean_parts_sum_the_decimal_text_of_every_value(spark):
+    texts = ["0.0", "-0.0", "0.1", "-0.1", "2.5", "3.5", "-2.5", "1234.5678", "1234.56785", "0.00005", "0.30000000000000004",
+             "99999999999.9999", "100000000000.0001", "99999999999.99998", "-99999999999.5", "4503599627370495.5", "1e15", "1e27"]
+    parts = MeanParts("v")
+    df = spark.createDataFrame([(t, float(t)) for t in texts], "t string, v double")
+    got = df.groupBy("t").agg(*parts.partial(F.col("v"))).collect()
+    assert {r["t"]: r["v_whole"] + r["v_fraction"] if r["v_fraction"] is not None else r["v_whole"] for r in got} == {
+        t: Decimal(repr(float(t))) for t in texts
+    }
+
+
 def test_mean_parts_merge_like_one_pass(spark):
     parts = MeanParts("v")
     rows = [(i % 3, i % 5, 100.0 + i * 0.37) for i in range(200)]
