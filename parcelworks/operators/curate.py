@@ -85,7 +85,9 @@ def property_dimension(valid: DataFrame) -> DataFrame:
 def sold_properties(docs: DataFrame, as_of: AsOf = None) -> DataFrame:
     """The 31 property columns of each document with a valid sale, once however many it has."""
     valid = F.exists(SALES_FIELD, lambda sale: ~quality.invalid_flag(quality.property_rules(as_of, sale)))
-    return docs.filter(valid).select(*leaf_columns(DOCUMENT_SCHEMA, skip=(SALES_FIELD,)))
+    # The rules on the property alone are also stated by themselves, so that the scan can skip rows by them.
+    own = quality.invalid_flag([rule for rule in quality.property_rules(as_of) if not rule.of_sale])
+    return docs.filter(~own & valid).select(*leaf_columns(DOCUMENT_SCHEMA, skip=(SALES_FIELD,)))
 
 
 def without_signed_zeros(df: DataFrame) -> DataFrame:

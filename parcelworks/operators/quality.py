@@ -26,6 +26,7 @@ class Rule:
 
     reason: str
     breaks: Column
+    of_sale: bool = False
 
 
 def property_rules(as_of: str | _dt.datetime | Column | None = None, sale: Column | None = None) -> list[Rule]:
@@ -43,8 +44,8 @@ def property_rules(as_of: str | _dt.datetime | Column | None = None, sale: Colum
         Rule("Missing construction year", year.isNull()),
         Rule("Construction year too old", year < 1960),
         Rule("Construction year in the future", year > year_bound(as_of)),
-        Rule("Invalid or missing sale price", price.isNull() | (price <= 0)),
-        Rule("Invalid or missing price per sqm", per_sqm.isNull() | (per_sqm <= 0)),
+        Rule("Invalid or missing sale price", price.isNull() | (price <= 0), of_sale=True),
+        Rule("Invalid or missing price per sqm", per_sqm.isNull() | (per_sqm <= 0), of_sale=True),
         Rule("Missing property ID", F.col("property_id").isNull()),
         Rule("Invalid size", F.col("size_sqm") <= 0),
     ]
